@@ -53,6 +53,24 @@ def lgamma(z: Column) -> Column:
     return F.when(z < F.lit(0.5), reflected).otherwise(_lgamma_right(z))
 
 
+def lgamma_np(z):
+    """NumPy log-gamma for positive arrays, the same Lanczos form as ``lgamma``."""
+    import numpy as np
+
+    z = np.asarray(z, dtype=float)
+    small = z < 0.5
+    zz = np.where(small, 1.0 - z, z)
+    zm = zz - 1.0
+    series = np.full_like(zm, LANCZOS_COEFFICIENTS[0])
+    for i, c in enumerate(LANCZOS_COEFFICIENTS[1:], start=1):
+        series = series + c / (zm + i)
+    t = zm + LANCZOS_G + 0.5
+    right = _HALF_LOG_2PI + (zm + 0.5) * np.log(t) - t + np.log(series)
+    with np.errstate(all="ignore"):
+        reflected = np.log(math.pi / np.abs(np.sin(math.pi * z))) - right
+    return np.where(small, reflected, right)
+
+
 def series_terms(z: Column, tolerance_digits: float = 18.0, cap: int = 200_000) -> Column:
     """Number of terms for a power series in ``z`` to fall below 10^-digits."""
     logz = F.log(F.greatest(z, F.lit(1e-300)))

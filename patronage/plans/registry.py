@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from patronage.plans import features
+from patronage.plans import survival as _survival
+from patronage.plans import value as _value
 
 JOBS = {
     "quality_flags": features.quality_flags,
@@ -24,3 +26,32 @@ JOBS = {
     "cox_features": features.cox_features,
     "candidate_covariates": features.candidate_covariates,
 }
+
+JOBS.update(
+    {
+        "bgnbd_fit": _value.bgnbd_fit,
+        "gamma_gamma_fit": _value.gamma_gamma_fit,
+        "probability_alive": _value.probability_alive,
+        "expected_purchases": _value.expected_purchases,
+        "expected_order_value": _value.expected_order_value,
+        "clv": _value.clv,
+        "clv_calibrated": _value.clv_calibrated,
+        "clv_summary": _value.clv_summary,
+        "top_customers": _value.top_customers,
+    }
+)
+
+JOBS.update(
+    {
+        "survival_curve_job": _survival.survival_curve_job,
+        "cox_fit": _survival.cox_fit,
+        "risk_scores": _survival.risk_scores,
+        "risk_summary": _survival.risk_summary,
+        "cox_survival_curves": _survival.cox_survival_curves,
+        "churn_probability": _survival.churn_probability,
+        "churn_by_horizon": _survival.churn_by_horizon,
+        "churn_summary": _survival.churn_summary,
+        "risk_scoring_job": _survival.risk_scoring_job,
+        "churn_probability_job": _survival.churn_probability_job,
+    }
+)
