@@ -30,15 +30,20 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def value_counts(df: DataFrame, value: str | Column, buckets: int | None = None) -> DataFrame:
+def value_counts(
+    df: DataFrame, value: str | Column, buckets: int | None = None, bucket_key: Column | None = None
+) -> DataFrame:
     """Distinct non-null values with ``n`` (rows holding it) and ``n_below`` (rows strictly below).
 
-    Columns: ``value``, ``n``, ``n_below``.
+    Columns: ``value``, ``n``, ``n_below``.  ``bucket_key`` maps ``value``
+    (referred to as column ``value``) to a double that never decreases as the
+    value grows; by default the value cast to double.  A struct value can
+    use its leading field.
     """
     col = F.col(value) if isinstance(value, str) else value
     vc = df.select(col.alias("value")).where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
     b = _bucket_count(df, buckets)
-    key = F.col("value").cast("double")
+    key = F.col("value").cast("double") if bucket_key is None else bucket_key
     if b > 1:
         probs = [i / b for i in range(1, b)]
         accuracy = max(10_000, 20 * b)
@@ -65,12 +70,14 @@ def value_counts(df: DataFrame, value: str | Column, buckets: int | None = None)
     )
 
 
-def count_below_and_above(df: DataFrame, value: str, buckets: int | None = None) -> DataFrame:
+def count_below_and_above(
+    df: DataFrame, value: str, buckets: int | None = None, bucket_key: Column | None = None
+) -> DataFrame:
     """Every row of ``df`` plus ``n_below``, ``n_above`` and ``n_total`` for its value.
 
     Rows with a null value get null counts.  ``n_total`` counts non-null rows.
     """
-    vc = value_counts(df, value, buckets)
+    vc = value_counts(df, value, buckets, bucket_key)
     total = vc.agg(F.sum("n").alias("n_total"))
     vc = vc.crossJoin(F.broadcast(total)).select(
         F.col("value").alias(value),

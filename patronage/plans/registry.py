@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from patronage.plans import features
+from patronage.plans import reports as _reports
 from patronage.plans import survival as _survival
 from patronage.plans import value as _value
 
@@ -55,3 +56,21 @@ JOBS.update(
         "churn_probability_job": _survival.churn_probability_job,
     }
 )
+
+JOBS.update(
+    {
+        "top_products": _reports.top_products,
+        "revenue_by_country": _reports.revenue_by_country,
+        "approx_customers_by_country": _reports.approx_customers_by_country,
+        "top_customers_by_revenue": _reports.top_customers_by_revenue,
+        "sales_trend": _reports.sales_trend,
+        "entity_counts": _reports.entity_counts,
+        "column_profile": _reports.column_profile,
+        "approx_column_profile": _reports.approx_column_profile,
+        "binned_counts": _reports.binned_counts,
+        "train_validation_split": _reports.train_validation_split,
+        "sample_customers": _reports.sample_customers,
+        "customer_lookup": _reports.customer_lookup,
+        "behaviour_segments": _reports.behaviour_segments,
+    }
+)
