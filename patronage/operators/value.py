@@ -274,18 +274,23 @@ def clv(
 
 
 def scale_to_targets(
-    scored: DataFrame, purchase_target: Column | None = None, revenue_target: Column | None = None
+    scored: DataFrame,
+    purchase_target: Column | None = None,
+    revenue_target: Column | None = None,
+    targets: DataFrame | None = None,
 ) -> DataFrame:
     """Rescale ``pred_purchases`` then ``pred_aov`` so that totals meet targets.
 
-    Targets are columns of a one-row DataFrame already joined in, or
-    expressions of the unscaled totals ``_sum_e`` and ``_sum_ea``.  A step
-    is skipped when its denominator is not positive.
+    Targets are expressions over the unscaled totals ``_sum_e`` and
+    ``_sum_ea`` and over the columns of ``targets`` (a one-row DataFrame of
+    actual totals).  A step is skipped when its denominator is not positive.
     """
     sums = scored.agg(
         F.sum("pred_purchases").alias("_sum_e"),
         F.sum(F.col("pred_purchases") * F.col("pred_aov")).alias("_sum_ea"),
     )
+    if targets is not None:
+        sums = sums.crossJoin(targets)
     s1 = F.lit(1.0)
     if purchase_target is not None:
         s1 = F.when(F.col("_sum_e") > 0, purchase_target / F.col("_sum_e")).otherwise(F.lit(1.0))
@@ -296,9 +301,10 @@ def scale_to_targets(
         s2 = F.when(den > 0, revenue_target / den).otherwise(F.lit(1.0))
     sums = sums.withColumn("_s2", s2)
     out = scored.crossJoin(F.broadcast(sums))
-    return out.withColumn("pred_purchases", F.col("pred_purchases") * F.col("_s1")).withColumn(
+    out = out.withColumn("pred_purchases", F.col("pred_purchases") * F.col("_s1")).withColumn(
         "pred_aov", F.col("pred_aov") * F.col("_s2")
-    ).withColumn("clv", F.col("pred_purchases") * F.col("pred_aov")).drop("_sum_e", "_sum_ea", "_s1", "_s2")
+    ).withColumn("clv", F.col("pred_purchases") * F.col("pred_aov"))
+    return out.drop("_sum_e", "_sum_ea", "_s1", "_s2", *(targets.columns if targets is not None else []))
 
 
 def clv_calibrated(

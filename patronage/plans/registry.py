@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from patronage.plans import backtest as _backtest
 from patronage.plans import features
+from patronage.plans import lifetime as _lifetime
 from patronage.plans import reports as _reports
 from patronage.plans import survival as _survival
 from patronage.plans import value as _value
@@ -74,3 +76,24 @@ JOBS.update(
         "behaviour_segments": _reports.behaviour_segments,
     }
 )
+
+JOBS.update(
+    {
+        "expected_remaining_lifetime": _lifetime.expected_remaining_lifetime,
+        "expected_lifetime_job": _lifetime.expected_lifetime_job,
+        "segmentation_job": _lifetime.segmentation_job,
+        "retention_priority": _lifetime.retention_priority,
+        "retention_targeting_job": _lifetime.retention_targeting_job,
+    }
+)
+
+JOBS.update(
+    {
+        "holdout_actuals": _backtest.holdout_actuals,
+        "split_rfm": _backtest.split_rfm,
+        "split_holdout_actuals": _backtest.split_holdout_actuals,
+        "clv_scaled_to_targets": _backtest.clv_scaled_to_targets,
+        "clv_holdout_backtest": _backtest.clv_holdout_backtest,
+        "rolling_backtest": _backtest.rolling_backtest,
+    }
+)
