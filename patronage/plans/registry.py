@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from patronage.plans import backtest as _backtest
+from patronage.plans import diagnostics as _diagnostics
 from patronage.plans import features
 from patronage.plans import lifetime as _lifetime
 from patronage.plans import reports as _reports
+from patronage.plans import sources as _sources
 from patronage.plans import survival as _survival
 from patronage.plans import value as _value
 
@@ -97,3 +99,21 @@ JOBS.update(
         "rolling_backtest": _backtest.rolling_backtest,
     }
 )
+
+JOBS.update(
+    {
+        "retail_etl": _sources.retail_etl,
+        "export_records": _sources.export_records,
+        "sql_query": _sources.sql_query,
+    }
+)
+
+JOBS.update(
+    {
+        "schoenfeld_residuals": _diagnostics.schoenfeld_residuals,
+        "ph_test": _diagnostics.ph_test,
+        "concordance_index": _diagnostics.concordance_index,
+        "cox_baseline_report": _diagnostics.cox_baseline_report,
+        "cox_model_selection": _diagnostics.cox_model_selection,
+    }
+)
