@@ -117,3 +117,13 @@ JOBS.update(
         "cox_model_selection": _diagnostics.cox_model_selection,
     }
 )
+
+JOBS.update(
+    {
+        "baseline_hazard": _survival.baseline_hazard,
+        "expected_lifetime_summary": _lifetime.expected_lifetime_summary,
+        "segmentation_counts": _lifetime.segmentation_counts,
+        "retail_load_report": _sources.retail_load_report,
+        "interpurchase_summary": _reports.interpurchase_summary,
+    }
+)
