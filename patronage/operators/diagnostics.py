@@ -90,11 +90,11 @@ def ph_test(residuals: DataFrame, names) -> list[dict]:
     the tie-corrected variance gives the two-sided p-value.  A first row
     ``global`` combines the p-values by Fisher's method.
     """
+    terms = {r["grp"]: r for r in kendall_terms(residuals, "duration", "residual", group="covariate").collect()}
     out = []
     for name in names:
-        sub = residuals.where(F.col("covariate") == name)
-        t = kendall_terms(sub, "duration", "residual").first()
-        n = int(t["n"] or 0)
+        t = terms.get(name)
+        n = int(t["n"] or 0) if t is not None else 0
         if n < 3:
             out.append({"covariate": name, "tau": None, "p_value": None, "violated": None})
             continue

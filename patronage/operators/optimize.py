@@ -1,12 +1,18 @@
 """Penalised maximum likelihood with Spark computing the sums.
 
 The model table (already compressed to distinct rows with a weight ``n``)
-stays partitioned on the executors.  Each Newton step evaluates the
-objective at a small stencil of parameter points: every task computes its
-partition's weighted loss sums for all points with NumPy (``mapInPandas``)
-and only those partial sums reach the driver.  Gradient and Hessian come
-from finite differences in log-parameter space; the step is a damped Newton
-direction chosen by a line search that is also a single pass.
+stays partitioned on the executors.  Each Newton step is one pass: every
+task computes, with NumPy inside ``mapInPandas``, its partition's weighted
+loss sums at all requested parameter points, and only those partial sums
+reach the driver.  Derivatives come from finite differences in
+log-parameter space; the points of a pass are the line-search candidates
+of the current Newton direction, each with its own difference stencil, so
+the winner of the line search arrives with the gradient and Hessian needed
+for the next step.
+
+Several independent problems (one per value of a group column, for example
+one per backtest split) are solved together: each pass evaluates the points
+of every unfinished problem over the same table scan.
 """
 
 from __future__ import annotations
@@ -17,114 +23,176 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from patronage.session import ship_package
 
-# loss(params, batch) -> per-row loss (NumPy array) for one pandas batch
+# loss(params, batch) -> per-row loss (NumPy array) for one pandas batch.  A
+# loss may carry a ``prepare(batch)`` method whose result is passed instead
+# of the batch, so work that does not depend on the parameters (distinct
+# values, logarithms of the data) is done once per batch, not once per point.
 RowLoss = Callable[[Sequence[float], pd.DataFrame], np.ndarray]
 
+STEPS = (1.0, 0.5, 0.25, 0.1, 0.02)
+STEEPEST = (0.1, 0.01)
 
-def _evaluate(table: DataFrame, weight: str, row_loss: RowLoss, points: list[np.ndarray]) -> list[float]:
+
+def _evaluate(
+    table: DataFrame, group: str, weight: str, row_loss: RowLoss, points: dict[object, list[np.ndarray]]
+) -> dict[object, list[float]]:
+    """Weighted loss sums for each group's parameter points, one pass over ``table``."""
     ship_package(table.sparkSession)
-    values = [[float(math.exp(t)) for t in p] for p in points]
+    values = {g: [[float(math.exp(t)) for t in p] for p in pts] for g, pts in points.items()}
+    prepare = getattr(row_loss, "prepare", None)
 
     def partial_sums(batches):
-        totals = np.zeros(len(values))
+        totals = {g: np.zeros(len(v)) for g, v in values.items()}
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            w = pdf[weight].to_numpy(dtype=float)
-            for i, params in enumerate(values):
-                with np.errstate(all="ignore"):
-                    totals[i] += float(np.sum(w * row_loss(params, pdf)))
-        yield pd.DataFrame({"pid": np.arange(len(values), dtype=np.int32), "f": totals})
-
-    parts = table.mapInPandas(partial_sums, "pid int, f double").collect()
-    sums = np.zeros(len(values))
+            for g, sub in pdf.groupby(group, sort=False):
+                if g not in values:
+                    continue
+                w = sub[weight].to_numpy(dtype=float)
+                data = prepare(sub) if prepare is not None else sub
+                for i, params in enumerate(values[g]):
+                    with np.errstate(all="ignore"):
+                        totals[g][i] += float(np.sum(w * row_loss(params, data)))
+        rows = [(g, i, float(v)) for g, arr in totals.items() for i, v in enumerate(arr)]
+        yield pd.DataFrame(rows, columns=["g", "pid", "f"]).astype({"pid": "int32"})
+
+    gtype = dict(table.dtypes)[group]
+    parts = table.mapInPandas(partial_sums, f"g {gtype}, pid int, f double").collect()
+    sums = {g: np.zeros(len(v)) for g, v in values.items()}
     for r in parts:
-        sums[r["pid"]] += r["f"]
-    return [float(v) if np.isfinite(v) else float("nan") for v in sums]
-
-
-def minimize(
+        if r["g"] in sums:
+            sums[r["g"]][r["pid"]] += r["f"]
+    return {g: [float(v) if np.isfinite(v) else float("nan") for v in arr] for g, arr in sums.items()}
+
+
+def _stencil(th: np.ndarray, step: float) -> list[np.ndarray]:
+    k = len(th)
+    pts = [th.copy()]
+    for i in range(k):
+        for s in (1.0, -1.0):
+            p = th.copy()
+            p[i] += s * step
+            pts.append(p)
+    for i in range(k):
+        for j in range(i + 1, k):
+            p = th.copy()
+            p[i] += step
+            p[j] += step
+            pts.append(p)
+    return pts
+
+
+def _derivatives(vals: list[float], k: int, step: float) -> tuple[float, np.ndarray, np.ndarray]:
+    f0 = vals[0]
+    fp = [vals[1 + 2 * i] for i in range(k)]
+    fm = [vals[2 + 2 * i] for i in range(k)]
+    grad = np.array([(fp[i] - fm[i]) / (2 * step) for i in range(k)])
+    hess = np.zeros((k, k))
+    idx = 1 + 2 * k
+    for i in range(k):
+        hess[i, i] = (fp[i] - 2 * f0 + fm[i]) / step**2
+    for i in range(k):
+        for j in range(i + 1, k):
+            hess[i, j] = hess[j, i] = (vals[idx] - fp[i] - fp[j] + f0) / step**2
+            idx += 1
+    return f0, grad, hess
+
+
+def _direction(grad: np.ndarray, hess: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    k = len(grad)
+    if not (np.all(np.isfinite(grad)) and np.all(np.isfinite(hess))):
+        grad = np.nan_to_num(grad, posinf=0.0, neginf=0.0)
+        hess = np.eye(k)
+    eig, vec = np.linalg.eigh(hess)
+    floor = 1e-8 * max(1.0, float(np.max(np.abs(eig))))
+    eig = np.maximum(np.abs(eig), floor)
+    newton = -(vec @ ((vec.T @ grad) / eig))
+    steepest = -grad / max(float(np.linalg.norm(grad)), 1e-300)
+    return newton, steepest
+
+
+def minimize_many(
     table: DataFrame,
+    group: str,
     row_loss: RowLoss,
     penalty: Callable[[Sequence[float]], float],
     start: Sequence[float],
-    n_total: float,
+    n_totals: dict,
     weight: str = "n",
     lower: float = -30.0,
     upper: float = 15.0,
     max_iter: int = 200,
     step: float = 1e-4,
     tol: float = 1e-13,
-) -> tuple[np.ndarray, float, int]:
-    """Minimise ``sum(weight * row_loss(params)) / n_total + penalty(params)`` over positive params.
+) -> dict:
+    """Minimise ``sum(weight * row_loss) / n_total[g] + penalty`` separately for every group ``g``.
 
-    Returns ``(params, objective, iterations)``.
+    Returns ``{g: (params, objective, iterations)}``.
     """
     k = len(start)
-    theta = np.log(np.asarray(start, dtype=float))
-
-    def objective(points: list[np.ndarray]) -> list[float]:
-        raw = _evaluate(table, weight, row_loss, points)
-        return [
-            (v / n_total + penalty(np.exp(p))) if not math.isnan(v) else float("inf")
-            for v, p in zip(raw, points)
-        ]
-
-    def stencil(th: np.ndarray) -> list[np.ndarray]:
-        pts = [th.copy()]
-        for i in range(k):
-            for s in (1.0, -1.0):
-                p = th.copy()
-                p[i] += s * step
-                pts.append(p)
-        for i in range(k):
-            for j in range(i + 1, k):
-                p = th.copy()
-                p[i] += step
-                p[j] += step
-                pts.append(p)
-        return pts
-
-    f_cur = float("inf")
-    it = 0
-    for it in range(1, max_iter + 1):
-        pts = stencil(theta)
-        vals = objective(pts)
-        f0 = vals[0]
-        fp = [vals[1 + 2 * i] for i in range(k)]
-        fm = [vals[2 + 2 * i] for i in range(k)]
-        grad = np.array([(fp[i] - fm[i]) / (2 * step) for i in range(k)])
-        hess = np.zeros((k, k))
-        idx = 1 + 2 * k
-        for i in range(k):
-            hess[i, i] = (fp[i] - 2 * f0 + fm[i]) / step**2
-        for i in range(k):
-            for j in range(i + 1, k):
-                hess[i, j] = hess[j, i] = (vals[idx] - fp[i] - fp[j] + f0) / step**2
-                idx += 1
-        if not (np.all(np.isfinite(grad)) and np.all(np.isfinite(hess))):
-            grad = np.nan_to_num(grad, posinf=0.0, neginf=0.0)
-            hess = np.eye(k)
-        eig, vec = np.linalg.eigh(hess)
-        floor = 1e-8 * max(1.0, float(np.max(np.abs(eig))))
-        eig = np.maximum(np.abs(eig), floor)
-        newton = -(vec @ ((vec.T @ grad) / eig))
-        gnorm = float(np.linalg.norm(grad))
-        steepest = -grad / max(gnorm, 1e-300)
-        candidates = [np.clip(theta + t * newton, lower, upper) for t in (1.0, 0.5, 0.25, 0.1, 0.03, 0.01, 1e-3)]
-        candidates += [np.clip(theta + t * steepest, lower, upper) for t in (1.0, 0.1, 0.01, 1e-3)]
-        cvals = objective(candidates)
-        best = int(np.argmin(cvals))
-        if cvals[best] < f0:
-            improvement = f0 - cvals[best]
-            theta = candidates[best]
-            f_cur = cvals[best]
-            if improvement <= tol * (1.0 + abs(f0)):
-                break
-        else:
-            f_cur = f0
+    theta0 = np.log(np.asarray(start, dtype=float))
+
+    def objective(raw: list[float], pts: list[np.ndarray], g) -> list[float]:
+        return [(v / n_totals[g] + penalty(np.exp(p))) if not math.isnan(v) else float("inf") for v, p in zip(raw, pts)]
+
+    state = {g: {"theta": theta0.copy(), "iters": 0, "done": False} for g in n_totals}
+    first = {g: _stencil(theta0, step) for g in n_totals}
+    raw = _evaluate(table, group, weight, row_loss, first)
+    for g, st in state.items():
+        vals = objective(raw[g], first[g], g)
+        st["f"], st["grad"], st["hess"] = _derivatives(vals, k, step)
+    for _ in range(max_iter):
+        live = [g for g, st in state.items() if not st["done"]]
+        if not live:
             break
-    return np.exp(theta), float(f_cur), it
+        requests, layout = {}, {}
+        for g in live:
+            st = state[g]
+            newton, steepest = _direction(st["grad"], st["hess"])
+            centers = [np.clip(st["theta"] + t * newton, lower, upper) for t in STEPS]
+            centers += [np.clip(st["theta"] + t * steepest, lower, upper) for t in STEEPEST]
+            pts = []
+            for c in centers:
+                pts.extend(_stencil(c, step))
+            requests[g] = pts
+            layout[g] = centers
+        raw = _evaluate(table, group, weight, row_loss, requests)
+        width = 1 + 2 * k + k * (k - 1) // 2
+        for g in live:
+            st = state[g]
+            vals = objective(raw[g], requests[g], g)
+            st["iters"] += 1
+            best, best_f = None, st["f"]
+            for ci in range(len(layout[g])):
+                fc = vals[ci * width]
+                if fc < best_f:
+                    best, best_f = ci, fc
+            if best is None:
+                st["done"] = True
+                continue
+            improvement = st["f"] - best_f
+            block = vals[best * width : (best + 1) * width]
+            st["theta"] = layout[g][best]
+            st["f"], st["grad"], st["hess"] = _derivatives(block, k, step)
+            if improvement <= tol * (1.0 + abs(best_f)):
+                st["done"] = True
+    return {g: (np.exp(st["theta"]), float(st["f"]), st["iters"]) for g, st in state.items()}
+
+
+def minimize(
+    table: DataFrame,
+    row_loss: RowLoss,
+    penalty: Callable[[Sequence[float]], float],
+    start: Sequence[float],
+    n_total: float,
+    weight: str = "n",
+    **kwargs,
+) -> tuple[np.ndarray, float, int]:
+    """Minimise one problem (see ``minimize_many``)."""
+    keyed = table.withColumn("_problem", F.lit(0))
+    return minimize_many(keyed, "_problem", row_loss, penalty, start, {0: n_total}, weight, **kwargs)[0]

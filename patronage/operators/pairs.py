@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from patronage.session import ship_package
 
 OUT_SCHEMA = (
-    "bucket double, x long, y double, w_query double, w_all double, w_mark double, "
+    "grp string, bucket double, x long, y double, w_query double, w_all double, w_mark double, "
     "below_left double, equal_left double, mark_same_x_below double, mark_same_x_equal double"
 )
 
@@ -87,6 +87,7 @@ def _count_in_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
         _fenwick_add(tree, r, w_all[s:e])
     return pd.DataFrame(
         {
+            "grp": pdf["grp"].astype(str).to_numpy(),
             "bucket": pdf["bucket"].to_numpy(dtype=float),
             "x": x.astype("int64"),
             "y": y,
@@ -101,7 +102,7 @@ def _count_in_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def left_below_counts(points: DataFrame, buckets: int | None = None) -> DataFrame:
+def left_below_counts(points: DataFrame, buckets: int | None = None, group: str | None = None) -> DataFrame:
     """Per distinct point: weighted counts of points to the left and below or level.
 
     ``points`` has ``x`` (whole number), ``y`` (double) and weights
@@ -114,7 +115,8 @@ def left_below_counts(points: DataFrame, buckets: int | None = None) -> DataFram
     """
     spark = points.sparkSession
     ship_package(spark)
-    pts = points.groupBy(F.col("x").cast("long").alias("x"), F.col("y").cast("double").alias("y")).agg(
+    grp = F.col(group).cast("string") if group else F.lit("")
+    pts = points.groupBy(grp.alias("grp"), F.col("x").cast("long").alias("x"), F.col("y").cast("double").alias("y")).agg(
         F.sum("w_all").cast("double").alias("w_all"),
         F.sum("w_query").cast("double").alias("w_query"),
         F.sum("w_mark").cast("double").alias("w_mark"),
@@ -126,26 +128,30 @@ def left_below_counts(points: DataFrame, buckets: int | None = None) -> DataFram
     else:
         edges = []
     bucketed = Bucketizer(splits=[float("-inf")] + edges + [float("inf")], inputCol="y", outputCol="bucket", handleInvalid="keep").transform(pts)
-    inner = bucketed.groupBy("bucket").applyInPandas(_count_in_bucket, OUT_SCHEMA)
-    # grid of weights per (bucket, x): buckets x distinct days, small
-    grid = bucketed.groupBy("bucket", "x").agg(F.sum("w_all").alias("g"), F.sum("w_mark").alias("gm"))
-    xs = grid.select("x").distinct()
+    inner = bucketed.groupBy("grp", "bucket").applyInPandas(_count_in_bucket, OUT_SCHEMA)
+    # grid of weights per (group, bucket, x): buckets x distinct days, small
+    grid = bucketed.groupBy("grp", "bucket", "x").agg(F.sum("w_all").alias("g"), F.sum("w_mark").alias("gm"))
+    xs = grid.select("grp", "x").distinct()
     bs = grid.select("bucket").distinct()
-    dense = bs.crossJoin(xs).join(grid, ["bucket", "x"], "left").fillna(0.0, ["g", "gm"])
-    lower_b = Window.partitionBy("x").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    dense = xs.crossJoin(F.broadcast(bs)).join(grid, ["grp", "bucket", "x"], "left").fillna(0.0, ["g", "gm"])
+    lower_b = Window.partitionBy("grp", "x").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     dense = dense.withColumn("a", F.coalesce(F.sum("g").over(lower_b), F.lit(0.0))).withColumn(
         "am", F.coalesce(F.sum("gm").over(lower_b), F.lit(0.0))
     )
-    left_x = Window.partitionBy("bucket").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
+    left_x = Window.partitionBy("grp", "bucket").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
     dense = dense.withColumn("cross_below_left", F.coalesce(F.sum("a").over(left_x), F.lit(0.0)))
-    per_x = grid.groupBy("x").agg(F.sum("g").alias("gx"), F.sum("gm").alias("mark_same_x_total"))
-    # one row per distinct x (whole days): an unpartitioned window is small
+    per_x = grid.groupBy("grp", "x").agg(F.sum("g").alias("gx"), F.sum("gm").alias("mark_same_x_total"))
+    # one row per group and distinct x (whole days): small
     totals = per_x.withColumn(
-        "total_left", F.coalesce(F.sum("gx").over(Window.orderBy("x").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    ).select("x", "total_left", "mark_same_x_total")
-    cross = dense.select("bucket", "x", "cross_below_left", F.col("am").alias("cross_mark_below")).join(F.broadcast(totals), "x")
-    out = inner.join(cross, ["bucket", "x"])
+        "total_left",
+        F.coalesce(F.sum("gx").over(Window.partitionBy("grp").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)),
+    ).select("grp", "x", "total_left", "mark_same_x_total")
+    cross = dense.select("grp", "bucket", "x", "cross_below_left", F.col("am").alias("cross_mark_below")).join(
+        F.broadcast(totals), ["grp", "x"]
+    )
+    out = inner.join(cross, ["grp", "bucket", "x"])
     return out.select(
+        "grp",
         "x",
         "y",
         "w_query",
@@ -186,21 +192,28 @@ def concordance(scored: DataFrame, risk: str = "risk", duration: str = "duration
     )
 
 
-def kendall_terms(points: DataFrame, x: str, y: str) -> DataFrame:
-    """Sums for Kendall's tau-b of ``y`` against ``x``: ``n``, ``s = C - D`` and tie statistics."""
-    pts = points.select(F.col(x).alias("x"), F.col(y).alias("y"), F.lit(1.0).alias("w_all"), F.lit(1.0).alias("w_query"), F.lit(0.0).alias("w_mark"))
-    c = left_below_counts(pts)
+def kendall_terms(points: DataFrame, x: str, y: str, group: str | None = None) -> DataFrame:
+    """Sums for Kendall's tau-b of ``y`` against ``x``: ``n``, ``s = C - D`` and tie statistics.
+
+    One row, or one row per value of ``group`` (column ``grp``).
+    """
+    grp = F.col(group).cast("string") if group else F.lit("")
+    pts = points.select(
+        grp.alias("grp"), F.col(x).alias("x"), F.col(y).alias("y"),
+        F.lit(1.0).alias("w_all"), F.lit(1.0).alias("w_query"), F.lit(0.0).alias("w_mark"),
+    )
+    c = left_below_counts(pts, group="grp")
     above_left = F.col("total_left") - F.col("below_left") - F.col("equal_left")
-    s = c.agg(F.sum(F.col("w_query") * (F.col("below_left") - above_left)).alias("s"), F.sum("w_all").alias("n"))
-    tx = points.groupBy(x).agg(F.count(F.lit(1)).cast("double").alias("t"))
-    ty = points.groupBy(y).agg(F.count(F.lit(1)).cast("double").alias("t"))
+    s = c.groupBy("grp").agg(F.sum(F.col("w_query") * (F.col("below_left") - above_left)).alias("s"), F.sum("w_all").alias("n"))
+    tx = pts.groupBy("grp", "x").agg(F.count(F.lit(1)).cast("double").alias("t"))
+    ty = pts.groupBy("grp", "y").agg(F.count(F.lit(1)).cast("double").alias("t"))
 
     def ties(df: DataFrame, p: str) -> DataFrame:
         t = F.col("t")
-        return df.agg(
+        return df.groupBy("grp").agg(
             F.sum(t * (t - 1) / 2).alias(f"{p}tie"),
             F.sum(t * (t - 1) * (t - 2)).alias(f"{p}0"),
             F.sum(t * (t - 1) * (2 * t + 5)).alias(f"{p}1"),
         )
 
-    return s.crossJoin(ties(tx, "x")).crossJoin(ties(ty, "y"))
+    return s.join(ties(tx, "x"), "grp").join(ties(ty, "y"), "grp")

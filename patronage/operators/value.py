@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 import numpy as np
@@ -25,7 +25,7 @@ from patronage.functions.special import (
     lgamma,
     lgamma_np,
 )
-from patronage.operators.optimize import minimize
+from patronage.operators.optimize import minimize, minimize_many
 
 
 @dataclass(frozen=True)
@@ -76,27 +76,72 @@ def bgnbd_row_loglik(r, alpha, a, b, x: Column, tx: Column, T: Column) -> Column
 
 
 def bgnbd_loglik_np(params, x, tx, T):
-    """NumPy BG/NBD log-likelihood per row, used inside the fitting tasks."""
-    r, alpha, a, b = params
-    head = (
-        lgamma_np(r + x) - lgamma_np(r) + r * np.log(alpha)
-        + lgamma_np(a + b) + lgamma_np(b + x) - lgamma_np(b) - lgamma_np(a + b + x)
-    )
-    term1 = -(r + x) * np.log(alpha + T)
-    with np.errstate(all="ignore"):
-        term2 = np.where(x > 0, np.log(a) - np.log(b + x - 1.0) - (r + x) * np.log(alpha + tx), -np.inf)
-    hi = np.maximum(term1, term2)
-    return head + hi + np.log1p(np.exp(np.minimum(term1, term2) - hi))
+    """NumPy BG/NBD log-likelihood per row."""
+    return _BgNbdLoss.loglik(params, _BgNbdLoss.prepare_arrays(x, tx, T))
 
 
 def gamma_gamma_loglik_np(params, x, m):
-    """NumPy Gamma-Gamma log-likelihood per repeat buyer, used inside the fitting tasks."""
-    p, q, v = params
-    px = p * x
-    return (
-        lgamma_np(px + q) - lgamma_np(px) - lgamma_np(q) + q * np.log(v)
-        + (px - 1.0) * np.log(m) + px * np.log(x) - (px + q) * np.log(x * m + v)
-    )
+    """NumPy Gamma-Gamma log-likelihood per repeat buyer."""
+    return _GammaGammaLoss.loglik(params, _GammaGammaLoss.prepare_arrays(x, m))
+
+
+class _BgNbdLoss:
+    """Negative BG/NBD log-likelihood; log-gamma terms are computed per distinct frequency."""
+
+    @staticmethod
+    def prepare_arrays(x, tx, T):
+        ux, inv = np.unique(np.asarray(x, dtype=float), return_inverse=True)
+        return {"ux": ux, "inv": inv, "x": np.asarray(x, float), "tx": np.asarray(tx, float), "T": np.asarray(T, float)}
+
+    @staticmethod
+    def prepare(pdf):
+        return _BgNbdLoss.prepare_arrays(pdf["x"].to_numpy(float), pdf["tx"].to_numpy(float), pdf["T"].to_numpy(float))
+
+    @staticmethod
+    def loglik(params, d):
+        r, alpha, a, b = params
+        ux = d["ux"]
+        head_u = (
+            lgamma_np(r + ux) - lgamma_np(r) + r * np.log(alpha)
+            + lgamma_np(a + b) + lgamma_np(b + ux) - lgamma_np(b) - lgamma_np(a + b + ux)
+        )
+        x = d["x"]
+        term1 = -(r + x) * np.log(alpha + d["T"])
+        with np.errstate(all="ignore"):
+            odds_u = np.log(a) - np.log(b + ux - 1.0)
+            term2 = np.where(x > 0, odds_u[d["inv"]] - (r + x) * np.log(alpha + d["tx"]), -np.inf)
+        hi = np.maximum(term1, term2)
+        return head_u[d["inv"]] + hi + np.log1p(np.exp(np.minimum(term1, term2) - hi))
+
+    def __call__(self, params, d):
+        return -self.loglik(params, d)
+
+
+class _GammaGammaLoss:
+    """Negative Gamma-Gamma log-likelihood; log-gamma terms are computed per distinct frequency."""
+
+    @staticmethod
+    def prepare_arrays(x, m):
+        x = np.asarray(x, dtype=float)
+        m = np.asarray(m, dtype=float)
+        ux, inv = np.unique(x, return_inverse=True)
+        return {"ux": ux, "inv": inv, "x": x, "m": m, "log_m": np.log(m), "x_log_x": x * np.log(x)}
+
+    @staticmethod
+    def prepare(pdf):
+        return _GammaGammaLoss.prepare_arrays(pdf["x"].to_numpy(float), pdf["m"].to_numpy(float))
+
+    @staticmethod
+    def loglik(params, d):
+        p, q, v = params
+        ux = d["ux"]
+        head_u = lgamma_np(p * ux + q) - lgamma_np(p * ux) - lgamma_np(q)
+        x = d["x"]
+        px = p * x
+        return head_u[d["inv"]] + q * np.log(v) + (px - 1.0) * d["log_m"] + p * d["x_log_x"] - (px + q) * np.log(x * d["m"] + v)
+
+    def __call__(self, params, d):
+        return -self.loglik(params, d)
 
 
 def fit_bgnbd(rfm_table: DataFrame, penalizer: float = 0.05) -> BgNbdModel:
@@ -123,8 +168,7 @@ def fit_bgnbd(rfm_table: DataFrame, penalizer: float = 0.05) -> BgNbdModel:
             "n",
         )
 
-        def loss(params, pdf):
-            return -bgnbd_loglik_np(params, pdf["x"].to_numpy(float), pdf["tx"].to_numpy(float), pdf["T"].to_numpy(float))
+        loss = _BgNbdLoss()
 
         def penalty(params):
             return penalizer * float(sum(v * v for v in params))
@@ -136,6 +180,66 @@ def fit_bgnbd(rfm_table: DataFrame, penalizer: float = 0.05) -> BgNbdModel:
     return BgNbdModel(r=r, alpha=alpha * scale, a=a, b=b, objective=obj, n_customers=n_total)
 
 
+def fit_bgnbd_groups(rfm_table: DataFrame, group: str, penalizer: float = 0.05) -> dict:
+    """Fit one BG/NBD model per value of ``group`` (e.g. per backtest split), all in shared passes."""
+    grouped = (
+        rfm_table.groupBy(group, "frequency", "recency", "T").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        stats = {r[group]: (int(r["n"]), float(r["m"])) for r in grouped.groupBy(group).agg(F.sum("n").alias("n"), F.max("T").alias("m")).collect()}
+        if not stats:
+            return {}
+        scale = F.max("T").over(Window.partitionBy(group))
+        table = grouped.select(
+            group,
+            F.col("frequency").alias("x"),
+            (F.col("recency") / scale).alias("tx"),
+            (F.col("T") / scale).alias("T"),
+            "n",
+        )
+
+        loss = _BgNbdLoss()
+
+        def penalty(params):
+            return penalizer * float(sum(v * v for v in params))
+
+        fits = minimize_many(table, group, loss, penalty, [0.1, 0.1, 0.1, 0.1], {g: float(n) for g, (n, _) in stats.items()})
+    finally:
+        grouped.unpersist()
+    out = {}
+    for g, (params, obj, _) in fits.items():
+        r, alpha, a, b = (float(v) for v in params)
+        out[g] = BgNbdModel(r=r, alpha=alpha * stats[g][1], a=a, b=b, objective=obj, n_customers=stats[g][0])
+    return out
+
+
+def fit_gamma_gamma_groups(rfm_table: DataFrame, group: str, penalizer: float = 0.01) -> dict:
+    """Fit one Gamma-Gamma model per value of ``group``, all in shared passes."""
+    data = (
+        gamma_gamma_eligible(rfm_table)
+        .groupBy(group, F.col("frequency").alias("x"), F.col("monetary_value").alias("m"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        counts = {r[group]: int(r["n"]) for r in data.groupBy(group).agg(F.sum("n").alias("n")).collect()}
+        if not counts:
+            return {}
+
+        loss = _GammaGammaLoss()
+
+        def penalty(params):
+            return penalizer * float(sum(t * t for t in params))
+
+        fits = minimize_many(data, group, loss, penalty, [0.1, 0.1, 0.1], {g: float(n) for g, n in counts.items()})
+    finally:
+        data.unpersist()
+    return {
+        g: GammaGammaModel(p=float(p[0]), q=float(p[1]), v=float(p[2]), objective=obj, n_customers=counts[g])
+        for g, (p, obj, _) in fits.items()
+    }
+
+
 def bgnbd_objective(rfm_table: DataFrame, model: BgNbdModel, penalizer: float = 0.05) -> float:
     """The fit objective at given (unscaled) parameters, for checking a fit."""
     stats = rfm_table.agg(F.count(F.lit(1)).alias("n"), F.max("T").alias("m")).first()
@@ -180,8 +284,7 @@ def fit_gamma_gamma(rfm_table: DataFrame, penalizer: float = 0.01) -> GammaGamma
         if n_total == 0:
             raise ValueError("no repeat buyers to fit")
 
-        def loss(params, pdf):
-            return -gamma_gamma_loglik_np(params, pdf["x"].to_numpy(float), pdf["m"].to_numpy(float))
+        loss = _GammaGammaLoss()
 
         def penalty(params):
             return penalizer * float(sum(t * t for t in params))

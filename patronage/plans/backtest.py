@@ -8,6 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.functions import special
 from patronage.operators import backtest, features, segments, value
 from patronage.operators.value import BgNbdModel, GammaGammaModel
 from patronage.plans import value as value_jobs
@@ -110,64 +111,97 @@ def clv_holdout_backtest(spark: SparkSession, data_dir: str, s: AnalysisSettings
 
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit and evaluate the value models on every split of the split table.
-
-    A split is skipped with fewer than 100 training customers, an empty
-    holdout or a failed fit.  One row per split with its status, scales and
-    errors; ``score`` is the sum over purchases and revenue of MAE relative
-    to the mean actual per holdout buyer (lower is better).
+    """Refit and evaluate the value models on every split of the split table, all splits together.
+
+    RFM and holdout actuals of all splits come from one pass each (a
+    broadcast range join against the short split table); the models of all
+    splits are fitted in shared passes; predictions, calibration scales and
+    errors are grouped aggregates keyed by ``split_id``.  A split is skipped
+    with fewer than 100 training customers, an empty holdout or a failed
+    fit.  ``score`` is the sum over purchases and revenue of MAE relative to
+    the mean actual per holdout buyer (lower is better).
     """
     lines = invoice_lines(spark, data_dir)
     splits_df = read_table(spark, data_dir, "backtest_splits")
     all_rfm = backtest.split_rfm(lines, splits_df).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = {r["split_id"]: r["n"] for r in all_rfm.groupBy("split_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    eligible = [sid for sid, n in sizes.items() if n >= MIN_TRAINING_CUSTOMERS]
+    train = all_rfm.where(F.col("split_id").isin(eligible))
+    status: dict = {}
+    try:
+        bg = value.fit_bgnbd_groups(train, "split_id")
+        gg = value.fit_gamma_gamma_groups(train, "split_id")
+    except Exception as exc:
+        bg, gg = {}, {}
+        status = {sid: f"skipped: fit failed ({type(exc).__name__})" for sid in eligible}
+    fitted = [sid for sid in eligible if sid in bg and sid in gg]
+    params = spark.createDataFrame(
+        [(sid, bg[sid].r, bg[sid].alpha, bg[sid].a, bg[sid].b, gg[sid].p, gg[sid].q, gg[sid].v) for sid in fitted],
+        "split_id bigint, r double, alpha double, a double, b double, p double, q double, v double",
+    )
+    split_cols = splits_df.select("split_id", "horizon_days")
+    # the parameter table has one row per split: broadcast
+    scored = train.join(F.broadcast(params.join(split_cols, "split_id")), "split_id")
+    e = special.bgnbd_expected_purchases(
+        F.col("horizon_days").cast("double"), F.col("r"), F.col("alpha"), F.col("a"), F.col("b"), F.col("frequency"), F.col("recency"), F.col("T")
+    )
+    ok = (F.col("frequency") > 0) & (F.col("monetary_value") > 0)
+    gg_value = special.gamma_gamma_order_value(F.col("p"), F.col("q"), F.col("v"), F.col("frequency"), F.col("monetary_value"))
+    fallback = train.groupBy("split_id").agg(F.avg(F.when(ok, F.col("monetary_value"))).alias("_fallback"))
+    scored = scored.join(F.broadcast(fallback), "split_id").select(
+        "split_id",
+        "customer_id",
+        e.alias("e"),
+        F.when(F.coalesce(ok, F.lit(False)), gg_value).otherwise(F.col("_fallback")).alias("av"),
+    )
+    actuals = backtest.split_holdout_actuals(lines, splits_df)
+    joined = scored.join(actuals.where(F.col("customer_id").isNotNull()), ["split_id", "customer_id"], "left").select(
+        "split_id", "customer_id", "e", "av",
+        F.coalesce("actual_purchases", F.lit(0)).cast("double").alias("ap"),
+        F.coalesce(F.col("actual_revenue").cast("double"), F.lit(0.0)).alias("ar"),
+    )
+    totals = joined.groupBy("split_id").agg(
+        F.sum("e").alias("se"),
+        F.sum(F.col("e") * F.col("av")).alias("sea"),
+        F.sum("ap").alias("tp"),
+        F.count_if(F.col("ap") > 0).alias("buyers"),
+    ).join(
+        actuals.groupBy("split_id").agg(F.sum(F.col("actual_revenue").cast("double")).alias("tr")), "split_id"
+    )
+    s1 = F.when(F.col("se") > 0, F.col("tp") / F.col("se")).otherwise(F.lit(1.0))
+    totals = totals.withColumn("purchase_scale", s1).withColumn(
+        "revenue_scale",
+        F.when(F.col("purchase_scale") * F.col("sea") > 0, F.col("tr") / (F.col("purchase_scale") * F.col("sea"))).otherwise(F.lit(1.0)),
+    )
+    errs = joined.join(F.broadcast(totals.select("split_id", "purchase_scale", "revenue_scale")), "split_id").select(
+        "split_id",
+        F.abs(F.col("e") * F.col("purchase_scale") - F.col("ap")).alias("pe"),
+        F.when(F.col("ar") > 0, F.abs(F.col("e") * F.col("purchase_scale") * F.col("av") * F.col("revenue_scale") - F.col("ar"))).alias("re"),
+    ).groupBy("split_id").agg(F.avg("pe").alias("purchase_mae"), F.avg("re").alias("revenue_mae"))
+    metrics = {r["split_id"]: r for r in totals.join(errs, "split_id").collect()}
     rows = []
-    # the split table is a short list of settings
+    # one row per split of the short split table
     for sp in splits_df.orderBy("split_id").collect():
-        sid, tr, te, h = sp["split_id"], sp["train_cutoff"], sp["test_cutoff"], sp["horizon_days"]
-        training = all_rfm.where(F.col("split_id") == sid).drop("split_id")
-        n_train = training.count()
-        rec = {"split_id": sid, "train_cutoff": tr, "test_cutoff": te, "horizon_days": h, "n_train": n_train}
-        if n_train < MIN_TRAINING_CUSTOMERS:
-            rows.append({**rec, "status": "skipped: too few training customers"})
-            continue
-        try:
-            bg = value.fit_bgnbd(training)
-            gg = value.fit_gamma_gamma(training)
-        except Exception as exc:
-            rows.append({**rec, "status": f"skipped: fit failed ({type(exc).__name__})"})
-            continue
-        unscaled, scaled, actuals = scaled_forecast(lines, tr, te, bg, gg, training)
-        revenue_all = backtest.holdout_totals(lines, tr, te)
-        sc = backtest.calibration_scales(unscaled, actuals, revenue_all).first()
-        if not sc["actual_total_purchases"]:
-            rows.append({**rec, "status": "skipped: empty holdout"})
-            continue
-        err = backtest.calibrated_errors(scaled, actuals).first()
-        buyers = actuals.agg(F.count_if(F.col("actual_purchases") > 0).alias("b")).first()["b"] or 0
-        score = None
-        if buyers:
-            mp = sc["actual_total_purchases"] / buyers
-            mr = sc["actual_total_revenue"] / buyers
-            if mp and mr and err["revenue_mae"] is not None:
-                score = err["purchase_mae"] / mp + err["revenue_mae"] / mr
-        rows.append(
-            {
-                **rec,
-                "status": "ok",
-                "purchase_scale": sc["purchase_scale"],
-                "revenue_scale": sc["revenue_scale"],
-                "purchase_mae": err["purchase_mae"],
-                "revenue_mae": err["revenue_mae"],
-                "score": score,
-            }
-        )
+        sid = sp["split_id"]
+        rec = [sid, sp["train_cutoff"], sp["test_cutoff"], sp["horizon_days"], sizes.get(sid, 0)]
+        m = metrics.get(sid)
+        if sizes.get(sid, 0) < MIN_TRAINING_CUSTOMERS:
+            rows.append(rec + ["skipped: too few training customers"] + [None] * 5)
+        elif sid in status or m is None:
+            rows.append(rec + [status.get(sid, "skipped: fit failed")] + [None] * 5)
+        elif not m["tp"]:
+            rows.append(rec + ["skipped: empty holdout"] + [None] * 5)
+        else:
+            score = None
+            if m["buyers"] and m["revenue_mae"] is not None and m["tp"] and m["tr"]:
+                score = m["purchase_mae"] / (m["tp"] / m["buyers"]) + m["revenue_mae"] / (m["tr"] / m["buyers"])
+            rows.append(rec + ["ok", m["purchase_scale"], m["revenue_scale"], m["purchase_mae"], m["revenue_mae"], score])
     all_rfm.unpersist()
     schema = (
         "split_id bigint, train_cutoff timestamp_ntz, test_cutoff timestamp_ntz, horizon_days int, n_train bigint, "
         "status string, purchase_scale double, revenue_scale double, purchase_mae double, revenue_mae double, score double"
     )
-    cols = [c.split()[0] for c in schema.split(", ")]
-    return spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], schema)
+    return spark.createDataFrame(rows, schema)
 
 
 def scale_recommendation(results: DataFrame) -> DataFrame:

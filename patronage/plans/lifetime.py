@@ -34,8 +34,10 @@ def expected_lifetime_job(spark: SparkSession, data_dir: str, s: AnalysisSetting
     profile (order count, product diversity, tenure).
     """
     lines = invoice_lines(spark, data_dir)
-    model = value.fit_bgnbd(features.rfm(lines, s.cutoff))
-    table = lifetime.lifetime_table(remaining_lifetime(lines, s, model), horizon_days)
+    customers = features.last_purchase(lines, s.cutoff).persist(StorageLevel.MEMORY_AND_DISK)
+    model = value.fit_bgnbd(customers)
+    erl = lifetime.expected_remaining_lifetime(customers, model, s.inactivity_days, 1000, s.seed)
+    table = lifetime.lifetime_table(erl, horizon_days)
     cov = features.survival_covariates(lines, s.cutoff, s.inactivity_days, s.home_country)
     profile = cov.select("customer_id", "n_orders", "product_diversity", "tenure_days")
     return table.join(profile, "customer_id", "left")
@@ -69,8 +71,9 @@ def segmentation_job(spark: SparkSession, data_dir: str, s: AnalysisSettings = D
     cov = features.survival_covariates(lines, s.cutoff, s.inactivity_days, s.home_country).persist(StorageLevel.MEMORY_AND_DISK)
     hazard = survival_jobs.fit_served_model(cov)
     labels = risk_labels_all(cov, hazard)
-    bg = value.fit_bgnbd(features.rfm(lines, s.cutoff))
-    erl = remaining_lifetime(lines, s, bg).select("customer_id", "erl_days")
+    customers = features.last_purchase(lines, s.cutoff).persist(StorageLevel.MEMORY_AND_DISK)
+    bg = value.fit_bgnbd(customers)
+    erl = lifetime.expected_remaining_lifetime(customers, bg, s.inactivity_days, 1000, s.seed).select("customer_id", "erl_days")
     seg = segment_customers(labels, erl, read_table(spark, data_dir, "segment_playbook"))
     examples = retention.segment_examples(seg).select("customer_id", "example_rank")
     sizes = seg.groupBy("segment").agg(F.count(F.lit(1)).alias("segment_size"))
@@ -82,12 +85,20 @@ def segmentation_counts(spark: SparkSession, data_dir: str, s: AnalysisSettings
     return retention.segment_summary(segmentation_job(spark, data_dir, s))
 
 
-def retention_targets(lines: DataFrame, s: AnalysisSettings, bg: BgNbdModel, gg, hazard) -> DataFrame:
+def retention_targets(
+    lines: DataFrame,
+    s: AnalysisSettings,
+    bg: BgNbdModel,
+    gg,
+    hazard,
+    rfm_table: DataFrame | None = None,
+    cov: DataFrame | None = None,
+) -> DataFrame:
     """Priority of active customers: served value times churn probability over the same horizon."""
     horizon = s.churn_horizon_days
-    rfm_table = features.rfm(lines, s.cutoff)
+    rfm_table = rfm_table if rfm_table is not None else features.rfm(lines, s.cutoff)
+    cov = cov if cov is not None else features.survival_covariates(lines, s.cutoff, s.inactivity_days, s.home_country)
     values = value.clv_calibrated(rfm_table, bg, gg, horizon)
-    cov = features.survival_covariates(lines, s.cutoff, s.inactivity_days, s.home_country)
     churn = survival_jobs.churn_table(cov, hazard, horizon)
     return retention.retention_priority(values, churn)
 
@@ -95,9 +106,9 @@ def retention_targets(lines: DataFrame, s: AnalysisSettings, bg: BgNbdModel, gg,
 def retention_priority(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
     """Active customers ranked by value at risk, under the report models."""
     lines = invoice_lines(spark, data_dir)
-    cov = features.survival_covariates(lines, s.cutoff, s.inactivity_days, s.home_country)
+    cov = features.survival_covariates(lines, s.cutoff, s.inactivity_days, s.home_country).persist(StorageLevel.MEMORY_AND_DISK)
     hazard = survival_jobs.report_model(cov)
-    out = retention_targets(lines, s, value_jobs.REPORT_BGNBD, value_jobs.REPORT_GAMMA_GAMMA, hazard)
+    out = retention_targets(lines, s, value_jobs.REPORT_BGNBD, value_jobs.REPORT_GAMMA_GAMMA, hazard, cov=cov)
     return out.select("customer_id", "clv", "churn_probability", "prioritize_score")
 
 
@@ -107,9 +118,9 @@ def retention_targeting_job(spark: SparkSession, data_dir: str, s: AnalysisSetti
     rfm_table = features.rfm(lines, s.cutoff).persist(StorageLevel.MEMORY_AND_DISK)
     bg = value.fit_bgnbd(rfm_table)
     gg = value.fit_gamma_gamma(rfm_table)
-    cov = features.survival_covariates(lines, s.cutoff, s.inactivity_days, s.home_country)
+    cov = features.survival_covariates(lines, s.cutoff, s.inactivity_days, s.home_country).persist(StorageLevel.MEMORY_AND_DISK)
     hazard = survival_jobs.fit_served_model(cov)
-    priorities = retention_targets(lines, s, bg, gg, hazard)
+    priorities = retention_targets(lines, s, bg, gg, hazard, rfm_table, cov)
     return retention.retention_budget(priorities, share).select(
         "customer_id", "clv", "churn_probability", "prioritize_score", "priority_rank"
     )

@@ -9,7 +9,8 @@ def data_root() -> str:
 
 
 def sf_dir(sf: str = "0.01") -> str:
-    return os.path.join(data_root(), f"sf{sf}")
+    """Folder of one scale factor, or of the small table copy with odd rows for ``odd``."""
+    return os.path.join(data_root(), "odd" if sf == "odd" else f"sf{sf}")
 
 
 @pytest.fixture(scope="session")

@@ -11,7 +11,7 @@ NAMES = [n for n in oracles.available() if n in JOBS]
 
 
 @pytest.mark.parametrize("name", NAMES)
-@pytest.mark.parametrize("sf", ["0.001", "0.01"])
+@pytest.mark.parametrize("sf", ["0.001", "0.01", "odd"])
 def test_job_matches_sql(spark, name, sf):
     data_dir = sf_dir(sf)
     actual = JOBS[name](spark, data_dir).toPandas()
