@@ -39,6 +39,8 @@ def ingest_csv_stream(
         spark.readStream.schema(CSV_TEXT_SCHEMA)
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", False)
         .csv(source)
