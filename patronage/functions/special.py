@@ -71,6 +71,72 @@ def lgamma_np(z):
     return np.where(small, reflected, right)
 
 
+SHIFT = 10.0  # the asymptotic series below are used from this argument on
+
+
+def _shift_up(x, times: int = 10):
+    """Pairs (x + times, sum of the recurrence terms) for argument shifting."""
+    import numpy as np
+
+    x = np.asarray(x, dtype=float)
+    acc1 = np.zeros_like(x)
+    acc2 = np.zeros_like(x)
+    y = x.copy()
+    for _ in range(times):
+        small = y < SHIFT
+        acc1 = np.where(small, acc1 + 1.0 / y, acc1)
+        acc2 = np.where(small, acc2 + 1.0 / (y * y), acc2)
+        y = np.where(small, y + 1.0, y)
+    return y, acc1, acc2
+
+
+def digamma_np(x):
+    """Digamma for positive arrays: recurrence up to 10, then the asymptotic series."""
+    import numpy as np
+
+    y, acc1, _ = _shift_up(x)
+    inv = 1.0 / y
+    inv2 = inv * inv
+    series = np.log(y) - 0.5 * inv - inv2 * (
+        1 / 12 - inv2 * (1 / 120 - inv2 * (1 / 252 - inv2 * (1 / 240 - inv2 * (1 / 132 - inv2 * (691 / 32760 - inv2 / 12)))))
+    )
+    return series - acc1
+
+
+def trigamma_np(x):
+    """Trigamma for positive arrays: recurrence up to 10, then the asymptotic series."""
+    import numpy as np
+
+    y, _, acc2 = _shift_up(x)
+    inv = 1.0 / y
+    inv2 = inv * inv
+    series = inv + 0.5 * inv2 + inv * inv2 * (
+        1 / 6 - inv2 * (1 / 30 - inv2 * (1 / 42 - inv2 * (1 / 30 - inv2 * (5 / 66 - inv2 * (691 / 2730 - inv2 * 7 / 6)))))
+    )
+    return series + acc2
+
+
+def digamma(x: Column) -> Column:
+    """Digamma of a positive column.
+
+    Arguments below 10 are shifted up with the recurrence (a fold over at
+    most ten terms), then the asymptotic series is used.  The argument
+    expression appears a fixed number of times, so the expression stays small.
+    """
+    shift = F.greatest(F.lit(0), F.ceil(F.lit(SHIFT) - x)).cast("int")
+    recurrence = F.when(
+        shift > 0,
+        F.aggregate(F.sequence(F.lit(0), shift - 1), F.lit(0.0), lambda acc, i: acc + F.lit(1.0) / (x + i)),
+    ).otherwise(F.lit(0.0))
+    y = x + shift
+    inv2 = F.lit(1.0) / (y * y)
+    tail = inv2 * (
+        F.lit(1 / 12)
+        - inv2 * (F.lit(1 / 120) - inv2 * (F.lit(1 / 252) - inv2 * (F.lit(1 / 240) - inv2 * (F.lit(1 / 132) - inv2 * F.lit(691 / 32760)))))
+    )
+    return F.log(y) - F.lit(0.5) / y - tail - recurrence
+
+
 def series_terms(z: Column, tolerance_digits: float = 18.0, cap: int = 200_000) -> Column:
     """Number of terms for a power series in ``z`` to fall below 10^-digits."""
     logz = F.log(F.greatest(z, F.lit(1e-300)))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from patronage.operators.features import covariate_column
 from patronage.operators.pairs import concordance, kendall_terms
-from patronage.operators.survival import CoxModel, risk_column
+from patronage.functions.special import digamma
+from patronage.operators.survival import DIRECT_TIES, CoxModel, risk_column
 
 
 def schoenfeld_residuals(covariates: DataFrame, model: CoxModel) -> DataFrame:
@@ -45,10 +46,18 @@ def schoenfeld_residuals(covariates: DataFrame, model: CoxModel) -> DataFrame:
 
         return add
 
+    # mean over l of 1/phi_l in closed form for large ties (digamma difference)
+    c = F.col("d0") / F.col("d")
+    big = F.col("r0") / c
+    inv_phi_mean = (digamma(big + F.lit(1.0)) - digamma(big - F.col("d") + F.lit(1.0))) / (c * F.col("d"))
     means = []
     for i in range(len(names)):
-        fold = F.aggregate(F.sequence(F.lit(0), F.col("d").cast("int") - 1), F.lit(0.0), step(i))
-        means.append((fold / F.col("d")).alias(f"_m{i}"))
+        a = F.col(f"d1_{i}") / F.col("d0")
+        closed = a + (F.col(f"r1_{i}") - F.col("r0") * a) * inv_phi_mean
+        small = F.aggregate(
+            F.sequence(F.lit(0), F.least(F.col("d"), F.lit(DIRECT_TIES)).cast("int") - 1), F.lit(0.0), step(i)
+        ) / F.col("d")
+        means.append(F.when((F.col("d") <= DIRECT_TIES) | (F.col("d0") <= 0), small).otherwise(closed).alias(f"_m{i}"))
     expected = per.select("duration", *means)
     events = rows.where(ev).join(F.broadcast(expected), "duration")
     long = events.select(

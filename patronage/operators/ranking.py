@@ -10,8 +10,8 @@ Both break on a large customer or order table.  Here the work is spread:
    edges (ties always share a bucket because the bucket is a function of
    the value);
 3. running counts are taken inside each bucket (one shuffle by bucket) and
-   shifted by the total of the lower buckets (a table of one row per bucket,
-   bounded by the bucket count, so broadcasting it is safe).
+   shifted by the total of the lower buckets (one number per bucket, so
+   bounded by the bucket count, applied as a literal array).
 
 The result gives, for every distinct value, how many rows lie strictly below
 it, which is all that ranks, percentiles and order statistics need.
@@ -19,6 +19,7 @@ it, which is all that ranks, percentiles and order statistics need.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,10 +36,13 @@ def value_counts(
 ) -> DataFrame:
     """Distinct non-null values with ``n`` (rows holding it) and ``n_below`` (rows strictly below).
 
-    Columns: ``value``, ``n``, ``n_below``.  ``bucket_key`` maps ``value``
-    (referred to as column ``value``) to a double that never decreases as the
-    value grows; by default the value cast to double.  A struct value can
-    use its leading field.
+    Columns: ``value``, ``n``, ``n_below``, ``n_total``.  ``bucket_key``
+    maps ``value`` (referred to as column ``value``) to a double that never
+    decreases as the value grows; by default the value cast to double.  A
+    struct value can use its leading field.
+
+    Two small results reach the driver: the bucket edges and the row total
+    of each bucket, both bounded by the bucket count.
     """
     col = F.col(value) if isinstance(value, str) else value
     vc = df.select(col.alias("value")).where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
@@ -55,18 +59,20 @@ def value_counts(
     keyed = vc.withColumn("_key", key)
     bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket", handleInvalid="keep").transform(keyed)
     w = Window.partitionBy("_bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = bucketed.withColumn("_cum", F.sum("n").over(w))
-    totals = bucketed.groupBy("_bucket").agg(F.sum("n").alias("_total"))
-    # one row per bucket: offsets are the totals of all lower buckets
-    offsets = totals.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_total").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_bucket", "_offset")
-    return running.join(F.broadcast(offsets), "_bucket").select(
-        "value", "n", (F.col("_offset") + F.col("_cum") - F.col("n")).alias("n_below")
+    running = (
+        bucketed.withColumn("_bucket", F.col("_bucket").cast("int"))
+        .withColumn("_cum", F.sum("n").over(w))
+        .drop("_key")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    totals = {r["_bucket"]: int(r["t"]) for r in running.groupBy("_bucket").agg(F.max("_cum").alias("t")).collect()}
+    offsets, acc = [], 0
+    for i in range(len(splits) - 1):
+        offsets.append(acc)
+        acc += totals.get(i, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_bucket") + 1)
+    return running.select(
+        "value", "n", (offset + F.col("_cum") - F.col("n")).alias("n_below"), F.lit(acc).cast("long").alias("n_total")
     )
 
 
@@ -77,9 +83,7 @@ def count_below_and_above(
 
     Rows with a null value get null counts.  ``n_total`` counts non-null rows.
     """
-    vc = value_counts(df, value, buckets, bucket_key)
-    total = vc.agg(F.sum("n").alias("n_total"))
-    vc = vc.crossJoin(F.broadcast(total)).select(
+    vc = value_counts(df, value, buckets, bucket_key).select(
         F.col("value").alias(value),
         "n_below",
         (F.col("n_total") - F.col("n_below") - F.col("n")).alias("n_above"),
@@ -102,8 +106,6 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: list[float], buck
     the order of ``probs``.
     """
     vc = value_counts(df, value, buckets)
-    total = vc.agg(F.sum("n").alias("n_total"))
-    vc = vc.crossJoin(F.broadcast(total))
     aggs = []
     for i, q in enumerate(probs):
         h = (F.col("n_total") - 1).cast("double") * F.lit(float(q))

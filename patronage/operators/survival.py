@@ -124,6 +124,40 @@ def _duration_sums(z: DataFrame, beta: np.ndarray, k: int) -> DataFrame:
     return per.select("*", *[F.sum(c).over(desc).alias("r" + c[1:]) for c in cols]).where(F.col("d") > 0)
 
 
+# ties up to this many events are summed term by term; larger ties use the
+# closed forms in log-gamma, digamma and trigamma, so one duration holding
+# a large share of all events costs the same as any other
+DIRECT_TIES = 64
+
+
+def efron_terms(d: int, r0: float, d0: float, r1, d1, r2, d2):
+    """Efron sums for one duration: ``sum ln phi``, ``sum mu`` and ``sum (R2 - u D2)/phi - mu mu'``.
+
+    ``phi_l = R0 - (l/d) D0`` and ``mu_l = (R1 - (l/d) D1) / phi_l`` for
+    ``l = 0..d-1``.
+    """
+    from patronage.functions.special import digamma_np, lgamma_np, trigamma_np
+
+    if d <= DIRECT_TIES or d0 <= 0:
+        frac = np.arange(d) / d
+        phi = r0 - frac * d0
+        mu = (r1[None, :] - frac[:, None] * d1[None, :]) / phi[:, None]
+        second = (r2[None, :, :] - frac[:, None, None] * d2[None, :, :]) / phi[:, None, None]
+        return float(np.log(phi).sum()), mu.sum(axis=0), (second - mu[:, :, None] * mu[:, None, :]).sum(axis=0)
+    c = d0 / d
+    big = r0 / c
+    lo, hi = np.array([big - d + 1.0]), np.array([big + 1.0])
+    sum_log = d * np.log(c) + float(lgamma_np(hi)[0] - lgamma_np(lo)[0])
+    s1 = float(digamma_np(hi)[0] - digamma_np(lo)[0]) / c
+    s2 = float(trigamma_np(lo)[0] - trigamma_np(hi)[0]) / (c * c)
+    a = d1 / d0
+    b = r1 - r0 * a
+    mu_sum = d * a + b * s1
+    second = d * (d2 / d0) + (r2 - r0 * d2 / d0) * s1
+    mumu = d * np.outer(a, a) + (np.outer(a, b) + np.outer(b, a)) * s1 + np.outer(b, b) * s2
+    return float(sum_log), mu_sum, second - mumu
+
+
 def _efron_partials(k: int):
     def run(batches):
         obj = 0.0
@@ -133,7 +167,6 @@ def _efron_partials(k: int):
             for row in pdf.itertuples(index=False):
                 rec = row._asdict()
                 d = int(rec["d"])
-                frac = np.arange(d) / d
                 r0, d0 = rec["r0"], rec["d0"]
                 r1 = np.array([rec[f"r1_{i}"] for i in range(k)])
                 d1 = np.array([rec[f"d1_{i}"] for i in range(k)])
@@ -143,12 +176,10 @@ def _efron_partials(k: int):
                     for j in range(i, k):
                         r2[i, j] = r2[j, i] = rec[f"r2_{i}_{j}"]
                         d2[i, j] = d2[j, i] = rec[f"d2_{i}_{j}"]
-                phi = r0 - frac * d0
-                mu = (r1[None, :] - frac[:, None] * d1[None, :]) / phi[:, None]
-                grad -= mu.sum(axis=0)
-                second = (r2[None, :, :] - frac[:, None, None] * d2[None, :, :]) / phi[:, None, None]
-                info += (second - mu[:, :, None] * mu[:, None, :]).sum(axis=0)
-                obj -= float(np.log(phi).sum())
+                sum_log, mu_sum, info_part = efron_terms(d, r0, d0, r1, d1, r2, d2)
+                grad -= mu_sum
+                info += info_part
+                obj -= sum_log
         out = {"obj": [obj]}
         for i in range(k):
             out[f"g{i}"] = [grad[i]]
