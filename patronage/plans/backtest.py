@@ -221,3 +221,8 @@ def scale_recommendation(results: DataFrame) -> DataFrame:
         F.max("revenue_scale").alias("max_revenue_scale"),
         F.min_by("split_id", "score").alias("best_split_id"),
     )
+
+
+def backtest_scale_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration scales summarised over the good rolling-backtest splits, with the best split."""
+    return scale_recommendation(rolling_backtest(spark, data_dir))

@@ -124,3 +124,20 @@ def retention_targeting_job(spark: SparkSession, data_dir: str, s: AnalysisSetti
     return retention.retention_budget(priorities, share).select(
         "customer_id", "clv", "churn_probability", "prioritize_score", "priority_rank"
     )
+
+
+def lifetime_table(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT, horizon_days: int = 365) -> DataFrame:
+    """Remaining lifetime per customer under the report purchase model, with ``t0``, churned flag and horizon label."""
+    erl = remaining_lifetime(invoice_lines(spark, data_dir), s, value_jobs.REPORT_BGNBD)
+    return lifetime.lifetime_table(erl, horizon_days)
+
+
+def segment_examples(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT, per_segment: int = 10) -> DataFrame:
+    """Each segment's size and its longest-lived customers."""
+    seg = segmentation_job(spark, data_dir, s).drop("segment_size", "example_rank")
+    return retention.segment_examples(seg, per_segment)
+
+
+def priority_summary(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
+    """Count, mean, largest and smallest retention priority under the report models."""
+    return retention.priority_summary(retention_priority(spark, data_dir, s))

@@ -127,3 +127,12 @@ JOBS.update(
         "interpurchase_summary": _reports.interpurchase_summary,
     }
 )
+
+JOBS.update(
+    {
+        "lifetime_table": _lifetime.lifetime_table,
+        "segment_examples": _lifetime.segment_examples,
+        "priority_summary": _lifetime.priority_summary,
+        "scale_recommendation": _backtest.backtest_scale_summary,
+    }
+)
