@@ -1,10 +1,10 @@
 """Expected remaining lifetime: days until a customer goes a full window without buying.
 
 The expectation has no closed form under the BG/NBD posterior, so it is
-estimated by simulation.  Each active customer gets its own random stream
-seeded by ``(seed, customer_id)``, so results do not depend on row order or
-partitioning; the simulation runs vectorised over the paths of a customer
-inside ``mapInPandas`` tasks.  Customers already inactive for the window
+estimated by simulation.  Every random draw is a hash of
+``(seed, customer_id, path, round)``, so results do not depend on row order,
+batching or partitioning; the simulation runs vectorised over all paths of
+a batch of customers inside ``mapInPandas`` tasks.  Customers already inactive for the window
 get 0 without simulating.
 """
 
@@ -22,63 +22,152 @@ from patronage.session import ship_package
 OUTPUT_SCHEMA = "customer_id long, erl_simulated_if_alive double"
 
 
-def simulate_paths(
-    rng: np.random.Generator, prob_alive: float, r: float, alpha: float, a: float, b: float,
-    x: float, T: float, age: float, window: float, n_paths: int, max_days: float,
-) -> float:
-    """Mean remaining lifetime over ``n_paths`` simulated futures of one customer.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_MIX1 = np.uint64(0xBF58476D1CE4E5B9)
+_MIX2 = np.uint64(0x94D049BB133111EB)
+_KEY_CUSTOMER = np.uint64(0xD1B54A32D192ED03)
+_KEY_PATH = np.uint64(0xABC98388FB8FAC03)
+_KEY_ROUND = np.uint64(0x8CB92BA72F3D8DD7)
 
-    A path of a customer who has already dropped out ends when the window
-    closes (``window - age``).  A live path draws its purchase rate and
-    dropout probability from the posterior, then alternates exponential gaps
-    and purchases: a gap reaching the window ends the path; each purchase
-    ends it with the dropout probability (adding the window); a time past
-    ``max_days`` after a purchase is capped there.
+
+def _splitmix(z: np.ndarray) -> np.ndarray:
+    z = z + _GOLDEN
+    z = (z ^ (z >> np.uint64(30))) * _MIX1
+    z = (z ^ (z >> np.uint64(27))) * _MIX2
+    return z ^ (z >> np.uint64(31))
+
+
+def counter_uniform(seed: int, customer: np.ndarray, path: np.ndarray, round_: int, kind: int) -> np.ndarray:
+    """Uniforms in (0, 1) from a hash of (seed, customer, path, round, kind).
+
+    Every draw is a function of its coordinates only, so a customer's paths
+    come out the same however customers are batched or partitioned.
     """
-    alive = rng.random(n_paths) < prob_alive
-    result = np.full(n_paths, window - age, dtype=float)
-    live = np.flatnonzero(alive)
-    if live.size == 0:
-        return float(result.mean())
-    lam = rng.gamma(shape=r + x, scale=1.0 / (alpha + T), size=live.size)
-    p_drop = rng.beta(a, b + x, size=live.size)
-    time = np.zeros(live.size)
-    cur_age = np.full(live.size, age)
-    active = np.ones(live.size, dtype=bool)
-    out = np.zeros(live.size)
-    while active.any():
-        idx = np.flatnonzero(active)
-        gap = rng.exponential(1.0 / lam[idx])
+    with np.errstate(over="ignore"):
+        key = (
+            np.uint64(seed & 0xFFFFFFFFFFFFFFFF)
+            ^ (customer.astype(np.uint64) * _KEY_CUSTOMER)
+            ^ (path.astype(np.uint64) * _KEY_PATH)
+            ^ (np.uint64(round_) * _KEY_ROUND)
+            ^ np.uint64(kind)
+        )
+        bits = _splitmix(_splitmix(key))
+    return ((bits >> np.uint64(11)).astype(np.float64) + 0.5) * (1.0 / 9007199254740992.0)
+
+
+def simulate_live_paths(
+    seed: int, customer: np.ndarray, path: np.ndarray, lam: np.ndarray, p_drop: np.ndarray,
+    age: np.ndarray, window: float, max_days: float,
+) -> np.ndarray:
+    """Remaining lifetime of live paths with known purchase rate and dropout probability.
+
+    All paths of many customers advance together, one purchase round at a
+    time: a gap reaching the window ends the path when the window closes;
+    otherwise the customer buys, drops out with probability ``p_drop``
+    (ending a window later) and a purchase time past ``max_days`` ends the
+    path there.  Finished paths leave the working arrays.
+    """
+    n = lam.size
+    out = np.zeros(n)
+    idx = np.arange(n)
+    time = np.zeros(n)
+    cur_age = age.astype(float).copy()
+    r = 0
+    while idx.size:
+        u = counter_uniform(seed, customer[idx], path[idx], r, 0)
+        gap = -np.log(u) / lam[idx]
         ends = cur_age[idx] + gap >= window
         done = idx[ends]
         out[done] = time[done] + window - cur_age[done]
-        active[done] = False
-        buy = idx[~ends]
-        time[buy] += gap[~ends]
-        cur_age[buy] = 0.0
-        drop = rng.random(buy.size) < p_drop[buy]
-        dropped = buy[drop]
-        out[dropped] = time[dropped] + window
-        active[dropped] = False
+        keep = ~ends
+        idx, gap = idx[keep], gap[keep]
+        time[idx] += gap
+        cur_age[idx] = 0.0
+        drop = counter_uniform(seed, customer[idx], path[idx], r, 1) < p_drop[idx]
+        out[idx[drop]] = time[idx[drop]] + window
         # the cap is checked on the purchase time, dropped or not
-        over = buy[time[buy] > max_days]
-        out[over] = max_days
-        active[over] = False
-    result[live] = out
-    return float(result.mean())
-
-
-def _simulator(model: BgNbdModel, window: float, n_paths: int, seed: int, max_days: float):
+        over = time[idx] > max_days
+        out[idx[over]] = max_days
+        idx = idx[~(drop | over)]
+        r += 1
+    return out
+
+
+def simulate_customers(
+    pdf: pd.DataFrame, model: BgNbdModel, window: float, n_paths: int, seed: int, max_days: float
+) -> np.ndarray:
+    """Mean remaining lifetime of each customer in ``pdf`` over ``n_paths`` simulated futures.
+
+    With probability ``1 - prob_alive`` a path's customer has already
+    dropped out and the path ends when the window closes (``window - age``).
+    Live paths draw a purchase rate ``Gamma(r + x, alpha + T)`` and a dropout
+    probability ``Beta(a, b + x)`` from the customer's posterior.
+    """
+    m = len(pdf)
+    if m == 0:
+        return np.zeros(0)
+    cid = pdf["customer_id"].to_numpy().astype(np.int64)
+    x = pdf["frequency"].to_numpy(float)
+    T = pdf["T"].to_numpy(float)
+    age = pdf["age"].to_numpy(float)
+    pa = pdf["prob_alive"].to_numpy(float)
+    customer = np.repeat(cid, n_paths)
+    path = np.tile(np.arange(n_paths, dtype=np.int64), m)
+    owner = np.repeat(np.arange(m), n_paths)
+    alive = counter_uniform(seed, customer, path, 0, 2) < np.repeat(pa, n_paths)
+    result = np.repeat(window - age, n_paths)
+    live = np.flatnonzero(alive)
+    if live.size:
+        # posterior draws come from the counter stream too, so they are
+        # reproducible per path
+        shape_l = model.r + x[owner[live]]
+        rate_l = model.alpha + T[owner[live]]
+        lam = _gamma_from_counters(seed, customer[live], path[live], shape_l, 3) / rate_l
+        g1 = _gamma_from_counters(seed, customer[live], path[live], np.full(live.size, model.a), 4)
+        g2 = _gamma_from_counters(seed, customer[live], path[live], model.b + x[owner[live]], 5)
+        p_drop = g1 / (g1 + g2)
+        result[live] = simulate_live_paths(seed, customer[live], path[live], lam, p_drop, age[owner[live]], window, max_days)
+    return np.bincount(owner, weights=result, minlength=m) / n_paths
+
+
+def _gamma_from_counters(seed: int, customer: np.ndarray, path: np.ndarray, shape: np.ndarray, kind: int) -> np.ndarray:
+    """Standard gamma variates by Marsaglia and Tsang's method on counter uniforms.
+
+    Shapes below 1 use the boost ``G(a) = G(a + 1) * U^(1/a)``.  Rejected
+    proposals retry with the next counter round, so each draw depends only
+    on its coordinates.
+    """
+    shape = np.asarray(shape, dtype=float)
+    small = shape < 1.0
+    a = np.where(small, shape + 1.0, shape)
+    d = a - 1.0 / 3.0
+    c = 1.0 / np.sqrt(9.0 * d)
+    out = np.empty(shape.size)
+    pending = np.arange(shape.size)
+    attempt = 0
+    while pending.size:
+        u1 = counter_uniform(seed, customer[pending], path[pending], attempt, kind * 16 + 6)
+        u2 = counter_uniform(seed, customer[pending], path[pending], attempt, kind * 16 + 7)
+        u3 = counter_uniform(seed, customer[pending], path[pending], attempt, kind * 16 + 8)
+        # Box-Muller normal from two uniforms
+        z = np.sqrt(-2.0 * np.log(u1)) * np.cos(2.0 * np.pi * u2)
+        v = (1.0 + c[pending] * z) ** 3
+        ok = (v > 0) & (np.log(u3) < 0.5 * z * z + d[pending] - d[pending] * v + d[pending] * np.log(np.where(v > 0, v, 1.0)))
+        done = pending[ok]
+        out[done] = d[done] * v[ok]
+        pending = pending[~ok]
+        attempt += 1
+    boost = counter_uniform(seed, customer, path, 0, kind * 16 + 9)
+    return np.where(small, out * boost ** (1.0 / np.where(small, shape, 1.0)), out)
+
+
+def _simulator(model: BgNbdModel, window: float, n_paths: int, seed: int, max_days: float, chunk: int = 256):
     def run(batches):
         for pdf in batches:
-            vals = np.empty(len(pdf))
-            for i, row in enumerate(pdf.itertuples(index=False)):
-                rng = np.random.default_rng([int(seed), int(row.customer_id) & 0xFFFFFFFFFFFFFFFF])
-                vals[i] = simulate_paths(
-                    rng, float(row.prob_alive), model.r, model.alpha, model.a, model.b,
-                    float(row.frequency), float(row.T), float(row.age), window, n_paths, max_days,
-                )
-            yield pd.DataFrame({"customer_id": pdf["customer_id"].astype("int64"), "erl_simulated_if_alive": vals})
+            for start in range(0, len(pdf), chunk):
+                part = pdf.iloc[start : start + chunk]
+                vals = simulate_customers(part, model, window, n_paths, seed, max_days)
+                yield pd.DataFrame({"customer_id": part["customer_id"].astype("int64").to_numpy(), "erl_simulated_if_alive": vals})
 
     return run
 

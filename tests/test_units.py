@@ -159,3 +159,58 @@ def test_csv_headers_and_parsing(spark):
     assert typed[2]["quantity"] is None and typed[2]["invoice_date"] is None and typed[2]["customer_id"] is None
     with pytest.raises(retail_csv.MissingColumnsError, match="Country, UnitPrice"):
         retail_csv.typed_lines(raw.drop("UnitPrice", "Country"))
+
+
+def test_simulated_paths_match_closed_form():
+    from patronage.operators.lifetime import simulate_live_paths
+
+    lam, p, window, age = 0.02, 0.3, 90.0, 10.0
+    n = 200_000
+    customer = np.zeros(n, dtype=np.int64)
+    out = simulate_live_paths(42, customer, np.arange(n), np.full(n, lam), np.full(n, p), np.full(n, age), window, 1e12)
+    k0 = 1 - math.exp(-lam * (window - age))
+    k = 1 - math.exp(-lam * window)
+    expected = k0 / lam + k0 * (p * window + (1 - p) * k / lam) / (1 - (1 - p) * k)
+    assert abs(out.mean() - expected) < 4 * out.std() / math.sqrt(n)
+
+
+def test_simulation_independent_of_batching():
+    import pandas as pd
+
+    from patronage.operators.lifetime import simulate_customers
+    from patronage.operators.value import BgNbdModel
+
+    rng = np.random.default_rng(0)
+    pdf = pd.DataFrame(
+        {
+            "customer_id": np.arange(60),
+            "frequency": rng.integers(0, 30, 60).astype(float),
+            "T": 400.0,
+            "age": rng.integers(0, 89, 60).astype(float),
+            "prob_alive": rng.random(60),
+        }
+    )
+    model = BgNbdModel(0.8, 50.0, 0.7, 2.5)
+    whole = simulate_customers(pdf, model, 90.0, 200, 42, 1825.0)
+    parts = np.concatenate([simulate_customers(pdf.iloc[i : i + 7], model, 90.0, 200, 42, 1825.0) for i in range(0, 60, 7)])
+    assert np.array_equal(whole, parts)
+    assert np.all(whole >= 0)
+    # an already lapsed path ends when the window closes
+    dead = simulate_customers(pdf.assign(prob_alive=0.0), model, 90.0, 50, 42, 1825.0)
+    assert np.allclose(dead, 90.0 - pdf["age"].to_numpy())
+
+
+def test_remaining_lifetime_five_customers(spark):
+    from patronage.operators.lifetime import expected_remaining_lifetime
+    from patronage.operators.value import BgNbdModel
+
+    # frequency, recency, T and the age of the last purchase at 2023-06-01
+    rows = [(1, 0.0, 0.0, 30.0, None, 106), (2, 1.0, 10.0, 40.0, 100.0, 96), (3, 2.0, 30.0, 60.0, 150.0, 78),
+            (4, 3.0, 60.0, 90.0, 200.0, 47), (5, 5.0, 90.0, 120.0, 250.0, 17)]
+    customers = spark.createDataFrame(
+        rows, "customer_id long, frequency double, recency double, T double, monetary_value double, last_purchase_age_days int"
+    )
+    out = {r["customer_id"]: r for r in expected_remaining_lifetime(customers, BgNbdModel(0.8, 50.0, 0.7, 2.5), 90, 100, 42).collect()}
+    assert len(out) == 5
+    assert out[1]["erl_days"] == 0.0 and out[2]["erl_days"] == 0.0
+    assert all(out[i]["erl_days"] > 0 for i in (3, 4, 5))
