@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.operators.features import covariate_column
-from patronage.session import ship_package
 
 # Largest per-duration table the driver or a broadcast will take.  Durations
 # are whole days, so this is far beyond any real history.
@@ -99,7 +98,7 @@ def _design(matrix: DataFrame, names: tuple[str, ...]) -> tuple[DataFrame, list[
 
 
 def _duration_sums(z: DataFrame, beta: np.ndarray, k: int) -> DataFrame:
-    """Per duration: risk-set sums over rows with that duration and over its events."""
+    """Per duration: sums of ``w, wz, wzz'`` over its rows and over its events, and its event count."""
     eta = F.lit(0.0)
     for i in range(k):
         eta = eta + F.lit(float(beta[i])) * F.col(f"z{i}")
@@ -117,11 +116,7 @@ def _duration_sums(z: DataFrame, beta: np.ndarray, k: int) -> DataFrame:
                 F.sum(w * zz).alias(f"s2_{i}_{j}"),
                 F.sum(F.when(ev, w * zz).otherwise(0.0)).alias(f"d2_{i}_{j}"),
             ]
-    per = z.groupBy("duration").agg(*aggs)
-    desc = Window.orderBy(F.desc("duration")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cols = ["s0"] + [f"s1_{i}" for i in range(k)] + [f"s2_{i}_{j}" for i in range(k) for j in range(i, k)]
-    # reverse running sums over the per-duration table give the risk sets
-    return per.select("*", *[F.sum(c).over(desc).alias("r" + c[1:]) for c in cols]).where(F.col("d") > 0)
+    return z.groupBy("duration").agg(*aggs)
 
 
 # ties up to this many events are summed term by term; larger ties use the
@@ -158,46 +153,43 @@ def efron_terms(d: int, r0: float, d0: float, r1, d1, r2, d2):
     return float(sum_log), mu_sum, second - mumu
 
 
-def _efron_partials(k: int):
-    def run(batches):
-        obj = 0.0
-        grad = np.zeros(k)
-        info = np.zeros((k, k))
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                rec = row._asdict()
-                d = int(rec["d"])
-                r0, d0 = rec["r0"], rec["d0"]
-                r1 = np.array([rec[f"r1_{i}"] for i in range(k)])
-                d1 = np.array([rec[f"d1_{i}"] for i in range(k)])
-                r2 = np.zeros((k, k))
-                d2 = np.zeros((k, k))
-                for i in range(k):
-                    for j in range(i, k):
-                        r2[i, j] = r2[j, i] = rec[f"r2_{i}_{j}"]
-                        d2[i, j] = d2[j, i] = rec[f"d2_{i}_{j}"]
-                sum_log, mu_sum, info_part = efron_terms(d, r0, d0, r1, d1, r2, d2)
-                grad -= mu_sum
-                info += info_part
-                obj -= sum_log
-        out = {"obj": [obj]}
-        for i in range(k):
-            out[f"g{i}"] = [grad[i]]
-            for j in range(k):
-                out[f"h{i}_{j}"] = [info[i, j]]
-        yield pd.DataFrame(out)
-
-    return run
-
-
 def _cox_step(z: DataFrame, beta: np.ndarray, k: int) -> tuple[float, np.ndarray, np.ndarray]:
-    """The Efron terms ``-sum ln(phi)``, ``-sum mu`` and the information, summed over durations."""
-    sums = _duration_sums(z, beta, k)
-    schema = ", ".join(["obj double"] + [f"g{i} double" for i in range(k)] + [f"h{i}_{j} double" for i in range(k) for j in range(k)])
-    parts = sums.mapInPandas(_efron_partials(k), schema).collect()
-    obj = sum(r["obj"] for r in parts)
-    grad = np.array([sum(r[f"g{i}"] for r in parts) for i in range(k)])
-    info = np.array([[sum(r[f"h{i}_{j}"] for r in parts) for j in range(k)] for i in range(k)])
+    """The Efron terms ``-sum ln phi``, ``-sum mu`` and the information, summed over durations.
+
+    Spark reduces the customers to one row of sums per distinct duration;
+    that table is bounded by the days of history (checked), so the risk-set
+    running sums and the Efron terms (closed forms for large ties) are
+    finished on the driver.
+    """
+    per = _duration_sums(z, beta, k).collect()
+    if len(per) > MAX_DURATIONS:
+        raise ValueError(f"{len(per)} distinct durations exceed the supported {MAX_DURATIONS}")
+    per.sort(key=lambda r: -r["duration"])
+    r0 = 0.0
+    r1 = np.zeros(k)
+    r2 = np.zeros((k, k))
+    obj = 0.0
+    grad = np.zeros(k)
+    info = np.zeros((k, k))
+    for rec in per:
+        r0 += rec["s0"]
+        for i in range(k):
+            r1[i] += rec[f"s1_{i}"]
+            for j in range(i, k):
+                r2[i, j] += rec[f"s2_{i}_{j}"]
+                r2[j, i] = r2[i, j]
+        d = int(rec["d"] or 0)
+        if d == 0:
+            continue
+        d1 = np.array([rec[f"d1_{i}"] for i in range(k)])
+        d2 = np.zeros((k, k))
+        for i in range(k):
+            for j in range(i, k):
+                d2[i, j] = d2[j, i] = rec[f"d2_{i}_{j}"]
+        sum_log, mu_sum, info_part = efron_terms(d, r0, rec["d0"], r1.copy(), d1, r2.copy(), d2)
+        obj -= sum_log
+        grad -= mu_sum
+        info += info_part
     return obj, grad, info
 
 
@@ -215,7 +207,6 @@ def fit_cox(
     ``sum_events z.beta - sum ln(phi) - n * penalizer * |beta|^2 / 2`` is
     maximised by Newton steps, each one Spark aggregate by duration.
     """
-    ship_package(matrix.sparkSession)
     names = tuple(covariates)
     k = len(names)
     z, means, sds, n = _design(matrix, names)

@@ -136,3 +136,5 @@ JOBS.update(
         "scale_recommendation": _backtest.backtest_scale_summary,
     }
 )
+
+JOBS.update({"clv_job": _value.clv_job, "clv_job_summary": _value.clv_job_summary})

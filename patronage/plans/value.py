@@ -102,3 +102,38 @@ def top_by(df: DataFrame, column: str, n: int = 10, descending: bool = True, key
 def top_customers(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT, n: int = 10) -> DataFrame:
     """The customers with the highest served lifetime value."""
     return top_by(served_clv(spark, data_dir, s), "clv", n).select("rank", "customer_id", "clv")
+
+
+def clv_job(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
+    """The served lifetime value end to end: RFM at the cutoff, both fits, calibrated forecast.
+
+    One row per customer with the RFM measures, the calibrated purchases,
+    order value and lifetime value, and ``clv_rank`` (1 = highest value,
+    ties share a rank, nulls unranked) so the top list is ``clv_rank <= n``.
+    Rank positions are global but computed without a single-task sort.
+    """
+    from pyspark import StorageLevel
+
+    from patronage.operators.ranking import count_below_and_above
+
+    rfm_table = _rfm(spark, data_dir, s).persist(StorageLevel.MEMORY_AND_DISK)
+    bg = value.fit_bgnbd(rfm_table)
+    gg = value.fit_gamma_gamma(rfm_table)
+    served = value.clv_calibrated(rfm_table, bg, gg, s.clv_horizon_days)
+    ranked = count_below_and_above(served, "clv")
+    return ranked.select(
+        "customer_id",
+        "frequency",
+        "recency",
+        "T",
+        "monetary_value",
+        "pred_purchases",
+        "pred_aov",
+        "clv",
+        (F.col("n_above") + 1).cast("int").alias("clv_rank"),
+    )
+
+
+def clv_job_summary(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
+    """Headline figures of the fitted served value."""
+    return value.clv_summary(clv_job(spark, data_dir, s))
