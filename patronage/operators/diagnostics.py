@@ -25,8 +25,8 @@ def schoenfeld_residuals(covariates: DataFrame, model: CoxModel) -> DataFrame:
         "customer_id",
         F.col("duration").cast("double").alias("duration"),
         F.col("event").cast("int").alias("event"),
-        risk_column(model).alias("_w"),
-        *[covariate_column(n).alias(f"_x{i}") for i, n in enumerate(names)],
+        risk_column(model, covariates.columns).alias("_w"),
+        *[(F.col(n).cast("double") if n in covariates.columns else covariate_column(n)).alias(f"_x{i}") for i, n in enumerate(names)],
     )
     ev = F.col("event") == 1
     aggs = [F.sum("_w").alias("s0"), F.sum(F.when(ev, F.col("_w")).otherwise(0.0)).alias("d0"), F.sum("event").alias("d")]
@@ -100,6 +100,10 @@ def ph_test(residuals: DataFrame, names) -> list[dict]:
     ``global`` combines the p-values by Fisher's method.
     """
     terms = {r["grp"]: r for r in kendall_terms(residuals, "duration", "residual", group="covariate").collect()}
+    return _ph_rows(terms, names)
+
+
+def _ph_rows(terms: dict, names) -> list[dict]:
     out = []
     for name in names:
         t = terms.get(name)
@@ -119,14 +123,48 @@ def ph_test(residuals: DataFrame, names) -> list[dict]:
     return [{"covariate": "global", "tau": None, "p_value": g, "violated": (g < 0.05) if g is not None else None}] + out
 
 
-def concordance_index(covariates: DataFrame, model: CoxModel) -> DataFrame:
-    """Harrell's C of the model's risk scores with a quality band."""
-    scored = covariates.select("duration", "event", risk_column(model).alias("risk"))
-    c = concordance(scored)
+def _band(c: DataFrame) -> DataFrame:
     band = (
         F.when(F.col("c_index") < 0.5, F.lit("poor"))
         .when(F.col("c_index") < 0.6, F.lit("weak"))
         .when(F.col("c_index") < 0.7, F.lit("moderate"))
         .otherwise(F.lit("good"))
     )
-    return c.select("pairs", "c_index", F.when(F.col("c_index").isNotNull(), band).alias("band"), (F.col("c_index") >= 0.6).alias("acceptable"))
+    keep = ["grp"] if "grp" in c.columns else []
+    return c.select(*keep, "pairs", "c_index", F.when(F.col("c_index").isNotNull(), band).alias("band"), (F.col("c_index") >= 0.6).alias("acceptable"))
+
+
+def concordance_index(covariates: DataFrame, model: CoxModel) -> DataFrame:
+    """Harrell's C of the model's risk scores with a quality band."""
+    scored = covariates.select("duration", "event", risk_column(model, covariates.columns).alias("risk"))
+    return _band(concordance(scored))
+
+
+def concordance_many(covariates: DataFrame, models: dict) -> DataFrame:
+    """Harrell's C of several models on the same rows in one pass (column ``grp`` holds the model key).
+
+    Each row is scored by every model (the model list is short), and the
+    pair counting runs grouped by model.
+    """
+    spark = covariates.sparkSession
+    keys = spark.createDataFrame([(str(k),) for k in models], "grp string")
+    risk = F.lit(None).cast("double")
+    for k, m in models.items():
+        risk = F.when(F.col("grp") == str(k), risk_column(m, covariates.columns)).otherwise(risk)
+    scored = covariates.crossJoin(F.broadcast(keys)).select("grp", "duration", "event", risk.alias("risk"))
+    return _band(concordance(scored, group="grp"))
+
+
+def ph_test_many(residuals: DataFrame, models: dict) -> dict:
+    """PH tests of several models in one pair-counting pass.
+
+    ``residuals`` has ``model`` (key as string), ``covariate``,
+    ``duration`` and ``residual``.  Returns ``{key: rows as from ph_test}``.
+    """
+    keyed = residuals.withColumn("_g", F.concat_ws("|", "model", "covariate"))
+    terms = {r["grp"]: r for r in kendall_terms(keyed, "duration", "residual", group="_g").collect()}
+    out = {}
+    for k, m in models.items():
+        sub = {name: terms.get(f"{k}|{name}") for name in m.covariates}
+        out[k] = _ph_rows(sub, m.covariates)
+    return out

@@ -166,8 +166,10 @@ def left_below_counts(points: DataFrame, buckets: int | None = None, group: str
     )
 
 
-def concordance(scored: DataFrame, risk: str = "risk", duration: str = "duration", event: str = "event") -> DataFrame:
-    """Harrell's concordance: pairs, score sum and index, as one row.
+def concordance(
+    scored: DataFrame, risk: str = "risk", duration: str = "duration", event: str = "event", group: str | None = None
+) -> DataFrame:
+    """Harrell's concordance: pairs, score sum and index, as one row (or one row per ``group``, column ``grp``).
 
     A pair counts when ``i`` churned and ``j`` lasted longer, or ``j`` was
     censored at the same duration; it scores 1 if ``risk_i > risk_j`` and
@@ -175,21 +177,23 @@ def concordance(scored: DataFrame, risk: str = "risk", duration: str = "duration
     """
     ev = F.col(event) == 1
     pts = scored.select(
+        (F.col(group).cast("string") if group else F.lit("")).alias("grp"),
         (-F.col(duration)).alias("x"),
         F.col(risk).alias("y"),
         F.lit(1.0).alias("w_all"),
         F.when(ev, 1.0).otherwise(0.0).alias("w_query"),
         F.when(ev, 0.0).otherwise(1.0).alias("w_mark"),
     )
-    c = left_below_counts(pts)
+    c = left_below_counts(pts, group="grp")
     q = F.col("w_query")
     pairs = q * (F.col("total_left") + F.col("mark_same_x_total"))
     score = q * (
         F.col("below_left") + F.lit(0.5) * F.col("equal_left") + F.col("mark_same_x_below") + F.lit(0.5) * F.col("mark_same_x_equal")
     )
-    return c.agg(F.sum(pairs).cast("bigint").alias("pairs"), F.sum(score).alias("score")).select(
-        "pairs", F.try_divide(F.col("score"), F.col("pairs").cast("double")).alias("c_index")
+    out = c.groupBy("grp").agg(F.sum(pairs).cast("bigint").alias("pairs"), F.sum(score).alias("score")).select(
+        "grp", "pairs", F.try_divide(F.col("score"), F.col("pairs").cast("double")).alias("c_index")
     )
+    return out if group else out.drop("grp")
 
 
 def kendall_terms(points: DataFrame, x: str, y: str, group: str | None = None) -> DataFrame:

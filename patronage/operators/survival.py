@@ -164,7 +164,12 @@ def _cox_step(z: DataFrame, beta: np.ndarray, k: int) -> tuple[float, np.ndarray
     per = _duration_sums(z, beta, k).collect()
     if len(per) > MAX_DURATIONS:
         raise ValueError(f"{len(per)} distinct durations exceed the supported {MAX_DURATIONS}")
-    per.sort(key=lambda r: -r["duration"])
+    return _finish_step(per, k)
+
+
+def _finish_step(per: list, k: int) -> tuple[float, np.ndarray, np.ndarray]:
+    """Risk-set running sums from the longest duration down, then the Efron terms of each duration."""
+    per = sorted(per, key=lambda r: -r["duration"])
     r0 = 0.0
     r1 = np.zeros(k)
     r2 = np.zeros((k, k))
@@ -294,11 +299,17 @@ def cox_summary(model: CoxModel) -> list[dict]:
 # ------------------------------------------------------- scoring and curves
 
 
-def risk_column(model: CoxModel) -> Column:
-    """Partial hazard ``exp(sum coef * (x - training mean))``."""
+def risk_column(model: CoxModel, available=()) -> Column:
+    """Partial hazard ``exp(sum coef * (x - training mean))``.
+
+    A covariate already present as a column (listed in ``available``, e.g.
+    the columns of a model matrix) is used as is; otherwise it is built from
+    the survival covariates.
+    """
     eta = F.lit(0.0)
     for name, c, m in zip(model.covariates, model.coef, model.means):
-        eta = eta + F.lit(float(c)) * (covariate_column(name) - F.lit(float(m)))
+        x = F.col(name).cast("double") if name in available else covariate_column(name)
+        eta = eta + F.lit(float(c)) * (x - F.lit(float(m)))
     return F.exp(eta)
 
 
@@ -316,7 +327,7 @@ def baseline_hazard(covariates: DataFrame, model: CoxModel) -> DataFrame:
     ``H0(u) = sum over knots k <= u of d_k / (sum of risk with duration >= k)``.
     Columns: ``time`` (double), ``events``, ``risk_set``, ``cumulative_hazard``.
     """
-    per = covariates.withColumn("_risk", risk_column(model)).groupBy("duration").agg(
+    per = covariates.withColumn("_risk", risk_column(model, covariates.columns)).groupBy("duration").agg(
         F.sum("_risk").alias("_r"), F.sum(F.col("event").cast("long")).alias("events")
     )
     desc = Window.orderBy(F.desc("duration")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -387,7 +398,7 @@ def survival_at_times(covariates: DataFrame, model: CoxModel, baseline: DataFram
     grid = day_grid(baseline, last)
     spark = covariates.sparkSession
     tt = spark.createDataFrame([(int(t),) for t in times], "time int")
-    scored = covariates.select("customer_id", risk_column(model).alias("_risk")).crossJoin(F.broadcast(tt))
+    scored = covariates.select("customer_id", risk_column(model, covariates.columns).alias("_risk")).crossJoin(F.broadcast(tt))
     joined = _grid_join(scored, grid, F.col("time"), "g_")
     return joined.select("customer_id", "time", interpolated_survival("g_", F.col("_risk")).alias("survival"))
 
@@ -407,7 +418,7 @@ def churn_probability(
     t_max = int(base.agg(F.max("tenure_days")).first()[0] or 0)
     b_max = int(baseline.agg(F.max("time")).first()[0] or 0)
     grid = day_grid(baseline, max(t_max + max(horizons), b_max))
-    out = base.select("customer_id", F.col("tenure_days").alias("t0"), risk_column(model).alias("_risk"))
+    out = base.select("customer_id", F.col("tenure_days").alias("t0"), risk_column(model, base.columns).alias("_risk"))
     out = _grid_join(out, grid, F.col("t0"), "a_")
     out = out.withColumn("survival_at_t0", interpolated_survival("a_", F.col("_risk"))).drop(*[c for c in out.columns if c.startswith("a_")])
     for x in horizons:
@@ -420,3 +431,156 @@ def churn_probability(
         out = out.withColumn(f"survival_{x}", s).withColumn(f"p_{x}", p)
         out = out.drop(*[c for c in out.columns if c.startswith(pre)])
     return out.drop("_risk")
+
+
+def fit_cox_many(
+    covariates: DataFrame,
+    model_sets: dict,
+    penalizer: float = 0.1,
+    max_iter: int = 50,
+    tol: float = 1e-10,
+) -> dict:
+    """Fit one Cox model per covariate set, all sets sharing each Newton pass.
+
+    ``model_sets`` maps a key to covariate names.  The design holds one row
+    per (set, customer) with the set's standardised covariates in
+    ``z0..z{K-1}`` (zero-padded to the longest set; a zero column keeps a
+    zero coefficient under the ridge penalty).  Each pass is one aggregate
+    grouped by (set, duration) with each set's coefficients joined from a
+    table of one row per set.  Returns ``{key: CoxModel}``; a set whose fit
+    fails maps to the exception.
+    """
+    spark = covariates.sparkSession
+    keys = [str(k) for k in model_sets]
+    sets = {str(k): tuple(v) for k, v in model_sets.items()}
+    width = max(len(v) for v in sets.values())
+    schema = "model string, " + ", ".join(f"name{j} string" for j in range(width))
+    rows = [(k, *(list(sets[k]) + [None] * (width - len(sets[k])))) for k in keys]
+    models = spark.createDataFrame(rows, schema)
+    known = sorted({n for v in sets.values() for n in v})
+    for n in known:
+        covariate_column(n)  # unknown names fail here
+
+    def value_of(j: int) -> Column:
+        expr = F.lit(None).cast("double")
+        for n in known:
+            expr = F.when(F.col(f"name{j}") == n, covariate_column(n)).otherwise(expr)
+        return F.when(F.col(f"name{j}").isNull(), F.lit(0.0)).otherwise(expr)
+
+    # one row per set and customer; the set table is a short list
+    design = covariates.crossJoin(F.broadcast(models)).select(
+        "model",
+        F.col("duration").cast("double").alias("duration"),
+        F.col("event").cast("int").alias("event"),
+        *[value_of(j).alias(f"x{j}") for j in range(width)],
+    ).dropna()
+    stats = {
+        r["model"]: r
+        for r in design.groupBy("model")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("event").alias("e"),
+            *[F.avg(f"x{j}").alias(f"m{j}") for j in range(width)],
+            *[F.stddev_samp(f"x{j}").alias(f"s{j}") for j in range(width)],
+        )
+        .collect()
+    }
+
+    def sd(r, j):
+        v = r[f"s{j}"]
+        return float(v) if v not in (None, 0.0) and not math.isnan(v) else 1.0
+
+    stat_rows = [(k, *[float(stats[k][f"m{j}"] or 0.0) for j in range(width)], *[sd(stats[k], j) for j in range(width)]) for k in stats]
+    stat_df = spark.createDataFrame(stat_rows, "model string, " + ", ".join([f"m{j} double" for j in range(width)] + [f"s{j} double" for j in range(width)]))
+    z = (
+        design.join(F.broadcast(stat_df), "model")
+        .select("model", "duration", "event", *[((F.col(f"x{j}") - F.col(f"m{j}")) / F.col(f"s{j}")).alias(f"z{j}") for j in range(width)])
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    ez = {
+        r["model"]: np.array([float(r[f"ez{j}"] or 0.0) for j in range(width)])
+        for r in z.groupBy("model").agg(*[F.sum(F.when(F.col("event") == 1, F.col(f"z{j}")).otherwise(0.0)).alias(f"ez{j}") for j in range(width)]).collect()
+    }
+
+    def evaluate(betas: dict) -> dict:
+        params = spark.createDataFrame(
+            [(k, *[float(b) for b in beta]) for k, beta in betas.items()], "model string, " + ", ".join(f"b{j} double" for j in range(width))
+        )
+        eta = F.lit(0.0)
+        for j in range(width):
+            eta = eta + F.col(f"b{j}") * F.col(f"z{j}")
+        w = F.exp(eta)
+        ev = F.col("event") == 1
+        aggs = [F.sum(w).alias("s0"), F.sum(F.when(ev, w).otherwise(0.0)).alias("d0"), F.sum("event").alias("d")]
+        for i in range(width):
+            aggs += [F.sum(w * F.col(f"z{i}")).alias(f"s1_{i}"), F.sum(F.when(ev, w * F.col(f"z{i}")).otherwise(0.0)).alias(f"d1_{i}")]
+            for j in range(i, width):
+                zz = F.col(f"z{i}") * F.col(f"z{j}")
+                aggs += [F.sum(w * zz).alias(f"s2_{i}_{j}"), F.sum(F.when(ev, w * zz).otherwise(0.0)).alias(f"d2_{i}_{j}")]
+        per = z.join(F.broadcast(params), "model").groupBy("model", "duration").agg(*aggs).collect()
+        if len(per) > MAX_DURATIONS * max(1, len(betas)):
+            raise ValueError("too many distinct durations")
+        grouped: dict = {}
+        for rec in per:
+            grouped.setdefault(rec["model"], []).append(rec)
+        out = {}
+        for k, recs in grouped.items():
+            obj, grad, info = _finish_step(recs, width)
+            n = int(stats[k]["n"])
+            b = np.asarray(betas[k], dtype=float)
+            obj = float(ez[k] @ b) + obj - n * penalizer * float(b @ b) / 2.0
+            grad = ez[k] + grad - n * penalizer * b
+            info = info + n * penalizer * np.eye(width)
+            out[k] = (obj, grad, info)
+        return out
+
+    results: dict = {}
+    try:
+        live = [k for k in keys if k in stats and int(stats[k]["e"] or 0) > 0]
+        for k in keys:
+            if k not in live:
+                results[k] = ValueError("no events to fit")
+        state = {k: {"beta": np.zeros(width), "t": 1.0, "iters": 0} for k in live}
+        first = evaluate({k: st["beta"] for k, st in state.items()})
+        for k, st in state.items():
+            st["obj"], st["grad"], st["info"] = first[k]
+        active = set(live)
+        for _ in range(max_iter * 8):
+            if not active:
+                break
+            cands = {}
+            for k in active:
+                st = state[k]
+                st["step"] = np.linalg.solve(st["info"], st["grad"])
+                cands[k] = st["beta"] + st["t"] * st["step"]
+            evals = evaluate(cands)
+            for k in list(active):
+                st = state[k]
+                c_obj, c_grad, c_info = evals[k]
+                if c_obj >= st["obj"] - 1e-12 * abs(st["obj"]) or st["t"] < 1e-6:
+                    improvement = c_obj - st["obj"]
+                    st.update(beta=cands[k], obj=c_obj, grad=c_grad, info=c_info, t=1.0)
+                    st["iters"] += 1
+                    if abs(improvement) <= tol * (1.0 + abs(c_obj)) or st["iters"] >= max_iter:
+                        active.discard(k)
+                else:
+                    st["t"] /= 2.0
+        for k in live:
+            st = state[k]
+            names = sets[k]
+            kk = len(names)
+            sds = [sd(stats[k], j) for j in range(kk)]
+            means = [float(stats[k][f"m{j}"] or 0.0) for j in range(kk)]
+            cov_std = np.linalg.inv(st["info"])
+            se_std = np.sqrt(np.maximum(np.diag(cov_std), 0.0))
+            coef = tuple(float(st["beta"][j] / sds[j]) for j in range(kk))
+            se = tuple(float(se_std[j] / sds[j]) for j in range(kk))
+            pvals = tuple(float(math.erfc(abs(c / e) / math.sqrt(2.0))) if e > 0 else float("nan") for c, e in zip(coef, se))
+            results[k] = CoxModel(
+                covariates=names, coef=coef, means=tuple(means), sds=tuple(sds), se=se, p_values=pvals,
+                objective=float(st["obj"]), n_train=int(stats[k]["n"]), n_events=int(stats[k]["e"] or 0),
+                penalizer=penalizer, iterations=st["iters"],
+            )
+    finally:
+        z.unpersist()
+    return results

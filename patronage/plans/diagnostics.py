@@ -92,32 +92,46 @@ def cox_baseline_report(spark: SparkSession, data_dir: str, s: AnalysisSettings
 def cox_model_selection(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT, penalizer: float = 0.1) -> DataFrame:
     """Fit every candidate covariate set on an 80/20 split and rank the candidates.
 
-    Score ``0.5 (C - 0.5) + 0.3 ph_holds + 0.2 acceptable`` with C on the
-    validation rows; also the number of significant terms and the mean
-    absolute coefficient.  Failed fits are listed without a rank.
+    All candidates share each pass: the fits are one grouped Newton loop,
+    the validation concordance one grouped pair count and the PH tests one
+    grouped Kendall pass.  Score ``0.5 (C - 0.5) + 0.3 ph_holds + 0.2
+    acceptable`` with C on the validation rows; also the number of
+    significant terms and the mean absolute coefficient.  Failed fits are
+    listed without a rank.
     """
     cov = survival_jobs.covariates(spark, data_dir, s)
     split = sampling.train_validation_split(cov, 0.8, s.seed).persist(StorageLevel.MEMORY_AND_DISK)
     train = split.where(F.col("is_train"))
     valid = split.where(~F.col("is_train"))
-    sets = read_table(spark, data_dir, "covariate_sets").orderBy("model_id").collect()
+    # the candidate table is a short list of covariate sets
+    sets = {str(r["model_id"]): (r["model_id"], r["label"], tuple(r["covariates"])) for r in read_table(spark, data_dir, "covariate_sets").collect()}
+    fits = survival.fit_cox_many(train, {k: v[2] for k, v in sets.items()}, penalizer)
+    good = {k: m for k, m in fits.items() if isinstance(m, survival.CoxModel)}
     rows = []
-    for cs in sets:
-        names = tuple(cs["covariates"])
-        try:
-            matrix = features.cox_features(train, names)
-            model = survival.fit_cox(matrix, names, penalizer)
-            held = features.cox_features(valid, names)
-            c = diagnostics.concordance_index(held, model).first()
-            ph = diagnostics.ph_test(diagnostics.schoenfeld_residuals(features.cox_features(train, names), model), names)
-            ph_holds = ph[0]["violated"] is False
-            acceptable = bool(c["acceptable"])
-            score = 0.5 * ((c["c_index"] or 0.5) - 0.5) + 0.3 * ph_holds + 0.2 * acceptable
-            n_sig = sum(p < 0.05 for p in model.p_values)
-            mean_abs = sum(abs(x) for x in model.coef) / len(model.coef)
-            rows.append((cs["model_id"], cs["label"], "ok", c["c_index"], ph_holds, acceptable, n_sig, mean_abs, score))
-        except Exception as exc:
-            rows.append((cs["model_id"], cs["label"], f"failed: {type(exc).__name__}", None, None, None, None, None, None))
+    if good:
+        conc = {r["grp"]: r for r in diagnostics.concordance_many(valid, good).collect()}
+        residuals = None
+        for k, m in good.items():
+            part = diagnostics.schoenfeld_residuals(train, m).withColumn("model", F.lit(k))
+            residuals = part if residuals is None else residuals.unionByName(part)
+        # the pair count reads the residuals several times: materialise them once
+        residuals = residuals.persist(StorageLevel.MEMORY_AND_DISK)
+        residuals.count()
+        ph = diagnostics.ph_test_many(residuals, good)
+        residuals.unpersist()
+    for k, (model_id, label, _) in sorted(sets.items(), key=lambda kv: kv[1][0]):
+        m = fits.get(k)
+        if not isinstance(m, survival.CoxModel):
+            rows.append((model_id, label, f"failed: {type(m).__name__}", None, None, None, None, None, None))
+            continue
+        c = conc.get(k)
+        c_index = c["c_index"] if c is not None else None
+        ph_holds = ph[k][0]["violated"] is False
+        acceptable = bool(c["acceptable"]) if c is not None and c["acceptable"] is not None else False
+        score = 0.5 * ((c_index if c_index is not None else 0.5) - 0.5) + 0.3 * ph_holds + 0.2 * acceptable
+        n_sig = sum(p < 0.05 for p in m.p_values)
+        mean_abs = sum(abs(x) for x in m.coef) / len(m.coef)
+        rows.append((model_id, label, "ok", c_index, ph_holds, acceptable, n_sig, mean_abs, score))
     split.unpersist()
     schema = (
         "model_id bigint, label string, status string, c_index double, ph_holds boolean, acceptable boolean, "
