@@ -15,9 +15,22 @@ def quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.quality_flags(invoice_lines(spark, data_dir))
 
 
-def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean analytic line table."""
-    return cleaning.clean_transactions(invoice_lines(spark, data_dir))
+def clean_transactions(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """The clean analytic line table.
+
+    With ``output_root`` it is also written there as a new table version laid
+    out by invoice month and sorted by customer and date, and the written
+    table is returned.
+    """
+    clean = cleaning.clean_transactions(invoice_lines(spark, data_dir))
+    if output_root is None:
+        return clean
+    from patronage.sources import retail_csv, versioned
+
+    versioned.write_version(
+        retail_csv.with_month(clean), output_root, partition_by=("invoice_month",), sort_by=("customer_id", "invoice_date")
+    )
+    return versioned.read_current(spark, output_root).select(*cleaning.CLEAN_COLUMNS)
 
 
 def scan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

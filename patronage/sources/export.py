@@ -12,5 +12,5 @@ def json_records(df: DataFrame, timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss")
 
 
 def write_json_lines(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss") -> None:
-    """Write the rows as JSON lines to a folder (one file per partition)."""
-    df.write.mode("overwrite").option("timestampNTZFormat", timestamp_format).option("timestampFormat", timestamp_format).json(path)
+    """Write the rows as JSON lines to a new folder (one file per partition); an existing folder is an error."""
+    df.write.mode("errorifexists").option("timestampNTZFormat", timestamp_format).option("timestampFormat", timestamp_format).json(path)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators.cleaning import CLEAN_COLUMNS, quality_flags
+from patronage.sources import versioned
 
 REQUIRED_COLUMNS = (
     "InvoiceNo",
@@ -114,29 +115,22 @@ def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("invoice_month", F.date_format(F.col("invoice_date"), "yyyy-MM"))
 
 
-def write_tables(audited: DataFrame, audit_path: str, clean_path: str) -> None:
-    """Replace the audit and clean tables, laid out by invoice month and sorted by customer.
+def write_tables(audited: DataFrame, audit_root: str, clean_root: str) -> tuple[str, str]:
+    """Replace the audit and clean tables with new versions laid out by invoice month.
 
     Month folders let date filters prune files; sorting by customer and date
     inside each file keeps Parquet statistics tight for customer lookups.
+    Earlier versions stay on disk; the commit log makes the new ones current.
     """
-    (
-        with_month(audited)
-        .repartition("invoice_month")
-        .sortWithinPartitions("customer_id", "invoice_date")
-        .write.mode("overwrite")
-        .partitionBy("invoice_month")
-        .parquet(audit_path)
+    audit = versioned.write_version(
+        with_month(audited), audit_root, partition_by=("invoice_month",), sort_by=("customer_id", "invoice_date")
     )
-    (
-        with_month(clean_table(audited))
-        .repartition("invoice_month")
-        .sortWithinPartitions("customer_id", "invoice_date")
-        .write.mode("overwrite")
-        .partitionBy("invoice_month")
-        .parquet(clean_path)
+    clean = versioned.write_version(
+        with_month(clean_table(audited)), clean_root, partition_by=("invoice_month",), sort_by=("customer_id", "invoice_date")
     )
+    return audit, clean
 
 
-def read_clean_table(spark: SparkSession, clean_path: str) -> DataFrame:
-    return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
+def read_clean_table(spark: SparkSession, clean_root: str) -> DataFrame:
+    """The current version of the clean table."""
+    return versioned.read_current(spark, clean_root).select(*CLEAN_COLUMNS)

@@ -1,0 +1,101 @@
+"""Tables written as immutable versions with an append-only commit log.
+
+Writers never delete or overwrite: every write goes to a new folder named
+by a fresh version id, and a small log table records committed versions.
+Replacing a table means committing a newer version; a failed write leaves
+an uncommitted folder that readers ignore, and a repeated write (a replayed
+micro-batch, a rerun job) just commits another version under the same key.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+LOG = "_commits"
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("version", T.StringType()),
+        T.StructField("committed_at", T.TimestampNTZType()),
+    ]
+)
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def new_version_id() -> str:
+    return _now().strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:12]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def write_version(
+    df: DataFrame, root: str, key: str = "", partition_by: tuple = (), sort_by: tuple = ()
+) -> str:
+    """Write ``df`` as a new version below ``root`` and commit it under ``key``; returns its folder."""
+    version = new_version_id()
+    path = os.path.join(root, f"version={version}")
+    out = df
+    if partition_by:
+        out = out.repartition(*partition_by)
+    if sort_by:
+        out = out.sortWithinPartitions(*sort_by)
+    writer = out.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    # the commit record is written last
+    df.sparkSession.createDataFrame([(str(key), version, _now())], LOG_SCHEMA).write.mode("append").parquet(os.path.join(root, LOG))
+    return path
+
+
+def commits(spark: SparkSession, root: str) -> list:
+    """Committed ``(key, version, committed_at)`` rows, oldest first."""
+    path = os.path.join(root, LOG)
+    if not exists(spark, path):
+        return []
+    return spark.read.schema(LOG_SCHEMA).parquet(path).orderBy("committed_at", "version").collect()
+
+
+def latest_per_key(spark: SparkSession, root: str) -> dict:
+    """The newest committed version of every key."""
+    out = {}
+    for r in commits(spark, root):
+        out[r["key"]] = r["version"]
+    return out
+
+
+def read_current(spark: SparkSession, root: str, schema=None, key: str = "") -> DataFrame:
+    """The newest committed version of ``key``."""
+    version = latest_per_key(spark, root).get(str(key))
+    if version is None:
+        if schema is None:
+            raise FileNotFoundError(f"no committed version below {root}")
+        return spark.createDataFrame([], schema)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(os.path.join(root, f"version={version}"))
+
+
+def read_all_keys(spark: SparkSession, root: str, schema, keys=None) -> DataFrame:
+    """The newest committed version of every key (or of the given keys), as one table."""
+    latest = latest_per_key(spark, root)
+    if keys is not None:
+        latest = {k: v for k, v in latest.items() if k in keys}
+    if not latest:
+        return spark.createDataFrame([], schema)
+    paths = [os.path.join(root, f"version={v}") for v in latest.values()]
+    return spark.read.schema(schema).parquet(*paths)
+
+

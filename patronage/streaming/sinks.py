@@ -1,30 +1,23 @@
-"""Idempotent batch-keyed sinks for ``foreachBatch``."""
+"""Batch-keyed sinks for ``foreachBatch`` that never overwrite.
 
-from __future__ import annotations
+Each micro-batch is written as a new version keyed by its batch id (see
+``sources.versioned``).  A batch replayed after a restart commits another
+version under the same id; readers take the newest committed version of
+each id, so nothing is lost or counted twice.
+"""
 
-import os
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def batch_path(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch={int(batch_id):012d}")
+from patronage.sources import versioned
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder, replacing any earlier attempt."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    """Write one micro-batch's rows as a committed version keyed by the batch id."""
+    versioned.write_version(df, root, key=str(int(batch_id)))
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All committed batches of a sink as one table."""
-    if not _exists(spark, root):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root).drop("batch")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """The newest committed version of every batch, as one table."""
+    return versioned.read_all_keys(spark, root, schema)

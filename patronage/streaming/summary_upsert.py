@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from patronage.functions import flags
 from patronage.sources.tables import INVOICE_LINES_SCHEMA
-from patronage.streaming.sinks import _exists
+from patronage.sources import versioned
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -62,7 +62,13 @@ def merge_lines(summary: DataFrame, invoices_seen: DataFrame, products_seen: Dat
 
 
 class SummaryStore:
-    """Versioned summary, seen keys and a ledger of applied batch keys below ``root``."""
+    """Summary versions, seen keys and applied batch keys below ``root``.
+
+    Every merge writes new versions (``sources.versioned``) of the new seen
+    keys and of the summary under the batch key; the summary commit is
+    written last, so it also serves as the ledger of applied keys.  Seen
+    keys of a merge that never committed its summary are ignored.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -72,40 +78,28 @@ class SummaryStore:
         return os.path.join(self.root, *parts)
 
     def applied(self) -> set[str]:
-        path = self._path("ledger")
-        if not _exists(self.spark, path):
-            return set()
-        return {r["key"] for r in self.spark.read.parquet(path).select("key").distinct().collect()}
+        return set(versioned.latest_per_key(self.spark, self._path("summary")))
 
     def current(self) -> DataFrame:
-        path = self._path("summary")
-        if not _exists(self.spark, path):
+        log = versioned.commits(self.spark, self._path("summary"))
+        if not log:
             return self.spark.createDataFrame([], SUMMARY_SCHEMA)
-        versions = self.spark.read.parquet(self._path("ledger")).agg(F.max("version")).first()[0]
-        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(self._path("summary", f"version={versions:012d}"))
+        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(self._path("summary", f"version={log[-1]['version']}"))
 
     def _keys(self, name: str, cols: list[str]) -> DataFrame:
-        path = self._path(name)
         schema = T.StructType([T.StructField(c, T.LongType() if c == "customer_id" else T.StringType()) for c in cols])
-        if not _exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return versioned.read_all_keys(self.spark, self._path(name), schema, keys=self.applied())
 
     def merge(self, key: str, lines: DataFrame) -> bool:
         """Merge one keyed batch (e.g. an ingestion day); a key already applied changes nothing."""
-        done = self.applied()
-        if key in done:
+        if key in self.applied():
             return False
-        version = len(done) + 1
         merged, inv, prod = merge_lines(
             self.current(), self._keys("invoices", ["customer_id", "invoice_no"]), self._keys("products", ["customer_id", "stock_code"]), lines
         )
-        tag = f"version={version:012d}"
-        inv.write.mode("overwrite").parquet(self._path("invoices", tag))
-        prod.write.mode("overwrite").parquet(self._path("products", tag))
-        merged.write.mode("overwrite").parquet(self._path("summary", tag))
-        # the ledger entry is written last: it commits the version
-        self.spark.createDataFrame([(key, version)], "key string, version long").write.mode("append").parquet(self._path("ledger"))
+        versioned.write_version(inv, self._path("invoices"), key=key)
+        versioned.write_version(prod, self._path("products"), key=key)
+        versioned.write_version(merged, self._path("summary"), key=key)
         return True
 
 
