@@ -86,8 +86,9 @@ def priority_summary(priorities: DataFrame) -> DataFrame:
 def retention_budget(priorities: DataFrame, share: float = 0.2, total_customers: Column | None = None) -> DataFrame:
     """The highest-priority customers up to ``share`` of the customer base.
 
-    Ranks are global (see ``ranking``), ties share a rank and are kept
-    together only while they fit under the budget.
+    Ranks are global (see ``ranking``) and ties share a rank: a customer is
+    kept when its rank is within ``floor(share * customers)``, so a tie at
+    the boundary is kept whole rather than cut arbitrarily.
     """
     ranked = count_below_and_above(priorities, "prioritize_score")
     base = ranked.agg(F.count(F.lit(1)).alias("_n"))
