@@ -13,11 +13,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.operators.features import covariate_column
+from patronage.session import stable
 
 # Largest per-duration table the driver or a broadcast will take.  Durations
 # are whole days, so this is far beyond any real history.
@@ -215,7 +215,7 @@ def fit_cox(
     names = tuple(covariates)
     k = len(names)
     z, means, sds, n = _design(matrix, names)
-    z = z.persist(StorageLevel.MEMORY_AND_DISK)
+    z = stable(z)
     try:
         ev_sum = z.agg(F.sum("event").alias("e"), *[F.sum(F.when(F.col("event") == 1, F.col(f"z{i}")).otherwise(0.0)).alias(f"ez{i}") for i in range(k)]).first()
         n_events = int(ev_sum["e"] or 0)
@@ -495,8 +495,8 @@ def fit_cox_many(
     z = (
         design.join(F.broadcast(stat_df), "model")
         .select("model", "duration", "event", *[((F.col(f"x{j}") - F.col(f"m{j}")) / F.col(f"s{j}")).alias(f"z{j}") for j in range(width)])
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    z = stable(z)
     ez = {
         r["model"]: np.array([float(r[f"ez{j}"] or 0.0) for j in range(width)])
         for r in z.groupBy("model").agg(*[F.sum(F.when(F.col("event") == 1, F.col(f"z{j}")).otherwise(0.0)).alias(f"ez{j}") for j in range(width)]).collect()

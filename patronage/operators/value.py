@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +25,7 @@ from patronage.functions.special import (
     lgamma_np,
 )
 from patronage.operators.optimize import minimize, minimize_many
+from patronage.session import stable
 
 
 @dataclass(frozen=True)
@@ -152,9 +152,7 @@ def fit_bgnbd(rfm_table: DataFrame, penalizer: float = 0.05) -> BgNbdModel:
     applies to the scaled ``alpha`` and is added to the mean negative
     log-likelihood.
     """
-    grouped = (
-        rfm_table.groupBy("frequency", "recency", "T").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    grouped = stable(rfm_table.groupBy("frequency", "recency", "T").agg(F.count(F.lit(1)).alias("n")))
     try:
         stats = grouped.agg(F.sum("n").alias("n"), F.max("T").alias("m")).first()
         n_total = int(stats["n"] or 0)
@@ -182,9 +180,7 @@ def fit_bgnbd(rfm_table: DataFrame, penalizer: float = 0.05) -> BgNbdModel:
 
 def fit_bgnbd_groups(rfm_table: DataFrame, group: str, penalizer: float = 0.05) -> dict:
     """Fit one BG/NBD model per value of ``group`` (e.g. per backtest split), all in shared passes."""
-    grouped = (
-        rfm_table.groupBy(group, "frequency", "recency", "T").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    grouped = stable(rfm_table.groupBy(group, "frequency", "recency", "T").agg(F.count(F.lit(1)).alias("n")))
     try:
         stats = {r[group]: (int(r["n"]), float(r["m"])) for r in grouped.groupBy(group).agg(F.sum("n").alias("n"), F.max("T").alias("m")).collect()}
         if not stats:
@@ -215,11 +211,10 @@ def fit_bgnbd_groups(rfm_table: DataFrame, group: str, penalizer: float = 0.05)
 
 def fit_gamma_gamma_groups(rfm_table: DataFrame, group: str, penalizer: float = 0.01) -> dict:
     """Fit one Gamma-Gamma model per value of ``group``, all in shared passes."""
-    data = (
+    data = stable(
         gamma_gamma_eligible(rfm_table)
         .groupBy(group, F.col("frequency").alias("x"), F.col("monetary_value").alias("m"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
         counts = {r[group]: int(r["n"]) for r in data.groupBy(group).agg(F.sum("n").alias("n")).collect()}
@@ -273,11 +268,10 @@ def gamma_gamma_eligible(rfm_table: DataFrame) -> DataFrame:
 
 def fit_gamma_gamma(rfm_table: DataFrame, penalizer: float = 0.01) -> GammaGammaModel:
     """Fit Gamma-Gamma to repeat buyers with a positive mean order value."""
-    data = (
+    data = stable(
         gamma_gamma_eligible(rfm_table)
         .groupBy(F.col("frequency").alias("x"), F.col("monetary_value").alias("m"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
         n_total = int(data.agg(F.sum("n")).first()[0] or 0)

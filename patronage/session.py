@@ -48,3 +48,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints and state")
     return path
+
+
+def stable(df):
+    """Cut the lineage of a table that an iterative job reads many times.
+
+    With a checkpoint folder (``spark.checkpoint.dir``, shared on a cluster)
+    the table is checkpointed there, so an executor lost during the
+    iterations costs a re-read of the checkpoint, not a recomputation of
+    the whole input.  Without one (a bare local session) it is persisted.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
