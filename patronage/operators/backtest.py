@@ -14,6 +14,7 @@ from patronage.functions.dates import as_timestamp, whole_days
 from patronage.operators.cleaning import usable_lines
 from patronage.operators.orders import orders_from_lines
 from patronage.operators.ranking import exact_quantiles
+from patronage.session import bounded_broadcast
 
 
 def holdout_actuals(lines: DataFrame, training: DataFrame, train_cutoff, test_cutoff) -> DataFrame:
@@ -43,9 +44,9 @@ def _split_lines(lines: DataFrame, splits: DataFrame, upper: str, lower: str | N
     cond = F.col("invoice_date") <= F.col(upper)
     if lower is not None:
         cond = cond & (F.col("invoice_date") > F.col(lower))
-    s = splits.select("split_id", "train_cutoff", "test_cutoff")
-    # the split table is a short fixed list: a broadcast range join
-    return u.join(F.broadcast(s), cond)
+    # the split table is a short list: a broadcast range join, refused for a long table
+    s = bounded_broadcast(splits.select("split_id", "train_cutoff", "test_cutoff"), required=True)
+    return u.join(s, cond)
 
 
 def split_rfm(lines: DataFrame, splits: DataFrame) -> DataFrame:

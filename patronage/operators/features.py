@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from patronage.functions.dates import as_timestamp, whole_days
 from patronage.operators.cleaning import clean_transactions, usable_lines
 from patronage.operators.orders import cap_order_values, orders_from_lines
+from patronage.session import bounded_broadcast
 
 HOME_COUNTRY = "United Kingdom"
 
@@ -309,6 +310,6 @@ def candidate_covariates(covariates: DataFrame, covariate_sets: DataFrame) -> Da
     unknown = pairs.where(~F.col("covariate").isin(names)).limit(1).collect()
     if unknown:
         raise ValueError(f"unknown covariate {unknown[0]['covariate']!r} in candidate sets")
-    return long.join(F.broadcast(pairs), "covariate").select(
+    return long.join(bounded_broadcast(pairs), "covariate").select(
         "model_id", "customer_id", "covariate", "duration", "event", "value"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.operators.ranking import count_below_and_above
+from patronage.session import bounded_broadcast
 
 HIGH, MEDIUM, LOW = "High", "Medium", "Low"
 RISK_ORDER = {HIGH: 0, MEDIUM: 1, LOW: 2}
@@ -127,8 +128,8 @@ def segmentation(risk_labels: DataFrame, lifetimes: DataFrame, playbook: DataFra
         .withColumn("life_bucket", life_bucket(F.col("erl_days")))
         .withColumn("segment", F.concat_ws("/", F.col("risk_label"), F.col("life_bucket")))
     )
-    actions = playbook.select("segment", "action_tag", "recommended_action")
-    out = seg.join(F.broadcast(actions), "segment", "left")
+    actions = bounded_broadcast(playbook.select("segment", "action_tag", "recommended_action"))
+    out = seg.join(actions, "segment", "left")
     return out.select(
         "customer_id",
         "risk_label",

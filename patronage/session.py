@@ -63,3 +63,25 @@ def stable(df):
     from pyspark import StorageLevel
 
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+# configuration tables (playbooks, candidate lists, split tables) are
+# broadcast only up to this many rows; beyond it the planner decides
+CONFIG_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df, max_rows: int = CONFIG_BROADCAST_ROWS, required: bool = False):
+    """Broadcast a small table only after checking its size.
+
+    Returns ``broadcast(df)`` when it has at most ``max_rows`` rows, else
+    ``df`` unhinted (Spark picks the join), or raises when ``required``
+    (a join that is only sensible against a short table).
+    """
+    from pyspark.sql import functions as F
+
+    n = df.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(df)
+    if required:
+        raise ValueError(f"table of more than {max_rows} rows where a short configuration table is expected")
+    return df
