@@ -72,13 +72,16 @@ def split_rfm(lines: DataFrame, splits: DataFrame) -> DataFrame:
     ).where(F.col("T") > 0)
 
 
-def split_holdout_actuals(lines: DataFrame, splits: DataFrame) -> DataFrame:
+def split_holdout_actuals(lines: DataFrame, splits: DataFrame, training: DataFrame | None = None) -> DataFrame:
     """Holdout purchases and revenue of each split's training customers, all splits at once.
 
     One extra row per split with a null customer holds the holdout of
-    customers who were not training customers of that split.
+    customers who were not training customers of that split.  ``training``
+    may pass the split RFM table when it is already computed.
     """
-    training = split_rfm(lines, splits).select("split_id", "customer_id", F.lit(True).alias("_train"))
+    training = (training if training is not None else split_rfm(lines, splits)).select(
+        "split_id", "customer_id", F.lit(True).alias("_train")
+    )
     hold = _split_lines(lines, splits, "test_cutoff", "train_cutoff")
     per = hold.groupBy("split_id", "customer_id").agg(
         F.count_distinct("invoice_no").alias("_p"), F.sum("revenue").alias("_r")

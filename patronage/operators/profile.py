@@ -8,41 +8,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.ranking import exact_quantiles
+from patronage.session import stable
 
 
 def column_profile(df: DataFrame, columns: list[str], probs=(0.25, 0.5, 0.75), exact: bool = True) -> DataFrame:
     """One row per column over its non-null values: n, mean, sample std, min, quartiles, max.
 
-    Exact quartiles interpolate linearly at ``(n - 1) q`` and are found
-    without a single-task sort; the approximate form uses one
-    ``percentile_approx`` sketch pass instead.
+    Moments of all columns come from one aggregate.  Exact quartiles
+    interpolate linearly at ``(n - 1) q`` and are found without a
+    single-task sort; the approximate form uses one ``percentile_approx``
+    sketch pass for all columns.
     """
+    df = stable(df.select(*[F.col(c).cast("double").alias(c) for c in columns]))
+    aggs = []
+    for c in columns:
+        v = F.col(c)
+        aggs += [
+            F.count(v).alias(f"{c}__n"),
+            F.avg(v).alias(f"{c}__mean"),
+            F.stddev_samp(v).alias(f"{c}__std"),
+            F.min(v).alias(f"{c}__min"),
+            F.max(v).alias(f"{c}__max"),
+        ]
+    if not exact:
+        aggs += [F.percentile_approx(F.col(c), list(probs), 100_000).alias(f"{c}__q") for c in columns]
+    moments = df.agg(*aggs)
     parts = []
-    for name in columns:
-        v = F.col(name).cast("double")
-        moments = df.agg(
-            F.count(v).alias("n"),
-            F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("std"),
-            F.min(v).alias("min"),
-            F.max(v).alias("max"),
-        )
+    for c in columns:
         if exact:
-            qs = exact_quantiles(df, v, list(probs))
+            qs = exact_quantiles(df, c, list(probs))
         else:
-            qs = df.agg(F.percentile_approx(v, list(probs), 100_000).alias("_q")).select(
-                *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))]
-            )
+            qs = moments.select(*[F.col(f"{c}__q")[i].alias(f"q{i}") for i in range(len(probs))])
         row = moments.crossJoin(qs).select(
-            F.lit(name).alias("column_name"),
-            "n",
-            "mean",
-            F.when(F.col("n") >= 2, F.col("std")).alias("std"),
-            "min",
+            F.lit(c).alias("column_name"),
+            F.col(f"{c}__n").alias("n"),
+            F.col(f"{c}__mean").alias("mean"),
+            F.when(F.col(f"{c}__n") >= 2, F.col(f"{c}__std")).alias("std"),
+            F.col(f"{c}__min").alias("min"),
             F.col("q0").alias("p25"),
             F.col("q1").alias("p50"),
             F.col("q2").alias("p75"),
-            "max",
+            F.col(f"{c}__max").alias("max"),
         )
         parts.append(row)
     return reduce(DataFrame.unionByName, parts)

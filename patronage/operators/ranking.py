@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
+
+from patronage.session import stable
 from pyspark.sql import functions as F
 
 
@@ -45,7 +47,8 @@ def value_counts(
     of each bucket, both bounded by the bucket count.
     """
     col = F.col(value) if isinstance(value, str) else value
-    vc = df.select(col.alias("value")).where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    # computed once: the edge, total and final passes below all read it
+    vc = stable(df.select(col.alias("value")).where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("n")))
     b = _bucket_count(df, buckets)
     key = F.col("value").cast("double") if bucket_key is None else bucket_key
     if b > 1:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from patronage.operators import backtest, features, segments, value
 from patronage.operators.value import BgNbdModel, GammaGammaModel
 from patronage.plans import value as value_jobs
 from patronage.plans.settings import DEFAULT, AnalysisSettings
+from patronage.session import stable
 from patronage.sources.tables import invoice_lines, read_table
 
 MIN_TRAINING_CUSTOMERS = 100
@@ -91,7 +91,7 @@ def clv_holdout_backtest(spark: SparkSession, data_dir: str, s: AnalysisSettings
     calibration of behaviour segments.
     """
     lines = invoice_lines(spark, data_dir)
-    training = features.rfm(lines, s.cutoff).persist(StorageLevel.MEMORY_AND_DISK)
+    training = stable(features.rfm(lines, s.cutoff))
     bg = value.fit_bgnbd(training)
     gg = value.fit_gamma_gamma(training)
     unscaled, scaled, actuals = scaled_forecast(lines, s.cutoff, s.holdout_end, bg, gg, training)
@@ -123,7 +123,7 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = invoice_lines(spark, data_dir)
     splits_df = read_table(spark, data_dir, "backtest_splits")
-    all_rfm = backtest.split_rfm(lines, splits_df).persist(StorageLevel.MEMORY_AND_DISK)
+    all_rfm = stable(backtest.split_rfm(lines, splits_df))
     sizes = {r["split_id"]: r["n"] for r in all_rfm.groupBy("split_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     eligible = [sid for sid, n in sizes.items() if n >= MIN_TRAINING_CUSTOMERS]
     train = all_rfm.where(F.col("split_id").isin(eligible))
@@ -154,7 +154,7 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         e.alias("e"),
         F.when(F.coalesce(ok, F.lit(False)), gg_value).otherwise(F.col("_fallback")).alias("av"),
     )
-    actuals = backtest.split_holdout_actuals(lines, splits_df)
+    actuals = stable(backtest.split_holdout_actuals(lines, splits_df, all_rfm))
     joined = scored.join(actuals.where(F.col("customer_id").isNotNull()), ["split_id", "customer_id"], "left").select(
         "split_id", "customer_id", "e", "av",
         F.coalesce("actual_purchases", F.lit(0)).cast("double").alias("ap"),

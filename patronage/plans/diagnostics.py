@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators import diagnostics, features, sampling, survival
 from patronage.plans import survival as survival_jobs
 from patronage.plans.settings import DEFAULT, AnalysisSettings
+from patronage.session import stable
 from patronage.sources.tables import read_table
 
 # covariates whose effect on the churn hazard is expected to be protective
@@ -26,7 +26,7 @@ def ph_test(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -
     """Proportional-hazards test per covariate plus the global result."""
     cov = survival_jobs.covariates(spark, data_dir, s)
     model = survival_jobs.report_model(cov)
-    res = diagnostics.schoenfeld_residuals(cov, model).persist(StorageLevel.MEMORY_AND_DISK)
+    res = stable(diagnostics.schoenfeld_residuals(cov, model))
     rows = diagnostics.ph_test(res, model.covariates)
     res.unpersist()
     return spark.createDataFrame([(r["covariate"], r["tau"], r["p_value"], r["violated"]) for r in rows], PH_SCHEMA)
@@ -58,7 +58,7 @@ def cox_baseline_report(spark: SparkSession, data_dir: str, s: AnalysisSettings
     interval, direction, warning flags, the PH test result of the
     covariate, and model-level concordance, grade and row counts.
     """
-    cov = survival_jobs.covariates(spark, data_dir, s).persist(StorageLevel.MEMORY_AND_DISK)
+    cov = survival_jobs.covariates(spark, data_dir, s)
     matrix = features.cox_features(cov, survival_jobs.SERVED_COVARIATES)
     n_all = cov.count()
     model = survival.fit_cox(matrix, survival_jobs.SERVED_COVARIATES)
@@ -100,7 +100,7 @@ def cox_model_selection(spark: SparkSession, data_dir: str, s: AnalysisSettings
     listed without a rank.
     """
     cov = survival_jobs.covariates(spark, data_dir, s)
-    split = sampling.train_validation_split(cov, 0.8, s.seed).persist(StorageLevel.MEMORY_AND_DISK)
+    split = stable(sampling.train_validation_split(cov, 0.8, s.seed))
     train = split.where(F.col("is_train"))
     valid = split.where(~F.col("is_train"))
     # the candidate table is a short list of covariate sets
@@ -115,10 +115,8 @@ def cox_model_selection(spark: SparkSession, data_dir: str, s: AnalysisSettings
             part = diagnostics.schoenfeld_residuals(train, m).withColumn("model", F.lit(k))
             residuals = part if residuals is None else residuals.unionByName(part)
         # the pair count reads the residuals several times: materialise them once
-        residuals = residuals.persist(StorageLevel.MEMORY_AND_DISK)
-        residuals.count()
+        residuals = stable(residuals)
         ph = diagnostics.ph_test_many(residuals, good)
-        residuals.unpersist()
     for k, (model_id, label, _) in sorted(sets.items(), key=lambda kv: kv[1][0]):
         m = fits.get(k)
         if not isinstance(m, survival.CoxModel):

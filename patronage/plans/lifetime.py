@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from patronage.operators.value import BgNbdModel
 from patronage.plans import survival as survival_jobs
 from patronage.plans import value as value_jobs
 from patronage.plans.settings import DEFAULT, AnalysisSettings
+from patronage.session import stable
 from patronage.sources.tables import invoice_lines, read_table
 
 
@@ -34,11 +34,11 @@ def expected_lifetime_job(spark: SparkSession, data_dir: str, s: AnalysisSetting
     profile (order count, product diversity, tenure).
     """
     lines = invoice_lines(spark, data_dir)
-    customers = features.last_purchase(lines, s.cutoff).persist(StorageLevel.MEMORY_AND_DISK)
+    customers = stable(features.last_purchase(lines, s.cutoff))
     model = value.fit_bgnbd(customers)
     erl = lifetime.expected_remaining_lifetime(customers, model, s.inactivity_days, 1000, s.seed)
     table = lifetime.lifetime_table(erl, horizon_days)
-    cov = features.survival_covariates(lines, s.cutoff, s.inactivity_days, s.home_country)
+    cov = stable(features.survival_covariates(lines, s.cutoff, s.inactivity_days, s.home_country))
     profile = cov.select("customer_id", "n_orders", "product_diversity", "tenure_days")
     return table.join(profile, "customer_id", "left")
 
@@ -68,10 +68,10 @@ def segmentation_job(spark: SparkSession, data_dir: str, s: AnalysisSettings = D
     size and the customer's place among its ten longest-lived examples.
     """
     lines = invoice_lines(spark, data_dir)
-    cov = features.survival_covariates(lines, s.cutoff, s.inactivity_days, s.home_country).persist(StorageLevel.MEMORY_AND_DISK)
+    cov = stable(features.survival_covariates(lines, s.cutoff, s.inactivity_days, s.home_country))
     hazard = survival_jobs.fit_served_model(cov)
     labels = risk_labels_all(cov, hazard)
-    customers = features.last_purchase(lines, s.cutoff).persist(StorageLevel.MEMORY_AND_DISK)
+    customers = stable(features.last_purchase(lines, s.cutoff))
     bg = value.fit_bgnbd(customers)
     erl = lifetime.expected_remaining_lifetime(customers, bg, s.inactivity_days, 1000, s.seed).select("customer_id", "erl_days")
     seg = segment_customers(labels, erl, read_table(spark, data_dir, "segment_playbook"))
@@ -106,7 +106,7 @@ def retention_targets(
 def retention_priority(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
     """Active customers ranked by value at risk, under the report models."""
     lines = invoice_lines(spark, data_dir)
-    cov = features.survival_covariates(lines, s.cutoff, s.inactivity_days, s.home_country).persist(StorageLevel.MEMORY_AND_DISK)
+    cov = stable(features.survival_covariates(lines, s.cutoff, s.inactivity_days, s.home_country))
     hazard = survival_jobs.report_model(cov)
     out = retention_targets(lines, s, value_jobs.REPORT_BGNBD, value_jobs.REPORT_GAMMA_GAMMA, hazard, cov=cov)
     return out.select("customer_id", "clv", "churn_probability", "prioritize_score")
@@ -115,10 +115,10 @@ def retention_priority(spark: SparkSession, data_dir: str, s: AnalysisSettings =
 def retention_targeting_job(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT, share: float = 0.2) -> DataFrame:
     """Fit all three models, rank active customers by value at risk and keep the budget share."""
     lines = invoice_lines(spark, data_dir)
-    rfm_table = features.rfm(lines, s.cutoff).persist(StorageLevel.MEMORY_AND_DISK)
+    rfm_table = stable(features.rfm(lines, s.cutoff))
     bg = value.fit_bgnbd(rfm_table)
     gg = value.fit_gamma_gamma(rfm_table)
-    cov = features.survival_covariates(lines, s.cutoff, s.inactivity_days, s.home_country).persist(StorageLevel.MEMORY_AND_DISK)
+    cov = stable(features.survival_covariates(lines, s.cutoff, s.inactivity_days, s.home_country))
     hazard = survival_jobs.fit_served_model(cov)
     priorities = retention_targets(lines, s, bg, gg, hazard, rfm_table, cov)
     return retention.retention_budget(priorities, share).select(

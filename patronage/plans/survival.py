@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from patronage.operators import features, retention, survival
 from patronage.operators.survival import CoxModel
 from patronage.plans.settings import DEFAULT, AnalysisSettings
+from patronage.session import stable
 from patronage.sources.tables import invoice_lines
 
 SERVED_COVARIATES = features.SERVED_COX_COVARIATES
@@ -19,7 +20,8 @@ CHURN_HORIZONS = (7, 30, 60, 90, 180, 365)
 
 
 def covariates(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
-    return features.survival_covariates(invoice_lines(spark, data_dir), s.cutoff, s.inactivity_days, s.home_country)
+    """The survival covariate table, materialised once: the jobs below read it several times."""
+    return stable(features.survival_covariates(invoice_lines(spark, data_dir), s.cutoff, s.inactivity_days, s.home_country))
 
 
 def report_model(cov: DataFrame) -> CoxModel:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from patronage.operators import features, value
 from patronage.operators.value import BgNbdModel, GammaGammaModel
 from patronage.plans.settings import DEFAULT, AnalysisSettings
+from patronage.session import stable
 from patronage.sources.tables import invoice_lines
 
 # Fixed model parameters for reproducible scoring reports: scoring with
@@ -17,7 +18,8 @@ REPORT_GAMMA_GAMMA = GammaGammaModel(p=2.2, q=3.4, v=60.0)
 
 
 def _rfm(spark: SparkSession, data_dir: str, s: AnalysisSettings) -> DataFrame:
-    return features.rfm(invoice_lines(spark, data_dir), s.cutoff)
+    """The RFM table, materialised once: fits and calibrated scoring read it several times."""
+    return stable(features.rfm(invoice_lines(spark, data_dir), s.cutoff))
 
 
 def bgnbd_fit(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT, penalizer: float = 0.05) -> DataFrame:
@@ -112,11 +114,9 @@ def clv_job(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -
     ties share a rank, nulls unranked) so the top list is ``clv_rank <= n``.
     Rank positions are global but computed without a single-task sort.
     """
-    from pyspark import StorageLevel
-
     from patronage.operators.ranking import count_below_and_above
 
-    rfm_table = _rfm(spark, data_dir, s).persist(StorageLevel.MEMORY_AND_DISK)
+    rfm_table = _rfm(spark, data_dir, s)
     bg = value.fit_bgnbd(rfm_table)
     gg = value.fit_gamma_gamma(rfm_table)
     served = value.clv_calibrated(rfm_table, bg, gg, s.clv_horizon_days)
