@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -144,40 +145,89 @@ def series_terms(z: Column, tolerance_digits: float = 18.0, cap: int = 200_000)
     return F.least(F.greatest(k, F.lit(1)) + F.lit(20), F.lit(cap)).cast("int")
 
 
-def bgnbd_expected_purchases(t, r, alpha, a, b, x: Column, tx: Column, T: Column) -> Column:
-    """Conditional expected purchases of the BG/NBD model in the next ``t`` days.
+def expected_purchases_np(t, r, alpha, a, b, x, tx, T) -> "np.ndarray":
+    """Conditional expected purchases of the BG/NBD model in the next ``t`` days (NumPy).
 
     ``E = P(alive) * c/(a-1) * [1 - (1-z)^(r+x) 2F1(r+x, b+x; c; z)]`` with
     ``z = t/(alpha+T+t)`` and ``c = a+b+x-1``.  The bracket is evaluated
     through Euler's transformation ``(1-z)^(a-1) 2F1(a+b-1-r, a-1; c; z)``,
     whose series converges at a rate independent of ``x``, and the factors
     ``c`` and ``a-1`` are folded into the series so that ``a = 1`` and
-    ``c = 0`` (removable singularities) stay finite.  Model parameters may be
-    numbers or columns.
+    ``c = 0`` (removable singularities) stay finite.  Each row sums enough
+    terms for its ``z`` (``series_term_count``); rows leave the loop when
+    done, so the cost follows the rows that need many terms.
     """
-    lit = _as_column
-    t, r, alpha, a, b = (lit(v) for v in (t, r, alpha, a, b))
-    one = F.lit(1.0)
+    import numpy as np
+
+    arrays = np.broadcast_arrays(*(np.asarray(v, dtype=float) for v in (t, r, alpha, a, b, x, tx, T)))
+    t, r, alpha, a, b, x, tx, T = (v.astype(float) for v in arrays)
     z = t / (alpha + T + t)
-    c = a + b + x - one
-    A = a + b - one - r
-    B = a - one
-    log1mz = F.log1p(-z)
-    # c * (1 - (1-z)^(a-1)) / (a-1), with its limit -c*ln(1-z) at a = 1
-    head = F.when(F.abs(B) < F.lit(1e-12), -log1mz).otherwise(-F.expm1(B * log1mz) / B)
-    w1 = A * z
-    n_terms = series_terms(z)
-    acc = F.aggregate(
-        F.sequence(F.lit(1), n_terms),
-        F.struct(w1.alias("w"), w1.alias("s")),
-        lambda st, k: F.struct(
-            (st["w"] * (A + k) * (B + k) * z / ((c + k) * (k + one))).alias("w"),
-            (st["s"] + st["w"] * (A + k) * (B + k) * z / ((c + k) * (k + one))).alias("s"),
-        ),
-    )
-    series = acc["s"]
-    bracket = c * head - F.exp(B * log1mz) * series
-    return bgnbd_probability_alive(r, alpha, a, b, x, tx, T) * bracket
+    c = a + b + x - 1.0
+    A = a + b - 1.0 - r
+    B = a - 1.0
+    log1mz = np.log1p(-z)
+    with np.errstate(all="ignore"):
+        head = np.where(np.abs(B) < 1e-12, -log1mz, -np.expm1(B * log1mz) / np.where(np.abs(B) < 1e-12, 1.0, B))
+    w = A * z
+    total = w.copy()
+    n_terms = series_term_count(z)
+    idx = np.flatnonzero(n_terms >= 1)
+    k = 1
+    while idx.size:
+        kk = float(k)
+        w[idx] = w[idx] * (A[idx] + kk) * (B[idx] + kk) * z[idx] / ((c[idx] + kk) * (kk + 1.0))
+        total[idx] += w[idx]
+        k += 1
+        idx = idx[n_terms[idx] >= k]
+    bracket = c * head - np.exp(B * log1mz) * total
+    with np.errstate(all="ignore"):
+        odds = a / (b + x - 1.0) * np.exp((r + x) * (np.log(alpha + T) - np.log(alpha + tx)))
+    palive = np.where(x <= 0, 1.0, 1.0 / (1.0 + odds))
+    return palive * bracket
+
+
+def series_term_count(z, tolerance_digits: float = 18.0, cap: int = 200_000):
+    """Terms for a power series in ``z`` to fall below 10^-digits (NumPy form of ``series_terms``)."""
+    import numpy as np
+
+    logz = np.log(np.maximum(np.asarray(z, dtype=float), 1e-300))
+    k = np.ceil(-tolerance_digits * math.log(10.0) / np.minimum(logz, -1e-12))
+    return np.minimum(np.maximum(k, 1) + 20, cap).astype(np.int64)
+
+
+def _expected_purchases_batch(
+    t: pd.Series, r: pd.Series, alpha: pd.Series, a: pd.Series, b: pd.Series, x: pd.Series, tx: pd.Series, T: pd.Series
+) -> pd.Series:
+    return pd.Series(expected_purchases_np(t, r, alpha, a, b, x, tx, T))
+
+
+_UDFS: dict = {}
+
+
+def _expected_purchases_udf(*cols: Column) -> Column:
+    # wrapped on first use: a pandas UDF needs a running session
+    if "expected_purchases" not in _UDFS:
+        _UDFS["expected_purchases"] = F.pandas_udf(_expected_purchases_batch, "double")
+    return _UDFS["expected_purchases"](*cols)
+
+
+def bgnbd_expected_purchases(t, r, alpha, a, b, x: Column, tx: Column, T: Column) -> Column:
+    """Conditional expected purchases in the next ``t`` days as a column (see ``expected_purchases_np``).
+
+    The hypergeometric series needs a loop per row, which Spark would only
+    interpret; it runs instead in an Arrow-batched pandas UDF that loops
+    over terms for a whole batch of customers at once.  Model parameters may
+    be numbers or columns.
+    """
+    from pyspark.sql import SparkSession
+
+    from patronage.session import ship_package
+
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
+    lit = _as_column
+    return _expected_purchases_udf(lit(t), lit(r), lit(alpha), lit(a), lit(b), x.cast("double"), tx.cast("double"), T.cast("double"))
 
 
 def bgnbd_probability_alive(r, alpha, a, b, x: Column, tx: Column, T: Column) -> Column:
