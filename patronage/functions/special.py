@@ -138,13 +138,6 @@ def digamma(x: Column) -> Column:
     return F.log(y) - F.lit(0.5) / y - tail - recurrence
 
 
-def series_terms(z: Column, tolerance_digits: float = 18.0, cap: int = 200_000) -> Column:
-    """Number of terms for a power series in ``z`` to fall below 10^-digits."""
-    logz = F.log(F.greatest(z, F.lit(1e-300)))
-    k = F.ceil(F.lit(-tolerance_digits * math.log(10.0)) / F.least(logz, F.lit(-1e-12)))
-    return F.least(F.greatest(k, F.lit(1)) + F.lit(20), F.lit(cap)).cast("int")
-
-
 def expected_purchases_np(t, r, alpha, a, b, x, tx, T) -> "np.ndarray":
     """Conditional expected purchases of the BG/NBD model in the next ``t`` days (NumPy).
 
@@ -187,7 +180,7 @@ def expected_purchases_np(t, r, alpha, a, b, x, tx, T) -> "np.ndarray":
 
 
 def series_term_count(z, tolerance_digits: float = 18.0, cap: int = 200_000):
-    """Terms for a power series in ``z`` to fall below 10^-digits (NumPy form of ``series_terms``)."""
+    """Terms for a power series in ``z`` (ratio tending to ``z``) to fall below 10^-digits."""
     import numpy as np
 
     logz = np.log(np.maximum(np.asarray(z, dtype=float), 1e-300))

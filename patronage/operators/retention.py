@@ -9,7 +9,6 @@ from patronage.operators.ranking import count_below_and_above
 from patronage.session import bounded_broadcast
 
 HIGH, MEDIUM, LOW = "High", "Medium", "Low"
-RISK_ORDER = {HIGH: 0, MEDIUM: 1, LOW: 2}
 
 
 def round2_half_even(x: Column) -> Column:
