@@ -127,7 +127,9 @@ def left_below_counts(points: DataFrame, buckets: int | None = None, group: str
         edges = sorted({float(v) for v in (row["e"] or []) if v is not None})
     else:
         edges = []
-    bucketed = Bucketizer(splits=[float("-inf")] + edges + [float("inf")], inputCol="y", outputCol="bucket", handleInvalid="keep").transform(pts)
+    # a bucketizer needs one inner edge at least; any value keeps the order
+    splits = [float("-inf")] + (edges or [0.0]) + [float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="y", outputCol="bucket", handleInvalid="keep").transform(pts)
     inner = bucketed.groupBy("grp", "bucket").applyInPandas(_count_in_bucket, OUT_SCHEMA)
     # grid of weights per (group, bucket, x): buckets x distinct days, small
     grid = bucketed.groupBy("grp", "bucket", "x").agg(F.sum("w_all").alias("g"), F.sum("w_mark").alias("gm"))

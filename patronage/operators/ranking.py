@@ -58,7 +58,8 @@ def value_counts(
         edges = sorted({float(e) for e in (row["edges"] or []) if e is not None})
     else:
         edges = []
-    splits = [float("-inf")] + edges + [float("inf")]
+    # a bucketizer needs one inner edge at least; any value keeps the order
+    splits = [float("-inf")] + (edges or [0.0]) + [float("inf")]
     keyed = vc.withColumn("_key", key)
     bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket", handleInvalid="keep").transform(keyed)
     w = Window.partitionBy("_bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -214,3 +214,37 @@ def test_remaining_lifetime_five_customers(spark):
     assert len(out) == 5
     assert out[1]["erl_days"] == 0.0 and out[2]["erl_days"] == 0.0
     assert all(out[i]["erl_days"] > 0 for i in (3, 4, 5))
+
+
+def test_kaplan_meier_can_reach_zero_and_never_rises(spark):
+    from patronage.operators.survival import kaplan_meier
+
+    # durations and churn flags of made-up customers; everyone left by day 30
+    rows = [(1, 10.0, 1), (2, 10.0, 0), (3, 20.0, 1), (4, 30.0, 1), (5, 30.0, 1)]
+    cov = spark.createDataFrame(rows, "customer_id long, duration double, event int")
+    curve = sorted((r["time"], r["survival"], r["at_risk"], r["events"]) for r in kaplan_meier(cov).collect())
+    assert curve[0] == (0.0, 1.0, 5, 0)
+    assert curve[1] == (10.0, 0.8, 5, 1)
+    assert curve[2][1] == pytest.approx(0.8 * (1 - 1 / 3))
+    assert curve[-1] == (30.0, 0.0, 2, 2)
+    assert all(a[1] >= b[1] for a, b in zip(curve, curve[1:]))
+
+
+def test_summaries_of_empty_inputs(spark):
+    from patronage.operators import retention
+
+    empty = spark.createDataFrame([], "customer_id long, risk_score double, risk_bucket string")
+    r = retention.risk_summary(empty).first()
+    assert (r["n"], r["n_high"], r["n_medium"], r["n_low"]) == (0, 0, 0, 0) and r["mean_score"] is None
+    probs = spark.createDataFrame([], "customer_id long, churn_probability double, survival_at_t0 double, survival_at_t0_plus_X double")
+    c = retention.churn_summary(probs).first()
+    assert c["n"] == 0 and c["median_p"] is None
+
+
+def test_cox_fit_without_events_keeps_zero_coefficients(spark):
+    from patronage.operators.survival import fit_cox
+
+    rows = [(float(d), 0, float(d % 3), float(d % 5)) for d in range(1, 40)]
+    m = spark.createDataFrame(rows, "duration double, event int, n_orders double, product_diversity double")
+    model = fit_cox(m, ("n_orders", "product_diversity"))
+    assert model.n_events == 0 and all(c == 0.0 for c in model.coef)
