@@ -19,7 +19,6 @@ it, which is all that ranks, percentiles and order statistics need.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 
@@ -63,12 +62,9 @@ def value_counts(
     keyed = vc.withColumn("_key", key)
     bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket", handleInvalid="keep").transform(keyed)
     w = Window.partitionBy("_bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = (
-        bucketed.withColumn("_bucket", F.col("_bucket").cast("int"))
-        .withColumn("_cum", F.sum("n").over(w))
-        .drop("_key")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    # the distinct-value table is checkpointed, so the window below is
+    # recomputed from it (one shuffle of distinct values) rather than cached
+    running = bucketed.withColumn("_bucket", F.col("_bucket").cast("int")).withColumn("_cum", F.sum("n").over(w)).drop("_key")
     totals = {r["_bucket"]: int(r["t"]) for r in running.groupBy("_bucket").agg(F.max("_cum").alias("t")).collect()}
     offsets, acc = [], 0
     for i in range(len(splits) - 1):
