@@ -290,6 +290,20 @@ def fit_gamma_gamma(rfm_table: DataFrame, penalizer: float = 0.01) -> GammaGamma
     return GammaGammaModel(p=p, q=q, v=v, objective=obj, n_customers=n_total)
 
 
+def fit_spend_model(rfm_table: DataFrame, penalizer: float = 0.01) -> GammaGammaModel:
+    """Gamma-Gamma fit, or an undefined model when there is no repeat buyer to learn from.
+
+    The undefined model (NaN parameters, ``n_customers = 0``) gives every
+    customer a null expected order value, and the global-mean fallback is
+    null as well, so lifetime values are null rather than the job failing.
+    """
+    try:
+        return fit_gamma_gamma(rfm_table, penalizer)
+    except ValueError:
+        nan = float("nan")
+        return GammaGammaModel(p=nan, q=nan, v=nan, objective=None, n_customers=0)
+
+
 def gamma_gamma_objective(rfm_table: DataFrame, model: GammaGammaModel, penalizer: float = 0.01) -> float:
     data = gamma_gamma_eligible(rfm_table)
     row = data.agg(

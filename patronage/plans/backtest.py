@@ -93,7 +93,7 @@ def clv_holdout_backtest(spark: SparkSession, data_dir: str, s: AnalysisSettings
     lines = invoice_lines(spark, data_dir)
     training = stable(features.rfm(lines, s.cutoff))
     bg = value.fit_bgnbd(training)
-    gg = value.fit_gamma_gamma(training)
+    gg = value.fit_spend_model(training)
     unscaled, scaled, actuals = scaled_forecast(lines, s.cutoff, s.holdout_end, bg, gg, training)
     revenue_all = backtest.holdout_totals(lines, s.cutoff, s.holdout_end)
     seg = segments.behaviour_segments(training, features.primary_country(lines))

@@ -117,7 +117,7 @@ def retention_targeting_job(spark: SparkSession, data_dir: str, s: AnalysisSetti
     lines = invoice_lines(spark, data_dir)
     rfm_table = stable(features.rfm(lines, s.cutoff))
     bg = value.fit_bgnbd(rfm_table)
-    gg = value.fit_gamma_gamma(rfm_table)
+    gg = value.fit_spend_model(rfm_table)
     cov = stable(features.survival_covariates(lines, s.cutoff, s.inactivity_days, s.home_country))
     hazard = survival_jobs.fit_served_model(cov)
     priorities = retention_targets(lines, s, bg, gg, hazard, rfm_table, cov)

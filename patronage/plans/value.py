@@ -32,10 +32,10 @@ def bgnbd_fit(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT,
 
 def gamma_gamma_fit(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT, penalizer: float = 0.01) -> DataFrame:
     """Fitted Gamma-Gamma parameters, objective and number of repeat buyers, as one row."""
-    m = value.fit_gamma_gamma(_rfm(spark, data_dir, s), penalizer)
-    return spark.createDataFrame(
-        [(m.p, m.q, m.v, m.objective, m.n_customers)], "p double, q double, v double, objective double, n_customers bigint"
-    )
+    m = value.fit_spend_model(_rfm(spark, data_dir, s), penalizer)
+    # no repeat buyers: null parameters and zero customers
+    row = [None if isinstance(x, float) and x != x else x for x in (m.p, m.q, m.v, m.objective)] + [m.n_customers]
+    return spark.createDataFrame([tuple(row)], "p double, q double, v double, objective double, n_customers bigint")
 
 
 def probability_alive(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT, model: BgNbdModel = REPORT_BGNBD) -> DataFrame:
@@ -118,7 +118,7 @@ def clv_job(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -
 
     rfm_table = _rfm(spark, data_dir, s)
     bg = value.fit_bgnbd(rfm_table)
-    gg = value.fit_gamma_gamma(rfm_table)
+    gg = value.fit_spend_model(rfm_table)
     served = value.clv_calibrated(rfm_table, bg, gg, s.clv_horizon_days)
     ranked = count_below_and_above(served, "clv")
     return ranked.select(

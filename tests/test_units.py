@@ -248,3 +248,16 @@ def test_cox_fit_without_events_keeps_zero_coefficients(spark):
     m = spark.createDataFrame(rows, "duration double, event int, n_orders double, product_diversity double")
     model = fit_cox(m, ("n_orders", "product_diversity"))
     assert model.n_events == 0 and all(c == 0.0 for c in model.coef)
+
+
+def test_value_without_repeat_buyers(spark):
+    from patronage.operators import value
+
+    # made-up customers who each bought once
+    rfm_table = spark.createDataFrame(
+        [(1, 0.0, 0.0, 30.0, None), (2, 0.0, 0.0, 45.0, None)], "customer_id long, frequency double, recency double, T double, monetary_value double"
+    )
+    gg = value.fit_spend_model(rfm_table)
+    assert gg.n_customers == 0
+    out = value.clv_calibrated(rfm_table, value.BgNbdModel(0.8, 50.0, 0.7, 2.5), gg, 180).collect()
+    assert len(out) == 2 and all(r["clv"] is None and r["pred_purchases"] > 0 for r in out)
