@@ -36,8 +36,13 @@ SUMMARY_SCHEMA = T.StructType(
 def merge_lines(summary: DataFrame, invoices_seen: DataFrame, products_seen: DataFrame, lines: DataFrame):
     """Merge a batch of lines into the summary; returns ``(summary, new_invoice_keys, new_product_keys)``."""
     counted = lines.where(flags.is_usable()).withColumn("revenue", flags.revenue())
-    inv = counted.select("customer_id", "invoice_no").distinct().join(invoices_seen, ["customer_id", "invoice_no"], "left_anti")
-    prod = counted.select("customer_id", "stock_code").distinct().join(products_seen, ["customer_id", "stock_code"], "left_anti")
+    # only keys of customers in this batch can collide: narrow the history first,
+    # so the shuffle of the anti-join follows the batch, not all keys seen so far
+    batch_customers = counted.select("customer_id").distinct()
+    inv_seen = invoices_seen.join(batch_customers, "customer_id", "left_semi")
+    prod_seen = products_seen.join(batch_customers, "customer_id", "left_semi")
+    inv = counted.select("customer_id", "invoice_no").distinct().join(inv_seen, ["customer_id", "invoice_no"], "left_anti")
+    prod = counted.select("customer_id", "stock_code").distinct().join(prod_seen, ["customer_id", "stock_code"], "left_anti")
     inc = (
         counted.groupBy("customer_id")
         .agg(
