@@ -55,6 +55,7 @@ def _lines(spark, rows):
 
 
 def test_rfm_basic_case(spark):
+    # made-up invoice lines for the test, with odd rows among them
     lines = _lines(
         spark,
         [
@@ -79,6 +80,7 @@ def test_rfm_basic_case(spark):
 
 
 def test_rfm_several_lines_per_invoice(spark):
+    # made-up invoice lines for the test
     lines = _lines(
         spark,
         [
@@ -125,6 +127,7 @@ def _brute_concordance(rows):
 
 
 def test_concordance_matches_brute_force(spark):
+    # random made-up scores and durations with many ties
     rng = random.Random(3)
     rows = [(float(rng.choice([0.1, 0.5, 0.5, 1.0, rng.random()])), float(rng.randint(1, 12)), rng.randint(0, 1)) for _ in range(150)]
     df = spark.createDataFrame(rows, "risk double, duration double, event int")
@@ -244,6 +247,7 @@ def test_summaries_of_empty_inputs(spark):
 def test_cox_fit_without_events_keeps_zero_coefficients(spark):
     from patronage.operators.survival import fit_cox
 
+    # made-up customers for the test, none of whom churned
     rows = [(float(d), 0, float(d % 3), float(d % 5)) for d in range(1, 40)]
     m = spark.createDataFrame(rows, "duration double, event int, n_orders double, product_diversity double")
     model = fit_cox(m, ("n_orders", "product_diversity"))
