@@ -265,3 +265,27 @@ def test_value_without_repeat_buyers(spark):
     assert gg.n_customers == 0
     out = value.clv_calibrated(rfm_table, value.BgNbdModel(0.8, 50.0, 0.7, 2.5), gg, 180).collect()
     assert len(out) == 2 and all(r["clv"] is None and r["pred_purchases"] > 0 for r in out)
+
+
+def test_sql_runner_guard_and_limits(spark):
+    from patronage.sources import sql
+
+    df = spark.range(50).withColumnRenamed("id", "v")
+    sql.register_tables(spark, {"numbers": df})
+    assert sql.run_query(spark, "SELECT v FROM numbers", limit=7).count() == 7
+    assert sql.run_query(spark, "-- comment\nWITH t AS (SELECT v FROM numbers) SELECT * FROM t", limit=100, max_rows=20).count() == 20
+    for bad in ["DROP VIEW numbers", "SELECT 1; SELECT 2", "INSERT INTO numbers VALUES (1)", ""]:
+        with pytest.raises(ValueError):
+            sql.run_query(spark, bad)
+
+
+def test_retention_budget_size_and_ties(spark):
+    from patronage.operators import retention
+
+    # made-up priorities: 10 customers, two tied at the budget boundary
+    scores = [9.0, 8.0, 7.0, 6.0, 5.0, 5.0, 3.0, 2.0, 1.0, 0.5]
+    pr = spark.createDataFrame([(i, s) for i, s in enumerate(scores)], "customer_id long, prioritize_score double")
+    picked = {r["customer_id"]: r["priority_rank"] for r in retention.retention_budget(pr, 0.2).collect()}
+    assert picked == {0: 1, 1: 2}
+    tied = {r["customer_id"]: r["priority_rank"] for r in retention.retention_budget(pr, 0.5).collect()}
+    assert tied == {0: 1, 1: 2, 2: 3, 3: 4, 4: 5, 5: 5}
