@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+SLICE_TEXTS = 2000
 
 _random = np.random.Generator(np.random.PCG64(20240501))
 _BYTE_VALUE = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -95,7 +96,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_slices(texts: pa.Array, lower: bool = False, slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
-    """Words of every text, whole texts at a time, about ``slice_bytes`` bytes per step.
+    """Words of every text, whole texts at a time, about ``slice_bytes`` bytes and at
+    most ``SLICE_TEXTS`` texts per step.
 
     ``lower`` folds A-Z to a-z before hashing; other characters stay.
     """
@@ -103,7 +105,7 @@ def word_slices(texts: pa.Array, lower: bool = False, slice_bytes: int = SLICE_B
     at = 0
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + slice_bytes, "right")) - 1)
-        to = min(to, len(texts))
+        to = min(to, at + SLICE_TEXTS, len(texts))
         yield _words(whole[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at], np.arange(at, to), lower)
         at = to
 
