@@ -7,9 +7,10 @@ parts merge by the larger register and equal registers are as likely as the
 sets are similar.
 
 1. Bands of registers are compared through Spark: sets that share all
-   registers of a band become candidates of the band's smallest set.
-2. The connected candidates form clusters, cut into blocks of bounded size;
-   each pair of blocks is one task's work.
+   registers of a band become candidates of the smallest set among them.
+2. All candidates of one set form a group, which holds every two sets that
+   share a band.  Groups are cut into blocks of bounded size; each pair of
+   blocks is one task's work.
 3. Inside a task the registers give the most likely similarity of every pair
    at once.  Pairs that may reach the threshold are compared on their full
    sets.  Only enough links to connect the block leave the task.
@@ -217,22 +218,23 @@ def near_duplicate_documents(
     )
     entries = sets.select("node", F.explode("bands").alias("band"))
     leaders = entries.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
-    clusters = connected_components(entries.join(leaders, "band").select("node", "leader"), "node", "leader")
+    candidates = entries.join(leaders, "band").select("leader", "node").distinct()
 
-    # equal blocks of each cluster, and one group of rows for each pair of blocks
-    members = written(clusters.join(sets.select("node", "id", "n_shingles"), "node"))
-    blocks = members.groupBy("component").agg(
+    # equal blocks of each group, and one group of rows for each pair of blocks
+    members = written(candidates.join(sets.select("node", "id", "n_shingles"), "node"))
+    blocks = members.groupBy("leader").agg(
         F.ceil(F.greatest(F.count("*") / settings.block_sets, F.sum("n_shingles") / settings.block_shingles)).alias("blocks")
     )
     block = F.pmod(F.xxhash64("node"), "blocks")
-    placed = members.join(blocks, "component").select("id", "component", "blocks", block.alias("own"))
+    placed = members.join(blocks, "leader").select("id", "leader", "blocks", block.alias("own"))
     pairs = (
-        rows.join(placed, "id")
+        # the groups grow with the corpus, so they are never broadcast
+        rows.join(placed.hint("merge"), "id")
         .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .where("blocks = 1 or own != other")
-        .select("text", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .select("text", "leader", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
-    links = pairs.groupBy("component", "low", "high").applyInArrow(_confirm(settings, percent), "a long, b long")
+    links = pairs.groupBy("leader", "low", "high").applyInArrow(_confirm(settings, percent), "a long, b long")
     groups = connected_components(links).withColumnRenamed("component", "group").join(sets.select("node", "id"), "node")
     first = groups.groupBy("group").agg(F.min("id").alias("group_id"))
     found = sets.select("node", F.col("id").alias("first_id")).join(groups.join(first, "group").select("node", "group_id"), "node", "left")
