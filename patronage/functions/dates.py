@@ -14,7 +14,8 @@ def as_timestamp(value) -> Column:
         value = _dt.datetime.fromisoformat(value)
     elif isinstance(value, _dt.date) and not isinstance(value, _dt.datetime):
         value = _dt.datetime.combine(value, _dt.time())
-    return F.lit(value).cast("timestamp_ntz")
+    # a text literal, since a datetime one would pass through the session's time zone
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def whole_days(start: Column, end: Column) -> Column:

@@ -185,7 +185,9 @@ def series_term_count(z, tolerance_digits: float = 18.0, cap: int = 200_000):
 
     logz = np.log(np.maximum(np.asarray(z, dtype=float), 1e-300))
     k = np.ceil(-tolerance_digits * math.log(10.0) / np.minimum(logz, -1e-12))
-    return np.minimum(np.maximum(k, 1) + 20, cap).astype(np.int64)
+    if k.size and np.nanmax(k) > cap:
+        raise ValueError(f"the expected-purchases series needs more than {cap} terms; its horizon is too long for the model")
+    return (np.maximum(k, 1) + 20).astype(np.int64)
 
 
 def _expected_purchases_batch(

@@ -36,7 +36,7 @@ def holdout_actuals(lines: DataFrame, training: DataFrame, train_cutoff, test_cu
 def holdout_totals(lines: DataFrame, train_cutoff, test_cutoff) -> DataFrame:
     """Holdout revenue of all customers, new ones included, as one row."""
     hold = usable_lines(lines, test_cutoff, train_cutoff)
-    return hold.agg(F.sum("revenue").cast("double").alias("holdout_revenue_all"))
+    return hold.agg(F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("holdout_revenue_all"))
 
 
 def _split_lines(lines: DataFrame, splits: DataFrame, upper: str, lower: str | None = None) -> DataFrame:
@@ -94,10 +94,11 @@ def split_holdout_actuals(lines: DataFrame, splits: DataFrame, training: DataFra
         F.coalesce("_p", F.lit(0)).cast("bigint").alias("actual_purchases"),
         F.coalesce("_r", F.lit(0)).cast("decimal(38,4)").alias("actual_revenue"),
     )
+    # an invoice number that two of these customers share counts once
     others = (
-        joined.where(~is_train)
+        hold.join(training, ["split_id", "customer_id"], "left_anti")
         .groupBy("split_id")
-        .agg(F.sum("_p").alias("_p"), F.sum("_r").alias("_r"))
+        .agg(F.count_distinct("invoice_no").alias("_p"), F.sum("revenue").alias("_r"))
     )
     every_split = splits.select("split_id").join(others, "split_id", "left").select(
         "split_id",

@@ -64,7 +64,7 @@ def simulate_live_paths(
     All paths of many customers advance together, one purchase round at a
     time: a gap reaching the window ends the path when the window closes;
     otherwise the customer buys, drops out with probability ``p_drop``
-    (ending a window later) and a purchase time past ``max_days`` ends the
+    (ending a window later, at ``max_days`` at the latest) and a purchase time past ``max_days`` ends the
     path there.  Finished paths leave the working arrays.
     """
     n = lam.size
@@ -84,7 +84,7 @@ def simulate_live_paths(
         time[idx] += gap
         cur_age[idx] = 0.0
         drop = counter_uniform(seed, customer[idx], path[idx], r, 1) < p_drop[idx]
-        out[idx[drop]] = time[idx[drop]] + window
+        out[idx[drop]] = np.minimum(time[idx[drop]] + window, max_days)
         # the cap is checked on the purchase time, dropped or not
         over = time[idx] > max_days
         out[idx[over]] = max_days

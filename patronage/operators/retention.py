@@ -83,22 +83,19 @@ def priority_summary(priorities: DataFrame) -> DataFrame:
     )
 
 
-def retention_budget(priorities: DataFrame, share: float = 0.2, total_customers: Column | None = None) -> DataFrame:
-    """The highest-priority customers up to ``share`` of the customer base.
+def rank_priorities(priorities: DataFrame) -> DataFrame:
+    """Number all customers by ``prioritize_score``, highest first, equal scores by smaller customer id.
 
-    Ranks are global (see ``ranking``) and ties share a rank: a customer is
-    kept when its rank is within ``floor(share * customers)``, so a tie at
-    the boundary is kept whole rather than cut arbitrarily.
+    ``priorities`` must be materialised, as it is read more than once.
     """
     ranked = count_below_and_above(priorities, "prioritize_score")
-    base = ranked.agg(F.count(F.lit(1)).alias("_n"))
-    limit = F.floor(F.lit(float(share)) * F.col("_n"))
-    return (
-        ranked.crossJoin(F.broadcast(base))
-        .withColumn("priority_rank", (F.col("n_above") + 1).cast("int"))
-        .where(F.col("priority_rank") <= limit)
-        .drop("n_below", "n_above", "n_total", "_n")
-    )
+    among_equals = F.row_number().over(Window.partitionBy("prioritize_score").orderBy("customer_id"))
+    return ranked.withColumn("priority_rank", (F.col("n_above") + among_equals).cast("long")).drop("n_below", "n_above", "n_total")
+
+
+def retention_budget(priorities: DataFrame, total_customers: int, share: float = 0.2) -> DataFrame:
+    """The highest-priority customers up to ``share`` of the ``total_customers`` of the customer base."""
+    return rank_priorities(priorities).where(F.col("priority_rank") <= int(share * total_customers + 1e-9))
 
 
 LIFE_BUCKETS = ("At-Risk", "Stable", "Valued", "VIP")

@@ -109,7 +109,20 @@ def retention_priority(spark: SparkSession, data_dir: str, s: AnalysisSettings =
     cov = stable(features.survival_covariates(lines, s.cutoff, s.inactivity_days, s.home_country))
     hazard = survival_jobs.report_model(cov)
     out = retention_targets(lines, s, value_jobs.REPORT_BGNBD, value_jobs.REPORT_GAMMA_GAMMA, hazard, cov=cov)
-    return out.select("customer_id", "clv", "churn_probability", "prioritize_score")
+    ranked = retention.rank_priorities(stable(out.select("customer_id", "clv", "churn_probability", "prioritize_score")))
+    return ranked.orderBy("priority_rank")
+
+
+def retention_budget(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT, share: float = 0.2) -> DataFrame:
+    """Active customers with the highest value at risk, up to a share of all customers, under the report models."""
+    lines = invoice_lines(spark, data_dir)
+    cov = stable(features.survival_covariates(lines, s.cutoff, s.inactivity_days, s.home_country))
+    hazard = survival_jobs.report_model(cov)
+    out = retention_targets(lines, s, value_jobs.REPORT_BGNBD, value_jobs.REPORT_GAMMA_GAMMA, hazard, cov=cov)
+    chance = F.when(F.col("churn_probability") < 1e-12, 0.0).otherwise(F.col("churn_probability"))
+    scored = out.select("customer_id", "clv", chance.alias("churn_prob"), (F.col("clv") * chance).alias("prioritize_score"))
+    kept = retention.retention_budget(stable(scored), cov.count(), share)
+    return kept.select("priority_rank", "customer_id", "clv", "churn_prob", F.col("prioritize_score").alias("priority_score"))
 
 
 def retention_targeting_job(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT, share: float = 0.2) -> DataFrame:
@@ -120,8 +133,8 @@ def retention_targeting_job(spark: SparkSession, data_dir: str, s: AnalysisSetti
     gg = value.fit_spend_model(rfm_table)
     cov = stable(features.survival_covariates(lines, s.cutoff, s.inactivity_days, s.home_country))
     hazard = survival_jobs.fit_served_model(cov)
-    priorities = retention_targets(lines, s, bg, gg, hazard, rfm_table, cov)
-    return retention.retention_budget(priorities, share).select(
+    priorities = stable(retention_targets(lines, s, bg, gg, hazard, rfm_table, cov))
+    return retention.retention_budget(priorities, cov.count(), share).select(
         "customer_id", "clv", "churn_probability", "prioritize_score", "priority_rank"
     )
 

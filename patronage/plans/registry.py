@@ -85,6 +85,7 @@ JOBS.update(
         "expected_lifetime_job": _lifetime.expected_lifetime_job,
         "segmentation_job": _lifetime.segmentation_job,
         "retention_priority": _lifetime.retention_priority,
+        "retention_budget": _lifetime.retention_budget,
         "retention_targeting_job": _lifetime.retention_targeting_job,
     }
 )

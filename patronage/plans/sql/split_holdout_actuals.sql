@@ -16,7 +16,7 @@ GROUP BY tr.split_id, tr.customer_id
 UNION ALL
 SELECT s.split_id, NULL::BIGINT, coalesce(x.p, 0), CAST(coalesce(x.r, 0) AS DECIMAL(38,4))
 FROM backtest_splits s LEFT JOIN (
-  SELECT h.split_id, CAST(sum(1) FILTER (WHERE true) AS BIGINT) AS lines_unused, count(DISTINCT (h.customer_id, h.invoice_no)) AS p, sum(h.revenue) AS r
+  SELECT h.split_id, count(DISTINCT h.invoice_no) AS p, sum(h.revenue) AS r
   FROM h ANTI JOIN tr ON tr.split_id = h.split_id AND tr.customer_id = h.customer_id
   GROUP BY h.split_id
 ) x ON x.split_id = s.split_id

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_LIMIT = 1000
 HARD_LIMIT = 10_000
+_OWN_LIMIT = re.compile(r"\bLIMIT\s+(ALL|\d+)(\s+OFFSET\s+\d+)?\s*$", re.I)
 _LEADING = re.compile(r"^\s*(--[^\n]*\n\s*|/\*.*?\*/\s*)*", re.S)
 
 
@@ -28,5 +29,6 @@ def run_query(spark: SparkSession, text: str, limit: int = DEFAULT_LIMIT, max_ro
     head = body.split(None, 1)[0].upper() if body else ""
     if head not in ("SELECT", "WITH") or ";" in body:
         raise ValueError("only a single SELECT or WITH statement is allowed")
-    df = spark.sql(body)
-    return df.limit(min(int(limit), int(max_rows)))
+    # as a subquery it can only read: the parser refuses WITH ... INSERT there
+    df = spark.sql(f"SELECT * FROM (\n{body}\n)")
+    return df.limit(int(max_rows) if _OWN_LIMIT.search(body) else min(int(limit), int(max_rows)))

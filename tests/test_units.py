@@ -282,10 +282,68 @@ def test_sql_runner_guard_and_limits(spark):
 def test_retention_budget_size_and_ties(spark):
     from patronage.operators import retention
 
-    # made-up priorities: 10 customers, two tied at the budget boundary
+    # made-up priorities: 10 scored customers, two of them tied
     scores = [9.0, 8.0, 7.0, 6.0, 5.0, 5.0, 3.0, 2.0, 1.0, 0.5]
     pr = spark.createDataFrame([(i, s) for i, s in enumerate(scores)], "customer_id long, prioritize_score double")
-    picked = {r["customer_id"]: r["priority_rank"] for r in retention.retention_budget(pr, 0.2).collect()}
-    assert picked == {0: 1, 1: 2}
-    tied = {r["customer_id"]: r["priority_rank"] for r in retention.retention_budget(pr, 0.5).collect()}
-    assert tied == {0: 1, 1: 2, 2: 3, 3: 4, 4: 5, 5: 5}
+
+    def picked(total, share):
+        return {r["customer_id"]: r["priority_rank"] for r in retention.retention_budget(pr, total, share).collect()}
+
+    assert picked(10, 0.2) == {0: 1, 1: 2}
+    assert picked(10, 0.5) == {0: 1, 1: 2, 2: 3, 3: 4, 4: 5}  # equal scores by smaller id
+    assert picked(30, 0.2) == {i: i + 1 for i in range(6)}  # a share of the customer base, not of the scored
+    assert len(picked(100, 0.2)) == 10
+
+
+def test_cutoff_does_not_depend_on_the_session_time_zone(spark):
+    import datetime
+
+    from patronage.functions.dates import as_timestamp
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "Asia/Tokyo", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            for value in ("2021-09-30", datetime.date(2021, 9, 30), datetime.datetime(2021, 9, 30)):
+                assert spark.range(1).select(as_timestamp(value).cast("string")).first()[0] == "2021-09-30 00:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_sql_runner_refuses_writes_and_keeps_the_callers_limit(spark, tmp_path):
+    from pyspark.errors import ParseException
+
+    from patronage.sources import sql
+
+    sql.register_tables(spark, {"many": spark.range(5000)})
+    target = tmp_path / "written"
+    with pytest.raises(ParseException):
+        sql.run_query(spark, f"WITH t AS (SELECT id FROM many) INSERT OVERWRITE DIRECTORY '{target}' USING parquet SELECT id FROM t")
+    assert not target.exists()
+    assert sql.run_query(spark, "SELECT id FROM many LIMIT 3000").count() == 3000
+    assert sql.run_query(spark, "SELECT id FROM many").count() == 1000
+
+
+def test_a_dropout_late_in_the_horizon_ends_at_the_cap():
+    import numpy as np
+
+    from patronage.operators.lifetime import simulate_live_paths
+
+    # buys about every 30 days and always drops out at the first purchase; the cap is 40 days
+    one = np.ones(500)
+    days = simulate_live_paths(1, one.astype(int), np.arange(500), one / 30, one, 0 * one, 90.0, 40.0)
+    assert days.max() <= 90.0 and (days == 40.0).mean() > 0.9
+
+
+def test_shared_invoice_number_counts_once_in_a_split(spark):
+    from patronage.operators.backtest import split_holdout_actuals
+
+    # made-up lines: two customers who are new in the holdout share invoice 7
+    lines = spark.sql(
+        """SELECT invoice_no, 'A' AS stock_code, 'x' AS description, 1L AS quantity, TIMESTAMP_NTZ '2021-02-01 00:00:00' AS invoice_date,
+                  CAST(2 AS DECIMAL(12,4)) AS unit_price, customer_id, 'France' AS country
+           FROM VALUES ('7', 1L), ('7', 2L), ('8', 2L) AS t(invoice_no, customer_id)"""
+    )
+    splits = spark.sql("SELECT 1L AS split_id, TIMESTAMP_NTZ '2021-01-01 00:00:00' AS train_cutoff, TIMESTAMP_NTZ '2021-03-01 00:00:00' AS test_cutoff")
+    (row,) = split_holdout_actuals(lines, splits).collect()
+    assert (row["customer_id"], row["actual_purchases"], float(row["actual_revenue"])) == (None, 2, 6.0)
