@@ -118,9 +118,11 @@ def text_features(w: Words) -> np.ndarray:
 
 def _best_cut(gradient: np.ndarray, weight: np.ndarray, ridge: float) -> tuple[float, int]:
     """Gain and place of the best single cut of a histogram."""
+    if len(gradient) < 2:
+        return 0.0, len(gradient)
     g, h = np.cumsum(gradient), np.cumsum(weight)
     gain = g[:-1] ** 2 / (h[:-1] + ridge) + (g[-1] - g[:-1]) ** 2 / (h[-1] - h[:-1] + ridge) - g[-1] ** 2 / (h[-1] + ridge)
-    return (float(gain.max()), int(gain.argmax()) + 1) if len(gain) else (0.0, 1)
+    return float(gain.max()), int(gain.argmax()) + 1
 
 
 def _tree_1d(gradient: np.ndarray, weight: np.ndarray, ridge: float) -> np.ndarray:
