@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from patronage.functions.dates import as_timestamp, whole_days
 from patronage.operators.cleaning import usable_lines
 from patronage.operators.orders import orders_from_lines
-from patronage.operators.ranking import exact_quantiles
-from patronage.session import bounded_broadcast
+from patronage.operators.ranking import count_below_and_above
+from patronage.session import bounded_broadcast, stable
 
 
 def holdout_actuals(lines: DataFrame, training: DataFrame, train_cutoff, test_cutoff) -> DataFrame:
@@ -174,53 +174,84 @@ def calibrated_errors(scaled: DataFrame, actuals: DataFrame) -> DataFrame:
     )
 
 
+def _value_columns() -> list:
+    """Customers, and mean and total of predicted and actual value, of a group of (clv, actual) rows."""
+    return [
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("clv").alias("mean_clv"),
+        F.sum("clv").alias("total_clv"),
+        F.avg("actual").alias("mean_actual"),
+        F.sum("actual").alias("total_actual"),
+    ]
+
+
+def _with_ratio(groups: DataFrame) -> DataFrame:
+    """Add predicted over actual value, and whether it is within a factor of two."""
+    ratio = F.when(F.col("total_actual") != 0, F.col("total_clv") / F.col("total_actual"))
+    return groups.withColumn("pred_actual_ratio", ratio).withColumn("ratio_ok", F.coalesce(F.col("pred_actual_ratio").between(0.5, 2.0), F.lit(False)))
+
+
+def _value_and_actual(scaled: DataFrame, actuals: DataFrame) -> DataFrame:
+    return scaled.select("customer_id", "clv").join(actuals.select("customer_id", F.col("actual_revenue").cast("double").alias("actual")), "customer_id")
+
+
 def decile_lift(scaled: DataFrame, actuals: DataFrame) -> DataFrame:
-    """Predicted and actual value by CLV decile (1 lowest; null value in decile 1).
+    """Predicted and actual value by decile of predicted value (1 lowest), and for all customers as decile 0.
+
+    Decile edges are the interpolated tenths of the predicted values.  A value
+    is within edge ``k`` exactly if the number of smaller values is at most
+    ``k (n - 1) / 10``, so whole-number positions decide.  If so many customers
+    share a value that two edges coincide, equal values are told apart by
+    customer id.  Customers without a predicted value are in decile 1.
 
-    Deciles use exact value edges (linear interpolation at tenths), bins
-    right-closed; per decile: count, means, sums and actual/predicted ratio.
+    ``actual_rises`` says that the mean actual value is not below that of the
+    decile before; in row 0 each flag says whether it holds for every decile.
     """
-    j = scaled.join(actuals, "customer_id").withColumn("_v", F.col("clv"))
-    edges = exact_quantiles(j, "_v", [i / 10 for i in range(1, 10)])
-    e = [F.col(f"q{i}") for i in range(9)]
-    dec = F.lit(10)
-    for i in range(8, -1, -1):
-        dec = F.when(F.col("_v") <= e[i], F.lit(i + 1)).otherwise(dec)
-    dec = F.when(F.col("_v").isNull(), F.lit(1)).otherwise(dec)
-    per = j.crossJoin(F.broadcast(edges)).withColumn("decile", dec).groupBy("decile").agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.avg("clv").alias("mean_pred"),
-        F.avg(F.col("actual_revenue").cast("double")).alias("mean_actual"),
-        F.sum("clv").alias("sum_pred"),
-        F.sum(F.col("actual_revenue").cast("double")).alias("sum_actual"),
-    )
-    w = Window.orderBy("decile")
-    # ten rows at most: an unpartitioned window is fine here
-    return per.withColumn("ratio", F.try_divide(F.col("sum_actual"), F.col("sum_pred"))).withColumn(
-        "actual_rises", F.coalesce(F.col("mean_actual") >= F.lag("mean_actual").over(w), F.lit(True))
-    ).withColumn("ratio_ok", F.col("ratio").between(0.5, 2.0))
+    # read by the ranking and again below
+    ranked = count_below_and_above(stable(_value_and_actual(scaled, actuals)), "clv")
+    gaps = F.greatest(F.col("n_total") - 1, F.lit(1))
+    last = F.col("n_total") - F.col("n_above") - 1
+    edge = F.ceil(F.col("n_below") * 10 / gaps)  # first edge that the value reaches
+    spans_two_edges = (edge <= 9) & ((edge + 1) * gaps <= 10 * last)
+    shared = ranked.agg(F.coalesce(F.bool_or(spans_two_edges), F.lit(False)).alias("shared"))
+    among_equals = F.row_number().over(Window.partitionBy("clv").orderBy("customer_id")) - 1
+    position = F.col("n_below") + F.when(F.col("shared"), among_equals).otherwise(0)
+    decile = F.when(F.col("clv").isNull(), 1).otherwise(F.greatest(F.lit(1), F.ceil(position * 10 / gaps)))
+    placed = ranked.crossJoin(F.broadcast(shared)).withColumn("decile", decile.cast("int"))
+    # ten rows at most from here on
+    before = F.lag("mean_actual").over(Window.orderBy("decile"))
+    per = _with_ratio(placed.groupBy("decile").agg(*_value_columns())).withColumn("actual_rises", F.coalesce(F.col("mean_actual") >= before, F.lit(True)))
+    flags = per.agg(F.bool_and("ratio_ok").alias("ratio_ok"), F.bool_and("actual_rises").alias("actual_rises"))
+    everyone = _with_ratio(placed.agg(*_value_columns())).drop("ratio_ok").crossJoin(flags).withColumn("decile", F.lit(0))
+    return per.unionByName(everyone)
 
 
 def segment_calibration(scaled: DataFrame, actuals: DataFrame, segments: DataFrame) -> DataFrame:
     """Predicted against actual value per behaviour segment, one grouping-sets pass."""
-    j = scaled.join(actuals, "customer_id").join(
-        segments.select("customer_id", "buyer_segment", "tenure_segment", "market_segment"), "customer_id"
-    )
     dims = ["buyer_segment", "tenure_segment", "market_segment"]
-    g = j.groupingSets([[d] for d in dims], *dims).agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.sum("clv").alias("sum_pred"),
-        F.sum(F.col("actual_revenue").cast("double")).alias("sum_actual"),
-        *[F.grouping(d).alias(f"_g_{d}") for d in dims],
-    )
-    dimension = F.lit(None).cast("string")
-    value = F.lit(None).cast("string")
-    for d in dims:
-        dimension = F.when(F.col(f"_g_{d}") == 0, F.lit(d)).otherwise(dimension)
-        value = F.when(F.col(f"_g_{d}") == 0, F.col(d)).otherwise(value)
-    ratio = F.try_divide(F.col("sum_actual"), F.col("sum_pred"))
-    return g.select(
-        dimension.alias("dimension"), value.alias("segment"), "customers", "sum_pred", "sum_actual", ratio.alias("ratio")
-    ).withColumn("ratio_ok", F.col("ratio").between(0.5, 2.0))
+    joined = _value_and_actual(scaled, actuals).join(segments.select("customer_id", *dims), "customer_id")
+    groups = joined.groupingSets([[d] for d in dims], *dims).agg(*_value_columns(), *[F.grouping(d).alias(f"_g_{d}") for d in dims])
+    dimension = F.coalesce(*[F.when(F.col(f"_g_{d}") == 0, F.lit(d)) for d in dims])
+    segment = F.coalesce(*[F.when(F.col(f"_g_{d}") == 0, F.col(d)) for d in dims])
+    values = ["customers", "mean_clv", "total_clv", "mean_actual", "total_actual"]
+    return _with_ratio(groups.select(dimension.alias("dimension"), segment.alias("segment"), *values))
+
 
+def churn_outcomes(predictions: DataFrame, later_lines: DataFrame) -> DataFrame:
+    """Predicted against observed churn per risk bucket, and for all customers.
 
+    ``predictions`` has ``customer_id``, ``risk_bucket`` and
+    ``churn_probability``; a customer without any of the ``later_lines`` has
+    lapsed.  The Brier score is the mean squared error of the probability.
+    """
+    buyers = later_lines.select("customer_id", F.lit(0).alias("lapsed")).distinct()
+    known = predictions.join(buyers, "customer_id", "left").withColumn("lapsed", F.coalesce("lapsed", F.lit(1)))
+    figures = [
+        F.count(F.lit(1)).alias("customers"),
+        F.coalesce(F.sum("lapsed"), F.lit(0)).alias("lapsed_customers"),
+        F.avg("churn_probability").alias("mean_predicted"),
+        F.avg("lapsed").alias("observed_rate"),
+        F.avg((F.col("churn_probability") - F.col("lapsed")) ** 2).alias("brier_score"),
+    ]
+    per_bucket = known.groupBy("risk_bucket").agg(*figures)
+    return per_bucket.unionByName(known.agg(*figures).withColumn("risk_bucket", F.lit("All")))

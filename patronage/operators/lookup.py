@@ -43,3 +43,20 @@ def resolve_requests(requests: DataFrame, known: DataFrame) -> DataFrame:
 def filter_by_customer_ids(result: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of a result table for the requested ids (a semi join, so large id lists work)."""
     return result.join(ids.select("customer_id").distinct(), "customer_id", "left_semi")
+
+
+def requested_results(requests: DataFrame, known: DataFrame, values: DataFrame, risks: DataFrame) -> DataFrame:
+    """One row per request and customer it names, with the results that its mode asks for.
+
+    ``values`` (``clv``, ``pred_purchases``) answer mode ``value``; ``risks``
+    (``risk_score``, ``risk_rank``, ``risk_bucket``) answer mode ``risk``.
+    Customers who are missing or already churned have no results.
+    """
+    asked = resolve_requests(requests, known).where(F.col("customer_id").isNotNull()).select("request_id", "customer_id", "status").distinct()
+    asked = asked.join(requests.select("request_id", "mode"), "request_id")
+    wanted = F.when(F.col("status") == "found", F.col("mode"))
+    joined = asked.withColumn("_wanted", wanted).join(values.select("customer_id", "clv", "pred_purchases"), "customer_id", "left")
+    joined = joined.join(risks.select("customer_id", "risk_score", "risk_rank", "risk_bucket"), "customer_id", "left")
+    shown = [F.when(F.col("_wanted") == "value", F.col(c)).alias(c) for c in ("clv", "pred_purchases")]
+    shown += [F.when(F.col("_wanted") == "risk", F.col(c)).alias(c) for c in ("risk_score", "risk_rank", "risk_bucket")]
+    return joined.select("request_id", "customer_id", "mode", "status", *shown)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.functions.dates import as_timestamp
 from patronage.operators.cleaning import clean_transactions, usable_lines
 
 
@@ -78,3 +79,32 @@ def entity_counts(lines: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("stock_code").alias("products"),
     )
+
+
+def cohort_retention(lines: DataFrame, cutoff) -> DataFrame:
+    """Customers who buy again, and their revenue, in each month after the month of their first purchase.
+
+    Every cohort has a row for each month up to the cutoff's, also for those without a purchase.
+    """
+    month = F.to_date(F.date_trunc("month", F.col("invoice_date")))
+    active = usable_lines(lines, cutoff).groupBy("customer_id", month.alias("month")).agg(F.sum("revenue").alias("revenue"))
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+
+    def months_to(end: Column) -> Column:
+        return F.months_between(end, "cohort_month").cast("int")
+
+    per = active.withColumn("cohort_month", cohort).groupBy("cohort_month", months_to(F.col("month")).alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").cast("decimal(38,4)").alias("revenue")
+    )
+    last = F.trunc(as_timestamp(cutoff).cast("date"), "month")
+    sizes = per.where("months_since = 0").select("cohort_month", F.col("active_customers").alias("cohort_size"))
+    grid = sizes.select("*", F.explode(F.sequence(F.lit(0), months_to(last))).alias("months_since"))
+    customers = F.coalesce("active_customers", F.lit(0)).cast("long")
+    return grid.join(per, ["cohort_month", "months_since"], "left").select(
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        customers.alias("active_customers"),
+        (customers / F.col("cohort_size")).alias("retention_rate"),
+        F.coalesce("revenue", F.lit(0).cast("decimal(38,4)")).alias("revenue"),
+    )

@@ -98,6 +98,21 @@ def retention_budget(priorities: DataFrame, total_customers: int, share: float =
     return rank_priorities(priorities).where(F.col("priority_rank") <= int(share * total_customers + 1e-9))
 
 
+def extremes(values: DataFrame, group: str, value: str = "value", n: int = 10, names: tuple[str, str] = ("highest", "lowest")) -> DataFrame:
+    """The ``n`` highest and ``n`` lowest customers of each group, with ``direction`` and ``rank``.
+
+    Equal values go by smaller customer id and nulls come last, in both
+    directions.  Spark keeps only the first ``n`` rows of a group in every
+    task before it compares them across tasks.
+    """
+
+    def first(direction: str, order: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(group).orderBy(order, "customer_id")).cast("int")
+        return values.withColumn("rank", place).where(F.col("rank") <= n).withColumn("direction", F.lit(direction))
+
+    return first(names[0], F.desc_nulls_last(value)).unionByName(first(names[1], F.asc_nulls_last(value)))
+
+
 LIFE_BUCKETS = ("At-Risk", "Stable", "Valued", "VIP")
 
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from patronage.functions import special
 from patronage.operators import backtest, features, segments, value
+from patronage.operators.cleaning import usable_lines
 from patronage.operators.value import BgNbdModel, GammaGammaModel
+from patronage.plans import survival as survival_jobs
 from patronage.plans import value as value_jobs
 from patronage.plans.settings import DEFAULT, AnalysisSettings
 from patronage.session import stable
@@ -72,7 +74,7 @@ def clv_scaled_to_targets(
 
 
 def _long(df: DataFrame, section: str, key: str | None = None) -> DataFrame:
-    metrics = [c for c in df.columns if c != key and dict(df.dtypes)[c] not in ("string", "boolean")]
+    metrics = [c for c in df.columns if c != key and dict(df.dtypes)[c] != "string"]  # flags become 1 and 0
     k = F.col(key).cast("string") if key else F.lit(None).cast("string")
     return df.select(
         F.lit(section).alias("section"),
@@ -110,6 +112,30 @@ def clv_holdout_backtest(spark: SparkSession, data_dir: str, s: AnalysisSettings
     return out
 
 
+def decile_lift(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
+    """Whether customers forecast to be worth more really were, by decile of forecast value, under the report models."""
+    lines = invoice_lines(spark, data_dir)
+    training = stable(features.rfm(lines, s.cutoff))
+    _, scaled, actuals = scaled_forecast(lines, s.cutoff, s.holdout_end, value_jobs.REPORT_BGNBD, value_jobs.REPORT_GAMMA_GAMMA, training)
+    return backtest.decile_lift(scaled, actuals)
+
+
+def segment_calibration(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
+    """Behaviour segments whose value is forecast too high or too low, under the report models."""
+    lines = invoice_lines(spark, data_dir)
+    training = stable(features.rfm(lines, s.cutoff))
+    _, scaled, actuals = scaled_forecast(lines, s.cutoff, s.holdout_end, value_jobs.REPORT_BGNBD, value_jobs.REPORT_GAMMA_GAMMA, training)
+    return backtest.segment_calibration(scaled, actuals, segments.behaviour_segments(training, features.primary_country(lines)))
+
+
+def churn_backtest(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
+    """Fit the hazard model at the cutoff and compare its churn probabilities with who then stopped buying."""
+    cov = survival_jobs.covariates(spark, data_dir, s)
+    predictions = survival_jobs.active_predictions(cov, survival_jobs.fit_served_model(cov), s.churn_horizon_days)
+    horizon_end = s.cutoff + dt.timedelta(days=s.churn_horizon_days)
+    return backtest.churn_outcomes(predictions, usable_lines(invoice_lines(spark, data_dir), horizon_end, s.cutoff))
+
+
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit and evaluate the value models on every split of the split table, all splits together.
 

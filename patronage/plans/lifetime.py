@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,3 +156,66 @@ def segment_examples(spark: SparkSession, data_dir: str, s: AnalysisSettings = D
 def priority_summary(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
     """Count, mean, largest and smallest retention priority under the report models."""
     return retention.priority_summary(retention_priority(spark, data_dir, s))
+
+
+def fitted_priority_summary(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
+    """Headline figures of retention priority when value and churn models are freshly fitted."""
+    lines = invoice_lines(spark, data_dir)
+    rfm_table = stable(features.rfm(lines, s.cutoff))
+    cov = survival_jobs.covariates(spark, data_dir, s)
+    values = value.clv_calibrated(rfm_table, value.fit_bgnbd(rfm_table), value.fit_spend_model(rfm_table), s.churn_horizon_days)
+    active = survival_jobs.active_predictions(cov, survival_jobs.fit_served_model(cov), s.churn_horizon_days)
+    return retention.retention_priority(values, active).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("prioritize_score").alias("mean_priority"),
+        F.max("prioritize_score").alias("max_priority"),
+        F.min("prioritize_score").alias("min_priority"),
+        F.coalesce(F.sum("prioritize_score"), F.lit(0.0)).alias("value_at_risk"),
+    )
+
+
+def customer_profile(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
+    """Tenure, orders, value, churn risk and expected remaining lifetime of every active customer, under the report models."""
+    lines = invoice_lines(spark, data_dir)
+    cov = survival_jobs.covariates(spark, data_dir, s)
+    active = survival_jobs.active_predictions(cov, survival_jobs.report_model(cov), s.churn_horizon_days)
+    erl = remaining_lifetime(lines, s, value_jobs.REPORT_BGNBD).select("customer_id", F.col("erl_days").alias("expected_remaining_life_days"))
+    known = cov.select("customer_id", "n_orders", "product_diversity")
+    joined = active.join(known, "customer_id").join(value_jobs.clv_calibrated(spark, data_dir, s).select("customer_id", "clv"), "customer_id", "left")
+    return joined.join(erl, "customer_id", "left").select(
+        "customer_id",
+        "t0",
+        F.col("n_orders").cast("double").alias("n_orders"),
+        F.col("product_diversity").cast("double").alias("product_diversity"),
+        "risk_score",
+        "risk_bucket",
+        "churn_probability",
+        "clv",
+        "expected_remaining_life_days",
+    )
+
+
+def customer_rankings(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT, n: int = 10) -> DataFrame:
+    """The highest and lowest customers by churn risk, churn probability, retention priority and lifetime value."""
+    rfm_table = stable(features.rfm(invoice_lines(spark, data_dir), s.cutoff))
+    cov = survival_jobs.covariates(spark, data_dir, s)
+    active = survival_jobs.active_predictions(cov, survival_jobs.report_model(cov), s.churn_horizon_days)
+    served = [value.clv_calibrated(rfm_table, value_jobs.REPORT_BGNBD, value_jobs.REPORT_GAMMA_GAMMA, days) for days in (s.churn_horizon_days, s.clv_horizon_days)]
+    measures = {
+        "risk_score": active.select("customer_id", F.col("risk_score").alias("value")),
+        "churn_probability": active.select("customer_id", F.col("churn_probability").alias("value")),
+        "priority_score": retention.retention_priority(served[0], active).select("customer_id", F.col("prioritize_score").alias("value")),
+        "clv": served[1].select("customer_id", F.col("clv").alias("value")),
+    }
+    tables = [table.select(F.lit(name).alias("measure"), "customer_id", "value") for name, table in measures.items()]
+    ranked = retention.extremes(stable(reduce(DataFrame.unionByName, tables)), "measure", n=n)
+    return ranked.select("measure", "direction", "rank", "customer_id", "value")
+
+
+def lifetime_extremes(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT, n: int = 10) -> DataFrame:
+    """Who is expected to leave soonest and who to stay longest, with the expected date of churn."""
+    erl = remaining_lifetime(invoice_lines(spark, data_dir), s, value_jobs.REPORT_BGNBD)
+    staying = stable(erl.where("erl_days > 0").select("customer_id", "erl_days", F.lit(0).alias("everyone")))
+    ranked = retention.extremes(staying, "everyone", "erl_days", n, ("longest", "soonest"))
+    churn_date = F.date_add(F.lit(s.cutoff.date()), F.floor("erl_days").cast("int"))
+    return ranked.select("direction", "rank", "customer_id", "erl_days", churn_date.alias("expected_churn_date"))

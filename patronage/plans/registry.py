@@ -139,3 +139,19 @@ JOBS.update(
 )
 
 JOBS.update({"clv_job": _value.clv_job, "clv_job_summary": _value.clv_job_summary})
+
+JOBS.update(
+    {
+        "decile_lift": _backtest.decile_lift,
+        "segment_calibration": _backtest.segment_calibration,
+        "churn_backtest": _backtest.churn_backtest,
+        "fitted_churn_summary": _survival.fitted_churn_summary,
+        "risk_bucket_sample": _survival.risk_bucket_sample,
+        "fitted_priority_summary": _lifetime.fitted_priority_summary,
+        "customer_profile": _lifetime.customer_profile,
+        "customer_rankings": _lifetime.customer_rankings,
+        "lifetime_extremes": _lifetime.lifetime_extremes,
+        "cohort_retention": _reports.cohort_retention,
+        "lookup_results": _reports.lookup_results,
+    }
+)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators import features, lookup, profile, reports, sampling, segments
+from patronage.plans import survival as survival_jobs
+from patronage.plans import value as value_jobs
 from patronage.plans.settings import DEFAULT, AnalysisSettings
 from patronage.sources.tables import invoice_lines, read_table
 
@@ -88,3 +90,17 @@ def interpurchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.mean_interpurchase_days(features.interpurchase_interval(invoice_lines(spark, data_dir)))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
+    """How well each month's new customers stay."""
+    return reports.cohort_retention(invoice_lines(spark, data_dir), s.cutoff)
+
+
+def lookup_results(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
+    """Lifetime value or churn risk of the customers that each lookup request names, under the report models."""
+    cov = survival_jobs.covariates(spark, data_dir, s)
+    return lookup.requested_results(
+        read_table(spark, data_dir, "lookup_requests"),
+        cov.select("customer_id", "event"),
+        value_jobs.clv_calibrated(spark, data_dir, s),
+        survival_jobs.risk_scores(spark, data_dir, s),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators import features, retention, survival
+from patronage.operators import features, retention, sampling, survival
 from patronage.operators.survival import CoxModel
 from patronage.plans.settings import DEFAULT, AnalysisSettings
 from patronage.session import stable
@@ -129,3 +129,34 @@ def churn_probability_job(spark: SparkSession, data_dir: str, s: AnalysisSetting
     """Fit the hazard model, build its baseline and score churn over the horizon."""
     cov = covariates(spark, data_dir, s)
     return churn_table(cov, fit_served_model(cov), s.churn_horizon_days)
+
+
+def active_predictions(cov: DataFrame, model: CoxModel, horizon: int) -> DataFrame:
+    """Risk score, percentile and bucket, and churn probability over the horizon, of every active customer.
+
+    Probabilities under 1e-12 count as 0.  The table is materialised, as its users read it more than once.
+    """
+    chance = F.col("churn_probability")
+    churn = churn_table(cov, model, horizon).withColumn("churn_probability", F.when(chance < 1e-12, 0.0).otherwise(chance))
+    return stable(_risk_scores(cov, model).select("customer_id", "risk_score", "risk_percentile", "risk_bucket").join(churn, "customer_id"))
+
+
+def fitted_churn_summary(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
+    """Headline churn figures of the active customers from a freshly fitted hazard model, as one row."""
+    cov = covariates(spark, data_dir, s)
+    active = active_predictions(cov, fit_served_model(cov), s.churn_horizon_days)
+    churned = cov.agg(F.count_if(F.col("event") == 1).alias("already_churned"))
+    chances = retention.churn_summary(active).drop("n")
+    return retention.risk_summary(active).crossJoin(churned).crossJoin(chances).select(
+        "n", "already_churned", "mean_score", "max_score", "n_high", "n_medium", "n_low",
+        "mean_p", "median_p", "min_p", "max_p", "mean_survival_t0", "mean_survival_t0_plus_x",
+    )
+
+
+def risk_bucket_sample(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT, per_bucket: int = 5) -> DataFrame:
+    """A reproducible random sample of active customers from each risk bucket, with their covariates."""
+    sample = sampling.sample_per_stratum(risk_scores(spark, data_dir, s), "risk_bucket", per_bucket, s.seed)
+    known = features.scoring_features(invoice_lines(spark, data_dir), s.cutoff)
+    return sample.join(known, "customer_id").select(
+        "customer_id", "risk_bucket", "risk_score", "risk_percentile", "n_orders", "log_monetary_value", "product_diversity"
+    )
