@@ -110,15 +110,21 @@ def split_holdout_actuals(lines: DataFrame, splits: DataFrame, training: DataFra
 
 
 def holdout_errors(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
-    """Unscaled errors: purchase MAE/RMSE over all customers, order-value MAE over eligible buyers."""
+    """Unscaled errors: purchases over all customers, order values over eligible buyers.
+
+    Eligible are customers who bought in the holdout and whose order value the
+    spend model predicts, i.e. repeat buyers; others only have a fallback value.
+    """
     j = predictions.join(actuals, "customer_id")
     diff = F.col("pred_purchases") - F.col("actual_purchases")
-    buyer = (F.col("actual_purchases") > 0) & F.col("pred_aov").isNotNull()
+    buyer = (F.col("actual_purchases") > 0) & (F.col("frequency") > 0) & (F.col("monetary_value") > 0)
     return j.agg(
         F.count(F.lit(1)).alias("customers"),
         F.avg(F.abs(diff)).alias("purchase_mae"),
         F.sqrt(F.avg(diff * diff)).alias("purchase_rmse"),
         F.avg(F.when(buyer, F.abs(F.col("pred_aov") - F.col("actual_aov")))).alias("aov_mae"),
+        F.avg(F.when(buyer, F.col("pred_aov"))).alias("mean_pred_aov"),
+        F.avg(F.when(buyer, F.col("actual_aov"))).alias("mean_actual_aov"),
         F.avg("pred_purchases").alias("mean_pred_purchases"),
         F.avg("actual_purchases").alias("mean_actual_purchases"),
         F.stddev_samp("pred_purchases").alias("std_pred_purchases"),

@@ -157,7 +157,7 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         bg = value.fit_bgnbd_groups(train, "split_id")
         gg = value.fit_gamma_gamma_groups(train, "split_id")
-    except Exception as exc:
+    except ValueError as exc:  # too little data to fit; anything else is an error of the job
         bg, gg = {}, {}
         status = {sid: f"skipped: fit failed ({type(exc).__name__})" for sid in eligible}
     fitted = [sid for sid in eligible if sid in bg and sid in gg]

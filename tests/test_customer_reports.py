@@ -69,3 +69,14 @@ def test_lookup_results_follow_the_mode(spark):
         (2, 9): ("already_churned", None, None, None, None, None),
         (3, 7): ("found", None, None, None, None, None),
     }
+
+
+def test_order_value_errors_leave_out_one_time_buyers(spark):
+    predicted = spark.createDataFrame(
+        [(1, 2.0, 10.0, 1.0, 12.0), (2, 1.0, 99.0, 0.0, None), (3, 0.0, 50.0, 3.0, 50.0)],
+        "customer_id long, pred_purchases double, pred_aov double, frequency double, monetary_value double",
+    )
+    actual = spark.createDataFrame([(1, 1, 14.0), (2, 1, 5.0), (3, 0, 0.0)], "customer_id long, actual_purchases long, actual_aov double")
+    got = backtest.holdout_errors(predicted, actual).first()
+    assert (got["customers"], got["aov_mae"], got["mean_pred_aov"], got["mean_actual_aov"]) == (3, 4.0, 10.0, 14.0)
+    assert got["purchase_mae"] == pytest.approx(1 / 3)
