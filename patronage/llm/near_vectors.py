@@ -3,9 +3,10 @@
 Each tree splits the vectors again and again at a random direction, until a
 leaf is expected to hold about ``leaf_rows``.  Vectors close to a split go to
 both sides (spill), and many trees make it unlikely that two near vectors never
-share a leaf.  Leaves are compared whole, by matrix products; a leaf that many
-alike vectors fill is cut into blocks, and each pair of blocks is one task's
-work.
+share a leaf.  Where many pairs are near, a split would part them whatever its
+direction, so such a node stays whole and becomes a leaf of any size.  Leaves
+are compared whole, by matrix products; a leaf that many alike vectors fill is
+cut into blocks, and each pair of blocks is one task's work.
 
 A pair that meets in several leaves is counted in the first of them only, so
 link counts are exact for the pairs found, and no pair ever leaves its task:
@@ -29,19 +30,24 @@ from patronage.llm.tables import with_python, written
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Splits are placed by the medians of at most ``sample_rows`` vectors; every vector is indexed."""
+    """Splits are placed by the medians of at most ``sample_rows`` vectors; every vector is indexed.
+
+    A node is not split if ``alike`` or more of its sampled pairs are near:
+    comparing it whole then costs at most ``1 / alike`` comparisons a link.
+    """
 
     trees: int = 8
     leaf_rows: int = 500
     block_rows: int = 1000
     spill: float = 0.01
     sample_rows: int = 20_000
+    alike: float = 0.25
     seed: int = 11
 
 
 @dataclass(frozen=True)
 class ProjectionTree:
-    """One direction per level, and one threshold for each node of the level."""
+    """One direction per level, and one threshold for each node of the level; all rows are below an infinite one."""
 
     directions: np.ndarray
     thresholds: tuple[np.ndarray, ...]
@@ -57,20 +63,37 @@ class ProjectionTree:
         return rows, nodes
 
 
-def grow_tree(sample: np.ndarray, depth: int, random: np.random.Generator) -> ProjectionTree:
-    """Split the sample at its medians; a node that no sampled vector reaches splits at 0."""
+def near_share(vectors: np.ndarray, least: float) -> float:
+    """Share of pairs whose cosine is ``least`` or more, among the first vectors; 0 for too few to tell."""
+    n = min(len(vectors), 64)
+    if n < 8:
+        return 0.0
+    return (np.count_nonzero(vectors[:n] @ vectors[:n].T >= least) - n) / (n * (n - 1))
+
+
+def grow_tree(sample: np.ndarray, depth: int, random: np.random.Generator, least: float, alike: float) -> ProjectionTree:
+    """Split the sample, which is in random order, at its medians.
+
+    A node that no sampled vector reaches splits at 0, and one where the share
+    ``alike`` of all pairs is near does not split.
+    """
     directions = random.normal(size=(depth, sample.shape[1]))
     directions /= np.maximum(np.linalg.norm(directions, axis=1, keepdims=True), 1e-12)
     nodes, thresholds = np.zeros(len(sample), dtype=np.int64), []
+    whole = np.zeros(1, dtype=bool)
     for level in range(depth):
         along = sample @ directions[level]
-        order = np.lexsort((along, nodes))
+        order, members = np.lexsort((along, nodes)), np.argsort(nodes, kind="stable")
         first = np.searchsorted(nodes[order], np.arange(2**level + 1))
         cuts = np.zeros(2**level)
         filled = np.flatnonzero(np.diff(first))
         cuts[filled] = along[order][(first[filled] + first[filled + 1]) // 2]
+        for node in filled[~whole[filled]]:
+            whole[node] = near_share(sample[members[first[node] : first[node + 1]][:64]], least) >= alike
+        cuts[whole] = np.inf
         thresholds.append(cuts)
         nodes = 2 * nodes + (along >= cuts[nodes])
+        whole = np.repeat(whole, 2)
     return ProjectionTree(directions, tuple(thresholds))
 
 
@@ -147,7 +170,7 @@ def near_duplicate_vectors(
     depth = max(0, int(np.ceil(np.log2(max(1, count) / settings.leaf_rows))))
     sample = nodes.orderBy("node").limit(settings.sample_rows).select("vector").toArrow().column("vector").combine_chunks()
     random = np.random.default_rng(settings.seed)
-    trees = [grow_tree(_unit(sample), depth, random) for _ in range(settings.trees)] if count else []
+    trees = [grow_tree(_unit(sample), depth, random, least, settings.alike) for _ in range(settings.trees)] if count else []
     places = with_python(nodes).mapInArrow(_place(trees, settings.spill), "node long, copies long, first_id " + key + ", vector array<double>, leaves array<long>")
     entries = written(places.select("node", "copies", "vector", "leaves")).withColumn("leaf", F.explode("leaves"))
     blocks = entries.groupBy("leaf").agg(F.ceil(F.count("*") / settings.block_rows).alias("blocks"))

@@ -36,6 +36,18 @@ def test_vector_links_equal_all_pairs(spark):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_links_of_a_large_alike_group_survive_deep_trees(spark):
+    draw = np.random.default_rng(4)
+    centre = draw.normal(size=64)
+    alike = np.sqrt(0.92) * centre / np.linalg.norm(centre) + np.sqrt(0.08 / 64) * draw.normal(size=(1500, 64))
+    vectors = np.concatenate([alike, draw.normal(size=(3000, 64))])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = near_duplicate_vectors(table, settings=ForestSettings(leaf_rows=8))  # trees of depth 10
+    want = (vectors @ vectors.T >= 0.9).sum() - len(vectors)
+    assert 0.9 * want <= sum(r.n_links for r in found.collect()) <= want
+
+
 def test_audit_finds_each_damaged_record(spark):
     draw = random.Random(5)
     rows, offset = [], 0
