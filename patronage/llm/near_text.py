@@ -1,7 +1,7 @@
 """Near-duplicate documents by SetSketch registers.
 
-A document's set holds its distinct two-word shingles.  Each of the sketch's
-registers keeps the minimum of an exponentially distributed hash over the
+A document's set holds its distinct shingles, runs of a few words.  Each of
+the sketch's registers keeps the minimum of an exponentially distributed hash over the
 set, on a truncated scale of exponentially spaced values, so sketches of
 parts merge by the larger register and equal registers are as likely as the
 sets are similar.
@@ -60,7 +60,7 @@ _MULTIPLY = _random.integers(0, 2**31, 4096, dtype=np.uint32) * np.uint32(2) + n
 _ADD = _random.integers(0, 2**32, 4096, dtype=np.uint32)
 
 
-def shingle_sets(w: Words, size: int = 2) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text, and their bounds.
 
     A text of fewer than ``size`` words has one shingle, all its words; one
@@ -153,11 +153,11 @@ def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(n), label
 
 
-def _signatures(settings: SketchSettings):
+def _signatures(settings: SketchSettings, shingle_words: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for w in word_slices(batch.column("text"), lower=True):
-                hashes, bounds = shingle_sets(w)
+                hashes, bounds = shingle_sets(w, shingle_words)
                 sizes, n = np.diff(bounds), len(w.rows)
                 keys = sketch(hashes, bounds, settings).astype(np.uint64).reshape(-1)
                 starts = np.arange(0, len(keys), settings.band_registers)
@@ -171,9 +171,9 @@ def _signatures(settings: SketchSettings):
     return read
 
 
-def _confirm(settings: SketchSettings, percent: int):
+def _confirm(settings: SketchSettings, percent: int, shingle_words: int):
     def links(table: pa.Table) -> pa.Table:
-        parts = [(shingle_sets(w), w) for w in word_slices(table.column("text"), lower=True)]
+        parts = [(shingle_sets(w, shingle_words), w) for w in word_slices(table.column("text"), lower=True)]
         sets = [h[b[i] : b[i + 1]] for (h, b), _ in parts for i in range(len(b) - 1)]
         bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
         hashes, sizes = np.concatenate(sets), np.diff(bounds)
@@ -195,11 +195,17 @@ def _confirm(settings: SketchSettings, percent: int):
 
 
 def near_duplicate_documents(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, settings: SketchSettings = SketchSettings()
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    percent: int = 80,
+    shingle_words: int = 5,
+    settings: SketchSettings = SketchSettings(),
 ) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` of their union or more.
 
-    Words are compared with A-Z in lower case.  Returns one row per row of
+    A shingle is a run of ``shingle_words`` words, compared with A-Z in lower
+    case; a shorter text is one shingle.  Returns one row per row of
     ``docs``: the id, ``n_shingles``, ``component_id`` (the smallest id that
     links reach, its own included) and ``kept`` (whether that is its own).
 
@@ -210,7 +216,7 @@ def near_duplicate_documents(
     """
     rows = with_python(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     key = docs.schema[id_col].dataType.simpleString()
-    signatures = written(rows.mapInArrow(_signatures(settings), f"id {key}, n_shingles long, node long, bands array<long>"))
+    signatures = written(rows.mapInArrow(_signatures(settings, shingle_words), f"id {key}, n_shingles long, node long, bands array<long>"))
     sets = written(
         signatures.where("node is not null and id is not null")
         .groupBy("node")
@@ -234,7 +240,7 @@ def near_duplicate_documents(
         .where("blocks = 1 or own != other")
         .select("text", "leader", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
-    links = pairs.groupBy("leader", "low", "high").applyInArrow(_confirm(settings, percent), "a long, b long")
+    links = pairs.groupBy("leader", "low", "high").applyInArrow(_confirm(settings, percent, shingle_words), "a long, b long")
     groups = connected_components(links).withColumnRenamed("component", "group").join(sets.select("node", "id"), "node")
     first = groups.groupBy("group").agg(F.min("id").alias("group_id"))
     found = sets.select("node", F.col("id").alias("first_id")).join(groups.join(first, "group").select("node", "group_id"), "node", "left")

@@ -63,8 +63,8 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate group of every document."""
-    return near_duplicate_documents(_table(spark, data_dir, "documents"))
+    """Near-duplicate group of every document, by shared pairs of words."""
+    return near_duplicate_documents(_table(spark, data_dir, "documents"), shingle_words=2)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,10 +54,11 @@ def test_repeated_spans_equal_a_scan_in_order(docs, odd):
         assert got == want
 
 
-def test_near_duplicates_equal_all_pairs(docs, odd):
+@pytest.mark.parametrize("size", [2, 5])
+def test_near_duplicates_equal_all_pairs(docs, odd, size):
     def shingles(text):
         found = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        return set(zip(found, found[1:])) if len(found) > 1 else {tuple(found)} if found else set()
+        return {tuple(found[i : i + size]) for i in range(max(1, len(found) - size + 1))} if found else set()
 
     for table in (docs, odd.limit(400)):
         table = table.cache()
@@ -74,8 +75,9 @@ def test_near_duplicates_equal_all_pairs(docs, odd):
             if common and 100 * common >= 80 * (len(sets[a]) + len(sets[b]) - common):
                 a, b = sorted((find(a), find(b)))
                 root[b] = a
-        got = {r.doc_id: tuple(r)[1:] for r in near_text.near_duplicate_documents(table).collect()}
-        assert got.pop(None, (39, None, True)) == (39, None, True)
+        got = {r.doc_id: tuple(r)[1:] for r in near_text.near_duplicate_documents(table, shingle_words=size).collect()}
+        alone = (41 - size, None, True)
+        assert got.pop(None, alone) == alone
         assert got == {i: (len(s), find(i), find(i) == i) for i, s in sets.items()}
 
 
