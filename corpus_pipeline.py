@@ -18,14 +18,28 @@ from patronage.llm.quality_rules import judge_quality
 from patronage.llm.tables import written
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_key``, in order of ``doc_id``, rows without one last; written, so that keys stay as they are."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    return written(docs.withColumn("row_key", key))
+
+
+def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows that their own verdict keeps; ``doc_id`` may be null or repeated."""
+    kept = verdicts.where("kept").select(F.col("row_key.row").alias("row"))
+    return docs.join(kept, F.col("row_key.row") == F.col("row"), "left_semi").drop("row_key")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return docs.join(judge_quality(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    keyed = _with_keys(docs)
+    return _kept(keyed, judge_quality(keyed, "row_key"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    return docs.join(near_duplicate_documents(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each near-duplicate group, that with the smallest id."""
+    keyed = _with_keys(docs)
+    return _kept(keyed, near_duplicate_documents(keyed, "row_key"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,6 +13,17 @@ def _texts(stage, spark, rows):
     return sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
 
 
+def test_quality_judges_each_row_whatever_its_id(spark):
+    rows = [(None, GOOD[0]), (None, "too short"), (1, GOOD[1]), (1, "too short"), (2, "too short")]
+    assert _texts(corpus_pipeline.keep_good_documents, spark, rows) == sorted([(None, GOOD[0]), (1, GOOD[1])], key=str)
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rows = [(None, GOOD[0]), (None, GOOD[0]), (1, GOOD[1]), (1, GOOD[1]), (1, GOOD[2]), (None, GOOD[2]), (0, GOOD[2] + " more")]
+    want = [(None, GOOD[0]), (1, GOOD[1]), (0, GOOD[2] + " more")]
+    assert _texts(corpus_pipeline.keep_one_of_each_group, spark, rows) == sorted(want, key=str)
+
+
 def test_texts_that_share_most_word_pairs_but_few_longer_runs_stay(spark):
     words = [f"w{i}" for i in range(100)]
     changed = [f"new{i}" if i % 20 == 10 else word for i, word in enumerate(words)]  # 89 of 109 pairs are common, and 71 of 121 runs of five
