@@ -1,8 +1,8 @@
 """Personal data in texts: proposed by patterns, confirmed by checks, scored by context.
 
 A pattern proposes spans of each kind.  Checks then drop those that cannot be
-real: card numbers by Luhn's digit sum, bank accounts (IBAN) by their
-remainder modulo 97, addresses and phone numbers by their digits.  Words near
+real: card numbers by Luhn's digit sum, bank accounts (IBAN), which end at
+their country's length, by their remainder modulo 97, addresses and phone numbers by their digits.  Words near
 a span raise its score, and kinds that a pattern alone cannot tell, such as
 access keys, count only with such words.
 
@@ -22,6 +22,29 @@ SPAN = "struct<start:int,rank:int,end:int,kind:string,score:double>"
 CONTEXT_CHARS = 40
 LEAST_SCORE = 0.5
 
+#: Countries by the length of their account numbers (IBAN), blanks left out.
+ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_ACCOUNT = "|".join(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, countries in ACCOUNT_LENGTHS.items())
+
 
 def _digits(found: Column) -> Column:
     return F.regexp_replace(found, "[^0-9]", "")
@@ -79,7 +102,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", r"[0-9]\.[0-9]", _is_address, 0.6, "address|server|host|login"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "[0-9]", _is_card, 0.7, "card|visa|master|credit|payment"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", _is_phone, 0.7, "phone|call|tel|fax|mobile"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", _is_account, 0.7, "iban|account|bank"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{_ACCOUNT})(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", _is_account, 0.7, "iban|account|bank"),
     Kind("key", r"(?<![A-Za-z0-9])[A-Za-z0-9]{24,}+", "[A-Za-z0-9]{24}", lambda found: found.rlike("[0-9]"), 0.3, "token|secret|passw|api.?key"),
 )
 

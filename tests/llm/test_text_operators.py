@@ -149,6 +149,17 @@ def test_personal_data_equals_the_plain_patterns(spark, docs):
     assert masked[12] == "mail <EMAIL> or <PHONE>" and masked[0] is None
 
 
+def test_account_numbers_end_at_their_country_s_length(spark):
+    # made-up texts around the example numbers of the standard
+    numbers = ["GB82WEST12345698765432", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO9386011117947", "MT84MALT011000012345MTLCAST001S"]
+    texts = [(number, f"{before}{number}{after}") for number in numbers for before in ("", "to ") for after in ("", " Please pay", " 2024", " A 1 B", ", X")]
+    texts += [(None, "GB82WEST12345698765432X"), (None, "GB82WEST12345698765433 Please"), (None, "GB82WEST1234569876543 2024")]
+    table = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, number string, text string")
+    spans = personal_data.find_personal_data(F.col("text"))
+    for row in table.select("number", "text", spans.alias("spans")).collect():
+        assert [row.text[s.start : s.end] for s in row.spans if s.kind == "iban"] == ([row.number] if row.number else []), row.text
+
+
 def test_held_out_languages_and_quality(spark, docs):
     folder = sf_dir("0.1")
     table, labels = (spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in ("documents", "labels"))
