@@ -3,7 +3,9 @@
 Fixed rules reject texts that are too short or repeat themselves.  The others
 are compared with their own kind: for each language and source, the minimum
 covariance determinant gives a centre and a covariance that outliers cannot
-pull, and texts too far from it (Mahalanobis distance) are rejected.
+pull, and texts too far from it (Mahalanobis distance) are rejected.  A source
+with few texts of a language is compared with all texts of that language, never
+with other languages.
 
 The estimate looks for the ``core`` share of rows whose covariance has the
 least determinant.  From each of two starts, steps of concentration keep the
@@ -150,17 +152,27 @@ def judge_quality(
     in 100 words in repeated runs.  ``distance`` is the squared distance from
     the centre of the row's language and source (null is a value like any
     other), and null where a base rule failed.  Groups of fewer than
-    ``least_rows`` rows are judged together.
+    ``least_rows`` rows are measured from the centre of their whole language.
+    If that has fewer too, ``distance`` is null and the base rules alone decide.
     """
     columns = {"id": F.col(id_col), "lang": F.col(lang_col).cast("string"), "source": F.col(source_col).cast("string"), "text": F.col(text_col)}
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    rows = written(text_statistics(docs, columns).select("*", failed.alias("base_failed"), *_transformed(), F.xxhash64("lang", "source").alias("kind")))
+    language = [F.isnull("lang"), F.col("lang")]  # hashes pass over nulls
+    kinds = [F.xxhash64(*language).alias("language"), F.xxhash64(*language, F.isnull("source"), "source").alias("kind")]
+    rows = written(text_statistics(docs, columns).select("*", failed.alias("base_failed"), *_transformed(), *kinds))
     passed = rows.where("not base_failed")
-    large = passed.groupBy("kind").agg(F.count("*").alias("n")).where(F.col("n") >= settings.least_rows).select("kind", F.col("kind").alias("group"))
-    grouped = rows.join(large, "kind", "left").withColumn("group", F.coalesce("group", F.lit(0)))
-    estimates = robust_estimates(grouped.where("not base_failed").select("group", *STATISTICS), settings)
-    judged = _distance(grouped.where("not base_failed"), estimates, ["group"])
-    out = judged.unionByName(grouped.where("base_failed").withColumn("distance", F.lit(None).cast("double")))
-    kept = F.coalesce(F.col("distance") <= settings.limit, F.lit(False))
+    sizes = passed.groupBy("language", "kind").agg(F.count("*").alias("n"))
+    totals = sizes.groupBy("language").agg(F.sum("n").alias("total"), F.min("n").alias("least"))
+    enough, whole = F.col("n") >= settings.least_rows, F.col("total") >= settings.least_rows
+    own = F.when(enough, F.col("kind")).when(whole, F.col("language")).alias("group")
+    # rows of a large source also enter the estimate of their language if a small source needs it
+    shared = F.when(enough & (F.col("least") < settings.least_rows), F.col("language"))
+    groups = written(sizes.join(totals, "language").select("kind", own, F.array_compact(F.array(own, shared)).alias("groups")))
+    grouped = passed.join(groups, "kind")
+    estimates = robust_estimates(grouped.select(F.explode("groups").alias("group"), *STATISTICS), settings)
+    judged = _distance(grouped.where("group is not null").drop("groups"), estimates, ["group"]).drop("group")
+    unmeasured = rows.where("base_failed").unionByName(grouped.where("group is null").select(rows.columns))
+    out = judged.unionByName(unmeasured.withColumn("distance", F.lit(None).cast("double")))
+    kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= settings.limit, F.lit(True))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return out.select(F.col("id").alias(id_col), *counts, "base_failed", "distance", kept.alias("kept"))

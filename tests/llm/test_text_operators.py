@@ -160,6 +160,22 @@ def test_account_numbers_end_at_their_country_s_length(spark):
         assert [row.text[s.start : s.end] for s in row.spans if s.kind == "iban"] == ([row.number] if row.number else []), row.text
 
 
+def test_small_groups_are_judged_within_their_language(spark):
+    # made-up words: short ones in two large sources, and languages of long words in small ones
+    def text(i, length):
+        return " ".join(f"{i * 31 + k:x}".rjust(length + (i + k) % 3, "abcdefghijklmnopqrstuvwxyz"[(i + k) % 26]) for k in range(30 + i % 50))
+
+    rows = [("aa", f"s{i % 2}", text(i, 5)) for i in range(600)]
+    rows += [("bb", f"s{i % 3}", text(i, 18)) for i in range(150)]  # enough only when its sources are joined
+    rows += [("cc", "s0", text(i, 18)) for i in range(99)] + [("cc", "s1", "too short")]
+    rows += [("aa", "s2", text(i, 5)) for i in range(20)] + [("aa", "s2", text(7, 60))]  # judged with the large sources
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, source string, text string")
+    got = {r.doc_id: r for r in quality_rules.judge_quality(table).collect()}
+    assert len(got) == len(rows)
+    assert [i for i in got if not got[i].kept] == [i for i in got if rows[i][2] == "too short" or i == len(rows) - 1]
+    assert all((got[i].distance is None) == (rows[i][0] == "cc") for i in got)
+
+
 def test_held_out_languages_and_quality(spark, docs):
     folder = sf_dir("0.1")
     table, labels = (spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in ("documents", "labels"))
