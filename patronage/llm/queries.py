@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from zlib import crc32
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.bpe import decode_tokens, encode_texts, read_vocabulary
+from patronage.llm.centroids import cluster_vectors
 from patronage.llm.language import infer_languages, learn_languages
+from patronage.llm.lexical_search import rank_documents
 from patronage.llm.mixing import mix_sources
 from patronage.llm.near_text import near_duplicate_documents
 from patronage.llm.near_vectors import near_duplicate_vectors
+from patronage.llm.packing import pack_documents
 from patronage.llm.personal_data import KINDS, personal_data
 from patronage.llm.quality_model import learn_quality, score_quality
 from patronage.llm.quality_rules import judge_quality
@@ -88,3 +96,36 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in basic]
     base = F.sha2(places(F.filter("spans", lambda s: s["rank"] < len(basic))), 256)
     return found.select("doc_id", *counts, base.alias("base_sha256"), places(F.col("spans")).alias("spans"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding vector, with the inertia and a digest of its centroid."""
+    found = cluster_vectors(_table(spark, data_dir, "embeddings"))
+    sums = {r["cluster"]: r["total"] for r in found.assigned.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids.tolist()]
+    rows = [(cluster, total, sum(sums.values()), digests[cluster]) for cluster, total in sums.items()]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    columns = ["vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"]
+    return found.assigned.join(F.broadcast(clusters), "cluster").select(columns)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document stands in the training windows, with a checksum of its tokens."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    pieces = pack_documents(encode_texts(docs, read_vocabulary()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [p.values.to_numpy() for p in batch.column("token_ids")]
+            sums = pa.array([crc32(p.astype("<u4").tobytes()) for p in parts], pa.int64())
+            lengths = pa.array([len(p) for p in parts], pa.int64())
+            columns = [batch.column("doc_id"), batch.column("start"), lengths, sums, *batch.columns[3:]]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "length", "ids_crc32", *batch.schema.names[3:]])
+
+    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, window long, step_group long"
+    return pieces.mapInArrow(run, schema)
