@@ -22,6 +22,7 @@ from patronage.llm.personal_data import KINDS, personal_data
 from patronage.llm.quality_model import learn_quality, score_quality
 from patronage.llm.quality_rules import judge_quality
 from patronage.llm.repeats import remove_repeated_spans
+from patronage.llm.tokens import token_ids
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -116,8 +117,7 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document stands in the training windows, with a checksum of its tokens."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    pieces = pack_documents(encode_texts(docs, read_vocabulary()))
+    pieces = pack_documents(token_ids(_table(spark, data_dir, "documents"), read_vocabulary()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

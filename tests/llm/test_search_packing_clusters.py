@@ -10,9 +10,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.llm.bpe import encode_texts, read_vocabulary
 from patronage.llm.centroids import cluster_vectors
 from patronage.llm.lexical_search import SearchSettings, rank_documents
 from patronage.llm.packing import PackingSettings, deal_to_steps, fill_windows, pack_documents
+from patronage.llm.tokens import token_ids
 from tests.conftest import sf_dir
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -119,6 +121,14 @@ def test_packed_pieces_rebuild_their_documents(spark):
     assert pack_documents(table.limit(0)).count() == 0
 
 
+def test_token_ids_equal_those_of_the_automaton(spark):
+    texts = [None, "", " " * 300_000 + "x", "it's 12!\n\n é漢😀 <|endoftext|>", "a" * 10_000, "word " * 10_000]
+    table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
+    table = table.union(spark.read.parquet(os.path.join(sf_dir("odd"), "documents.parquet")).select("doc_id", "text", "lang"))
+    want = encode_texts(table.drop("ids"), read_vocabulary())
+    assert sorted(map(tuple, token_ids(table, read_vocabulary()).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
 def clusters_in_turn(vectors, count, rounds):
     """Lloyd's algorithm with Python integers, one vector after another."""
     whole = {i: [math.floor(64 * x) for x in v] for i, v in vectors}
