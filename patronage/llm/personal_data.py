@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 SPAN = "struct<start:int,rank:int,end:int,kind:string,score:double>"
 CONTEXT_CHARS = 40
 LEAST_SCORE = 0.5
+LIST_BLOCK = 256
+PIECE_CHARS = 512
 
 #: Countries by the length of their account numbers (IBAN), blanks left out.
 ACCOUNT_LENGTHS = {
@@ -107,37 +109,70 @@ KINDS = (
 )
 
 
-def _proposed(text: Column, pattern: str) -> Column:
-    """Start, end (exclusive, in code points) and string of each match, leftmost first, none overlapping.
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Apply ``use`` to a value that is worked out once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
 
-    The strings between the matches give their places.
+
+def _pieces(text: Column) -> Column:
+    """The text in pieces of equal length, so that a place in it is found without reading all before it."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))
+
+
+def _cut(pieces: Column, begin: Column, length: Column) -> Column:
+    """``length`` characters from the place ``begin`` on, or as many as there are."""
+    first = F.floor(begin / PIECE_CHARS).cast("int")
+    count = F.floor((begin + length) / PIECE_CHARS).cast("int") - first + 1
+    return F.array_join(F.slice(pieces, first + 1, count), "").substr(begin % PIECE_CHARS + 1, length)
+
+
+def _blocks(items: Column) -> Column:
+    """An array in blocks; a running list is copied at each step, so none may grow with the text."""
+    starts = F.sequence(F.lit(0), F.floor(F.size(items) / LIST_BLOCK).cast("int"))
+    return F.transform(starts, lambda number: F.slice(items, number * LIST_BLOCK + 1, F.lit(LIST_BLOCK)))
+
+
+def _confirmed(text: Column, kind: Kind) -> Column:
+    """Start and end (exclusive, in code points) of each match that passes the kind's check, leftmost first, none overlapping.
+
+    The strings between the matches give their places: first within a block of
+    matches, then moved by the length of all blocks before it.
     """
-    none = F.array().cast("array<struct<start:int,end:int,found:string>>")
-    parts = F.zip_with(
-        F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda gap, found: F.struct(gap.alias("gap"), found.alias("found"))
-    )
+    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    parts = F.zip_with(F.split(text, kind.pattern, -1), matches, lambda gap, found: F.struct(gap.alias("gap"), found.alias("found")))
+    none = F.array().cast("array<struct<start:int,end:int>>")
 
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
         end = start + F.length(part["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), part["found"].alias("found"))
-        return F.when(part["found"].isNull(), done).otherwise(F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans")))
+        spans = F.concat(done["spans"], F.array(F.struct(start.alias("start"), end.alias("end"))))
+        passed = F.when(kind.check(part["found"]), spans).otherwise(done["spans"])
+        return F.when(part["found"].isNull(), done).otherwise(F.struct(end.alias("at"), passed.alias("spans")))
+
+    def placed(blocks: Column) -> Column:
+        ends = F.aggregate(blocks, F.array(F.lit(0)), lambda done, block: F.concat(done, F.array(F.element_at(done, -1) + block["at"])))
+
+        def move(block: Column, by: Column) -> Column:
+            return F.transform(block["spans"], lambda span: F.struct((span["start"] + by).alias("start"), (span["end"] + by).alias("end")))
 
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+        return F.flatten(F.zip_with(blocks, F.slice(ends, F.lit(1), F.size(blocks)), move))
+
+    local = F.transform(_with(parts, _blocks), lambda block: F.aggregate(block, F.struct(F.lit(0).alias("at"), none.alias("spans")), step))
+    return _with(local, placed)
 
 
 def _spans_of(text: Column, rank: int, kind: Kind) -> Column:
     """Confirmed spans of one kind whose score reaches the least one."""
 
-    def scored(match: Column) -> Column:
+    def scored(match: Column, pieces: Column) -> Column:
         begin = F.greatest(match["start"] - CONTEXT_CHARS, F.lit(0))
-        near = F.concat_ws(" ", text.substr(begin + 1, match["start"] - begin), text.substr(match["end"] + 1, F.lit(CONTEXT_CHARS)))
+        near = F.concat_ws(" ", _cut(pieces, begin, match["start"] - begin), _cut(pieces, match["end"], F.lit(CONTEXT_CHARS)))
         bonus = F.when(near.rlike(f"(?i){kind.context}"), 0.3).otherwise(0.0)
         score = F.least(F.lit(1.0), F.lit(kind.score) + bonus)
         return F.struct(match["start"].alias("start"), F.lit(rank).alias("rank"), match["end"].alias("end"), F.lit(kind.name).alias("kind"), score.alias("score"))
 
-    confirmed = F.filter(_proposed(text, kind.pattern), lambda match: kind.check(match["found"]))
-    return F.filter(F.transform(confirmed, scored), lambda span: span["score"] >= LEAST_SCORE).cast(f"array<{SPAN}>")
+    spans = _with(_pieces(text), lambda pieces: F.transform(_confirmed(text, kind), lambda match: scored(match, pieces)))
+    return F.filter(spans, lambda span: span["score"] >= LEAST_SCORE).cast(f"array<{SPAN}>")
 
 
 def find_personal_data(text: Column, kinds: tuple[Kind, ...] = KINDS) -> Column:
@@ -154,16 +189,22 @@ def find_personal_data(text: Column, kinds: tuple[Kind, ...] = KINDS) -> Column:
 def masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; overlapping spans become the first one."""
 
-    def step(done: Column, span: Column) -> Column:
-        clean = text.substr(done["at"] + 1, span["start"] - done["at"])
-        parts = F.concat(done["parts"], F.array(clean, F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))))
-        moved = F.struct(span["end"].alias("at"), parts.alias("parts"))
-        inside = F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["parts"].alias("parts"))
-        return F.when(span["start"] < done["at"], inside).otherwise(moved)
+    def parts_of(pieces: Column, block: Column, begin: Column) -> Column:
+        def step(done: Column, span: Column) -> Column:
+            clean = _cut(pieces, done["at"], span["start"] - done["at"])
+            parts = F.concat(done["parts"], F.array(clean, F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))))
+            new = F.when(span["start"] < done["at"], done["parts"]).otherwise(parts)
+            return F.struct(F.greatest(done["at"], span["end"]).alias("at"), new.alias("parts"))
+
+        return F.aggregate(block, F.struct(begin.alias("at"), F.array().cast("array<string>").alias("parts")), step, lambda done: F.array_join(done["parts"], ""))
+
+    def whole(pieces: Column, blocks: Column) -> Column:
+        ends = F.transform(blocks, lambda block: F.coalesce(F.array_max(block["end"]), F.lit(0)))
+        masks = F.transform(blocks, lambda block, i: parts_of(pieces, block, F.coalesce(F.array_max(F.slice(ends, F.lit(1), i)), F.lit(0))))
+        return F.concat(F.array_join(masks, ""), text.substr(F.array_max(ends) + 1, F.length(text)))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    whole = F.aggregate(spans, start, step, lambda done: F.concat(F.array_join(done["parts"], ""), text.substr(done["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    done = _with(_pieces(text), lambda pieces: _with(_blocks(spans), lambda blocks: whole(pieces, blocks)))
+    return F.when(F.size(spans) > 0, done).otherwise(text)
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -68,7 +68,8 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether rules and outlier distance keep it."""
-    return judge_quality(_table(spark, data_dir, "documents"))
+    judged = judge_quality(_table(spark, data_dir, "documents"))
+    return judged.select(*[c for c in judged.columns if c != "distance"], "distance")
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of every document."""
-    return mix_sources(_table(spark, data_dir, "documents"))
+    return mix_sources(_table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

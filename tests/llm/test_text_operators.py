@@ -149,6 +149,16 @@ def test_personal_data_equals_the_plain_patterns(spark, docs):
     assert masked[12] == "mail <EMAIL> or <PHONE>" and masked[0] is None
 
 
+def test_spans_of_a_text_with_very_many_numbers(spark):
+    # made-up text; the matches fill many blocks, and every hundredth is an address
+    parts = ["1.2.3.4" if i % 100 == 0 else "é12" for i in range(100_000)]
+    text = ",".join(parts)
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = personal_data.personal_data(table).first().spans
+    assert [s.start for s in spans] == [m.start() for m in re.finditer(r"1\.2\.3\.4", text)]
+    assert personal_data.mask_personal_data(table).first().text == text.replace("1.2.3.4", "<IP>")
+
+
 def test_account_numbers_end_at_their_country_s_length(spark):
     # made-up texts around the example numbers of the standard
     numbers = ["GB82WEST12345698765432", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO9386011117947", "MT84MALT011000012345MTLCAST001S"]
