@@ -2,56 +2,37 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.ranking import exact_quantiles
+from patronage.operators.ranking import grouped_quantiles
 from patronage.session import stable
 
 
 def column_profile(df: DataFrame, columns: list[str], probs=(0.25, 0.5, 0.75), exact: bool = True) -> DataFrame:
     """One row per column over its non-null values: n, mean, sample std, min, quartiles, max.
 
-    Moments of all columns come from one aggregate.  Exact quartiles
-    interpolate linearly at ``(n - 1) q`` and are found without a
-    single-task sort; the approximate form uses one ``percentile_approx``
-    sketch pass for all columns.
+    The columns are stacked, so that one aggregate and one ranking serve all of
+    them.  Exact quartiles interpolate linearly at ``(n - 1) q`` and are found
+    without sorting a column in one task; the approximate form uses one
+    ``percentile_approx`` sketch per column.
     """
-    df = stable(df.select(*[F.col(c).cast("double").alias(c) for c in columns]))
-    aggs = []
-    for c in columns:
-        v = F.col(c)
-        aggs += [
-            F.count(v).alias(f"{c}__n"),
-            F.avg(v).alias(f"{c}__mean"),
-            F.stddev_samp(v).alias(f"{c}__std"),
-            F.min(v).alias(f"{c}__min"),
-            F.max(v).alias(f"{c}__max"),
-        ]
+    entries = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]))
+    stacked = stable(df.select(entries.alias("e")).select("e.*"))
+    v = F.col("value")
+    aggs = [F.count(v).alias("n"), F.avg(v).alias("mean"), F.when(F.count(v) >= 2, F.stddev_samp(v)).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")]
     if not exact:
-        aggs += [F.percentile_approx(F.col(c), list(probs), 100_000).alias(f"{c}__q") for c in columns]
-    moments = df.agg(*aggs)
-    parts = []
-    for c in columns:
-        if exact:
-            qs = exact_quantiles(df, c, list(probs))
-        else:
-            qs = moments.select(*[F.col(f"{c}__q")[i].alias(f"q{i}") for i in range(len(probs))])
-        row = moments.crossJoin(qs).select(
-            F.lit(c).alias("column_name"),
-            F.col(f"{c}__n").alias("n"),
-            F.col(f"{c}__mean").alias("mean"),
-            F.when(F.col(f"{c}__n") >= 2, F.col(f"{c}__std")).alias("std"),
-            F.col(f"{c}__min").alias("min"),
-            F.col("q0").alias("p25"),
-            F.col("q1").alias("p50"),
-            F.col("q2").alias("p75"),
-            F.col(f"{c}__max").alias("max"),
-        )
-        parts.append(row)
-    return reduce(DataFrame.unionByName, parts)
+        aggs += [F.percentile_approx(v, list(probs), 100_000).alias("q")]
+    moments = stacked.groupBy("column_name").agg(*aggs)
+    if exact:
+        moments = moments.join(grouped_quantiles(stacked, ["column_name"], "value", list(probs)), "column_name", "left")
+        quartiles = [F.col(f"q{i}") for i in range(len(probs))]
+    else:
+        quartiles = [F.get("q", F.lit(i)) for i in range(len(probs))]
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")  # a table without rows has columns all the same
+    return names.join(F.broadcast(moments), "column_name", "left").select(
+        "column_name", F.coalesce("n", F.lit(0)).alias("n"), "mean", "std", "min", *[q.alias(f"p{round(100 * p)}") for q, p in zip(quartiles, probs)], "max"
+    )
 
 
 def binned_counts(df: DataFrame, column: str, edges) -> DataFrame:

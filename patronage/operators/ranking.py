@@ -127,3 +127,39 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: list[float], buck
 def exact_median(df: DataFrame, value: str | Column, buckets: int | None = None) -> DataFrame:
     """One-row DataFrame with column ``median`` (mean of the two middle values when even)."""
     return exact_quantiles(df, value, [0.5], buckets).withColumnRenamed("q0", "median")
+
+
+def grouped_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float], buckets: int | None = None, least_values: int = 100_000) -> DataFrame:
+    """Linearly interpolated quantiles of the non-null values of each group, in columns ``q0, q1, ...``.
+
+    A group of more than ``least_values`` distinct values is cut into value
+    buckets at its own approximate quantiles, so no task sorts a large group;
+    ranks inside a bucket are moved by the rows of the buckets below.  All groups
+    share the same few passes.  A null group is a group like any other, and one
+    without values has no row.
+    """
+    b = max(2, _bucket_count(df, buckets))
+    rows = df.select(F.struct(*groups).alias("group"), F.col(value).cast("double").alias("value")).where("value is not null")
+    counts = stable(rows.groupBy("group", "value").agg(F.count("*").alias("n")))
+    edges = F.percentile_approx("value", [i / b for i in range(1, b)], max(10_000, 20 * b))
+    cuts = counts.groupBy("group").agg(F.count("*").alias("values"), edges.alias("edges"))
+    cuts = cuts.select("group", F.when(F.col("values") > least_values, F.array_distinct("edges")).otherwise(F.array().cast("array<double>")).alias("edges"))
+    bucket = F.size(F.filter("edges", lambda edge: edge < F.col("value"))).alias("bucket")
+    placed = counts.join(cuts, "group").select("group", "value", "n", bucket)
+    before = [Window.unboundedPreceding, -1]
+    totals = placed.groupBy("group", "bucket").agg(F.sum("n").alias("rows"))
+    lower = totals.select(
+        "group",
+        "bucket",
+        F.coalesce(F.sum("rows").over(Window.partitionBy("group").orderBy("bucket").rowsBetween(*before)), F.lit(0)).alias("lower"),
+        F.sum("rows").over(Window.partitionBy("group")).alias("n_total"),
+    )
+    inside = F.coalesce(F.sum("n").over(Window.partitionBy("group", "bucket").orderBy("value").rowsBetween(*before)), F.lit(0))
+    ranked = placed.withColumn("inside", inside).join(lower, ["group", "bucket"]).withColumn("n_below", F.col("lower") + F.col("inside"))
+    aggs = []
+    for i, q in enumerate(probs):
+        h = (F.col("n_total") - 1).cast("double") * F.lit(float(q))
+        low = F.floor(h)
+        at_low, at_high = (F.max(F.when(_holds(p), F.col("value"))) for p in (low, F.least(low + 1, F.col("n_total") - 1)))
+        aggs.append((at_low + F.max(h - low) * (at_high - at_low)).alias(f"q{i}"))
+    return ranked.groupBy("group").agg(*aggs).select("group.*", *[f"q{i}" for i in range(len(probs))])

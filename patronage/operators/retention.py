@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.operators.ranking import count_below_and_above
-from patronage.session import bounded_broadcast
+from patronage.operators.ranking import count_below_and_above, grouped_quantiles
+from patronage.session import bounded_broadcast, stable
 
 HIGH, MEDIUM, LOW = "High", "Medium", "Low"
 
@@ -178,19 +178,40 @@ def segment_examples(segments: DataFrame, per_segment: int = 10, salts: int = 16
 
 
 def segment_summary(segments: DataFrame) -> DataFrame:
-    """Customers per segment, risk label, life bucket and action tag, in one long table.
+    """Customers per segment, risk label, life bucket and action tag, with their mean and exact median remaining lifetime."""
+    dims = ["segment", "risk_label", "life_bucket", "action_tag"]
+    entries = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in dims]))
+    rows = stable(segments.select(entries.alias("e"), "erl_days").select("e.*", "erl_days"))
+    counts = rows.groupBy("dimension", "value").agg(F.count("*").alias("customers"), F.avg("erl_days").alias("mean_erl_days"))
+    medians = grouped_quantiles(rows, ["dimension", "value"], "erl_days", [0.5]).withColumnRenamed("q0", "median_erl_days")
+    same = counts["dimension"].eqNullSafe(medians["dimension"]) & counts["value"].eqNullSafe(medians["value"])
+    return counts.join(medians, same, "left").select(counts["dimension"], counts["value"], "customers", "mean_erl_days", "median_erl_days")
+
+
+def segment_value_report(segments: DataFrame, values: DataFrame, playbook: DataFrame) -> DataFrame:
+    """What each segment is worth: customers, remaining lifetime and lifetime value, next to its action.
 
-    One grouping-sets aggregate: ``dimension, value, customers, mean_erl_days``.
+    ``segments`` has one row per customer with ``segment`` and ``erl_days``,
+    ``values`` their ``clv`` (none or null counts as 0).  Segments of the
+    playbook without customers are kept; the row ``All`` covers all customers.
     """
-    dims = ["segment", "risk_label", "life_bucket", "action_tag"]
-    grouped = segments.groupingSets([[d] for d in dims], *dims).agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.avg("erl_days").alias("mean_erl_days"),
-        *[F.grouping(d).alias(f"_g_{d}") for d in dims],
+    worth = segments.select("customer_id", "segment", "erl_days").join(values.select("customer_id", "clv"), "customer_id", "left")
+    everyone = F.explode(F.array(F.col("segment"), F.lit("All")))
+    rows = stable(worth.select(everyone.alias("segment"), "erl_days", F.coalesce("clv", F.lit(0.0)).alias("clv")))
+    sums = rows.groupBy("segment").agg(F.count("*").alias("customers"), F.avg("erl_days").alias("mean_erl_days"), F.sum("clv").alias("total_clv"))
+    medians = grouped_quantiles(rows, ["segment"], "erl_days", [0.5]).withColumnRenamed("q0", "median_erl_days")
+    actions = playbook.select("segment", "action_tag", F.lit(True).alias("listed"))
+    total = sums.sparkSession.range(1).select(F.lit("All").alias("segment"), F.lit(None).cast("string").alias("action_tag"), F.lit(True).alias("listed"))
+    joined = actions.unionByName(total).join(sums.join(medians, "segment", "left"), "segment", "full")
+    counted = joined.withColumn("customers", F.coalesce("customers", F.lit(0)))
+    # one row per segment, so a single window over them is small
+    everyone_count = F.max(F.when(F.col("segment") == "All", F.col("customers"))).over(Window.partitionBy())
+    return counted.select(
+        "segment",
+        F.when(F.col("listed"), F.col("action_tag")).otherwise(F.lit("Unknown")).alias("action_tag"),
+        "customers",
+        F.when(everyone_count > 0, F.col("customers") / everyone_count).alias("customer_share"),
+        "mean_erl_days",
+        "median_erl_days",
+        F.coalesce("total_clv", F.lit(0.0)).alias("total_clv"),
     )
-    dimension = F.lit(None).cast("string")
-    value = F.lit(None).cast("string")
-    for d in dims:
-        dimension = F.when(F.col(f"_g_{d}") == 0, F.lit(d)).otherwise(dimension)
-        value = F.when(F.col(f"_g_{d}") == 0, F.col(d)).otherwise(value)
-    return grouped.select(dimension.alias("dimension"), value.alias("value"), "customers", "mean_erl_days")

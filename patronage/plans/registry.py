@@ -152,6 +152,7 @@ JOBS.update(
         "customer_rankings": _lifetime.customer_rankings,
         "lifetime_extremes": _lifetime.lifetime_extremes,
         "cohort_retention": _reports.cohort_retention,
+        "bundle_candidates": _reports.bundle_candidates,
         "lookup_results": _reports.lookup_results,
     }
 )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators import features, lookup, profile, reports, sampling, segments
+from patronage.operators import baskets, cleaning, features, lookup, profile, reports, sampling, segments
 from patronage.plans import survival as survival_jobs
 from patronage.plans import value as value_jobs
 from patronage.plans.settings import DEFAULT, AnalysisSettings
@@ -104,3 +104,8 @@ def lookup_results(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEF
         value_jobs.clv_calibrated(spark, data_dir, s),
         survival_jobs.risk_scores(spark, data_dir, s),
     )
+
+
+def bundle_candidates(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
+    """Product pairs that stand together in at least 1% of all orders."""
+    return baskets.bundle_candidates(cleaning.usable_lines(invoice_lines(spark, data_dir), s.cutoff))
