@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FLAGS = ("is_cancelled", "is_missing_customer", "is_return", "is_invalid_price", "is_bad_date")
 CANCELLED_PREFIX = "C"  # upper-case only: 'c' invoices are not cancellations
 
 

@@ -51,6 +51,12 @@ def _flags(model) -> list[dict]:
     return out
 
 
+def _grade(flags: list[dict]) -> str:
+    """How far to trust a model, by the number of its warnings; one covariate can have several."""
+    warnings = sum(sum(f.values()) for f in flags)
+    return "good" if warnings == 0 else "fair" if warnings <= 2 else "poor"
+
+
 def cox_baseline_report(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
     """Fit the served hazard model and report it per covariate.
 
@@ -67,8 +73,7 @@ def cox_baseline_report(spark: SparkSession, data_dir: str, s: AnalysisSettings
     res = diagnostics.schoenfeld_residuals(cov, model)
     ph = {r["covariate"]: r for r in diagnostics.ph_test(res, model.covariates)}
     c = diagnostics.concordance_index(cov, model).first()
-    warnings = sum(int(any(f.values())) for f in flags)
-    grade = "good" if warnings == 0 else ("fair" if warnings <= 2 else "poor")
+    grade = _grade(flags)
     rows = []
     for srow, f in zip(summary, flags):
         p = ph.get(srow["covariate"], {})

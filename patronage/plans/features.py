@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from patronage.operators import cleaning, features, orders
 from patronage.plans.settings import DEFAULT, AnalysisSettings
+from patronage.session import run_folder
+from patronage.sources import loads, retail_csv
 from patronage.sources.tables import invoice_lines, read_table
 
 
@@ -16,21 +18,14 @@ def quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """The clean analytic line table.
+    """The clean analytic line table, written by invoice month and customer and read back.
 
-    With ``output_root`` it is also written there as a new table version laid
-    out by invoice month and sorted by customer and date, and the written
-    table is returned.
+    It becomes the newest load below ``output_root``, by default a new folder in
+    the shared checkpoint folder.
     """
-    clean = cleaning.clean_transactions(invoice_lines(spark, data_dir))
-    if output_root is None:
-        return clean
-    from patronage.sources import retail_csv, versioned
-
-    versioned.write_version(
-        retail_csv.with_month(clean), output_root, partition_by=("invoice_month",), sort_by=("customer_id", "invoice_date")
-    )
-    return versioned.read_current(spark, output_root).select(*cleaning.CLEAN_COLUMNS)
+    root = output_root or run_folder(spark, "clean-lines")
+    loads.write_by_month(cleaning.clean_transactions(invoice_lines(spark, data_dir)), root)
+    return retail_csv.read_clean_table(spark, root)
 
 
 def scan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

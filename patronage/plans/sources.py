@@ -2,35 +2,31 @@
 
 from __future__ import annotations
 
-import os
-import uuid
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from patronage.operators import orders
 from patronage.plans.settings import DEFAULT, AnalysisSettings
-from patronage.session import checkpoint_dir
+from patronage.session import run_folder
 from patronage.sources import export, retail_csv, sql
 from patronage.sources.tables import invoice_lines, read_table
 
-
-def _run_folder(spark: SparkSession, kind: str) -> str:
-    return os.path.join(checkpoint_dir(spark), f"{kind}-{uuid.uuid4().hex}")
+log = logging.getLogger(__name__)
 
 
 def retail_etl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load raw CSV export rows: check headers, parse, flag, write audit and clean tables.
 
-    Tables are replaced (not appended) below ``output_dir`` (a fresh folder
-    under the shared checkpoint folder by default), laid out by invoice
-    month.  Returns the clean lines read back from the written table.
+    Tables are replaced (not appended) below ``output_dir`` (a new folder in the
+    shared checkpoint folder by default), laid out by invoice month.  The load
+    report is logged.  Returns the clean lines read back from the written table.
     """
-    raw = read_table(spark, data_dir, "retail_csv_rows")
-    audited = retail_csv.audit_table(retail_csv.typed_lines(raw))
-    out = output_dir or _run_folder(spark, "retail-etl")
-    audit_path, clean_path = os.path.join(out, "transactions_all"), os.path.join(out, "transactions")
-    retail_csv.write_tables(audited, audit_path, clean_path)
+    audited = retail_csv.audit_table(retail_csv.typed_lines(read_table(spark, data_dir, "retail_csv_rows")))
+    out = output_dir or run_folder(spark, "retail-etl")
+    audit_path, clean_path = f"{out}/transactions_all", f"{out}/transactions"
+    retail_csv.write_tables(audited.select(*retail_csv.AUDIT_SCHEMA.names), audit_path, clean_path)
+    log.info("retail load: %s", retail_csv.load_report(retail_csv.read_audit_table(spark, audit_path)).first().asDict())
     return retail_csv.read_clean_table(spark, clean_path)
 
 
@@ -41,13 +37,15 @@ def retail_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_records(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT, output_dir: str | None = None) -> DataFrame:
-    """The order table as JSON records; also written as JSON lines when ``output_dir`` is given."""
-    table = orders.invoice_orders(invoice_lines(spark, data_dir), s.cutoff).select(
-        "customer_id", "invoice_no", "order_date", "order_value"
-    )
-    if output_dir:
-        export.write_json_lines(table, output_dir)
-    return export.json_records(table)
+    """The order table as JSON records, written as JSON lines and read back.
+
+    The files go to ``output_dir``, which must be new; by default it is a folder in
+    the shared checkpoint folder.
+    """
+    table = orders.invoice_orders(invoice_lines(spark, data_dir), s.cutoff).select("customer_id", "invoice_no", "order_date", "order_value")
+    out = output_dir or run_folder(spark, "order-records")
+    export.write_json_lines(table, out)
+    return spark.read.text(out).withColumnRenamed("value", "record")
 
 
 def sql_query(spark: SparkSession, data_dir: str, text: str | None = None, limit: int = sql.DEFAULT_LIMIT) -> DataFrame:

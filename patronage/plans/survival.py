@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from patronage.plans.settings import DEFAULT, AnalysisSettings
 from patronage.session import stable
 from patronage.sources.tables import invoice_lines
 
+log = logging.getLogger(__name__)
+
 SERVED_COVARIATES = features.SERVED_COX_COVARIATES
 # Fixed hazard coefficients (per unit of n_orders, log_monetary_value and
 # product_diversity) for reproducible risk reports between refits.
@@ -29,8 +33,10 @@ def report_model(cov: DataFrame) -> CoxModel:
 
 
 def survival_curve_job(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
-    """Kaplan-Meier retention curve under the inactivity rule."""
-    return survival.kaplan_meier(covariates(spark, data_dir, s))
+    """Kaplan-Meier retention curve under the inactivity rule; customer and churn counts are logged."""
+    report = survival_curve_report(spark, data_dir, s)
+    log.info("retention curve: %s", report["counts"])
+    return report["curve"]
 
 
 def survival_curve_report(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> dict:
@@ -46,8 +52,10 @@ def fit_served_model(cov: DataFrame, penalizer: float = 0.1) -> CoxModel:
 
 
 def cox_fit(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
-    """Fitted coefficients of the served hazard model and the objective."""
-    model = fit_served_model(covariates(spark, data_dir, s))
+    """Fitted coefficients of the served hazard model and the objective; row counts are logged."""
+    cov = covariates(spark, data_dir, s)
+    model = fit_served_model(cov)
+    log.info("hazard fit: %s", {"train": model.n_train, "validation": 0, "dropped": cov.count() - model.n_train})
     rows = [(n, c, model.objective) for n, c in zip(model.covariates, model.coef)]
     return spark.createDataFrame(rows, "covariate string, coef double, objective double")
 

@@ -6,6 +6,7 @@ import os
 import shutil
 import tempfile
 import threading
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +51,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def run_folder(spark: SparkSession, kind: str) -> str:
+    """A new folder name for one run's output in the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/{kind}-{uuid.uuid4().hex}"
+
+
 def stable(df):
     """Cut the lineage of a table that an iterative job reads many times.
 

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from patronage.operators.cleaning import CLEAN_COLUMNS, quality_flags
-from patronage.sources import versioned
+from patronage.functions.flags import FLAGS
+from patronage.sources import loads
+from patronage.sources.tables import INVOICE_LINES_SCHEMA
 
 REQUIRED_COLUMNS = (
     "InvoiceNo",
@@ -24,6 +27,9 @@ REQUIRED_COLUMNS = (
     "CustomerID",
     "Country",
 )
+_LINE_FIELDS = [f for f in INVOICE_LINES_SCHEMA.fields if f.name != "ingested_at"]
+CLEAN_SCHEMA = T.StructType([*_LINE_FIELDS, T.StructField("revenue", T.DecimalType(33, 4))])
+AUDIT_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, *[T.StructField(name, T.BooleanType()) for name in (*FLAGS, "include_clean")]])
 # accepted date layouts of the exports: month-first M/D/YYYY H:MM and ISO
 MONTH_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 ISO = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
@@ -111,26 +117,17 @@ def load_report(audited: DataFrame) -> DataFrame:
     )
 
 
-def with_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("invoice_month", F.date_format(F.col("invoice_date"), "yyyy-MM"))
+def write_tables(audited: DataFrame, audit_root: str, clean_root: str) -> None:
+    """Replace the audit and clean tables by new loads, laid out by invoice month and customer."""
+    loads.write_by_month(audited, audit_root)
+    loads.write_by_month(clean_table(audited), clean_root)
 
 
-def write_tables(audited: DataFrame, audit_root: str, clean_root: str) -> tuple[str, str]:
-    """Replace the audit and clean tables with new versions laid out by invoice month.
-
-    Month folders let date filters prune files; sorting by customer and date
-    inside each file keeps Parquet statistics tight for customer lookups.
-    Earlier versions stay on disk; the commit log makes the new ones current.
-    """
-    audit = versioned.write_version(
-        with_month(audited), audit_root, partition_by=("invoice_month",), sort_by=("customer_id", "invoice_date")
-    )
-    clean = versioned.write_version(
-        with_month(clean_table(audited)), clean_root, partition_by=("invoice_month",), sort_by=("customer_id", "invoice_date")
-    )
-    return audit, clean
+def read_clean_table(spark: SparkSession, clean_root: str) -> DataFrame:
+    """The clean table as last loaded."""
+    return loads.read_newest_load(spark, clean_root, CLEAN_SCHEMA)
 
 
-def read_clean_table(spark: SparkSession, clean_root: str) -> DataFrame:
-    """The current version of the clean table."""
-    return versioned.read_current(spark, clean_root).select(*CLEAN_COLUMNS)
+def read_audit_table(spark: SparkSession, audit_root: str) -> DataFrame:
+    """The audit table as last loaded."""
+    return loads.read_newest_load(spark, audit_root, AUDIT_SCHEMA)

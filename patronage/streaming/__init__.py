@@ -1,8 +1 @@
-"""Structured Streaming jobs: ingest of dropped files, daily sales, customer summary upserts.
-
-Every sink write is a new version keyed by the micro-batch id, committed
-only after its data is written, and readers take the newest committed
-version of each id.  Replaying a batch after a restart (the checkpoint
-guarantees the same input for the same id) therefore adds an identical
-version: no loss, no doubles, and nothing is ever overwritten.
-"""
+"""Structured Streaming jobs: ingest of dropped files, daily sales, a customer summary merged day by day."""

@@ -1,73 +1,37 @@
 """Daily sales kept current from the line stream, late lines included.
 
-Distinct counts cannot be merged from per-batch totals, so each
-micro-batch is reduced to ``(day, invoice_no, customer_id)`` partials
-(revenue and line counts).  Daily figures are an aggregate over the
-partials: a line arriving weeks late just adds a partial to its day.  No
-watermark drops anything.
+Distinct counts cannot be merged from daily totals, so the stream keeps the few
+columns of each usable line that sales need.  Daily figures are an aggregate over
+them: a line that arrives weeks late just adds to its day, and no watermark drops it.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from patronage.functions import flags
 from patronage.sources.tables import INVOICE_LINES_SCHEMA
-from patronage.streaming.sinks import read_batches, write_batch
-
-PARTIAL_SCHEMA = T.StructType(
-    [
-        T.StructField("day", T.DateType()),
-        T.StructField("invoice_no", T.StringType()),
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("revenue", T.DecimalType(38, 4)),
-        T.StructField("lines", T.LongType()),
-    ]
-)
+from patronage.streaming.sinks import append_stream
 
-
-def daily_partials(lines: DataFrame) -> DataFrame:
-    counted = lines.where(flags.is_usable()).withColumn("revenue", flags.revenue())
-    return counted.groupBy(F.to_date("invoice_date").alias("day"), "invoice_no", "customer_id").agg(
-        F.sum("revenue").cast("decimal(38,4)").alias("revenue"), F.count(F.lit(1)).alias("lines")
-    )
+SALES_SCHEMA = "day date, invoice_no string, customer_id long, revenue decimal(33,4)"
 
 
 def run_daily_sales_stream(
-    spark: SparkSession, source: str, state_dir: str, checkpoint: str, max_files_per_trigger: int = 32, max_batches: int | None = None
-) -> int:
-    """Consume line files (oldest first) and store each batch's partials under its batch id."""
+    spark: SparkSession, source: str, table_dir: str, checkpoint: str, max_files_per_trigger: int = 32, max_batches: int | None = None
+) -> None:
+    """Add the sales of all available line files, oldest first, to the table in ``table_dir``."""
     stream = spark.readStream.schema(INVOICE_LINES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
-    root = os.path.join(state_dir, "partials")
-    seen = []
+    sales = stream.where(flags.is_usable()).select(F.to_date("invoice_date").alias("day"), "invoice_no", "customer_id", flags.revenue().alias("revenue"))
+    append_stream(sales, table_dir, checkpoint, max_batches=max_batches)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(daily_partials(batch), root, batch_id)
-        seen.append(batch_id)
 
-    q = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    if max_batches is None:
-        q.awaitTermination()
-    else:
-        while q.isActive and len(seen) < max_batches:
-            q.awaitTermination(0.2)
-        q.stop()
-    return len(seen)
-
-
-def daily_sales(partials: DataFrame) -> DataFrame:
+def read_daily_sales(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per invoice day: revenue, distinct invoices and customers, and lines."""
-    return partials.groupBy("day").agg(
+    sales = spark.read.schema(SALES_SCHEMA).parquet(table_dir)
+    return sales.groupBy("day").agg(
         F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
         F.count_distinct("invoice_no").alias("orders"),
         F.count_distinct("customer_id").alias("customers"),
-        F.sum("lines").alias("lines"),
+        F.count("*").alias("lines"),
     )
-
-
-def read_daily_sales(spark: SparkSession, state_dir: str) -> DataFrame:
-    return daily_sales(read_batches(spark, os.path.join(state_dir, "partials"), PARTIAL_SCHEMA))

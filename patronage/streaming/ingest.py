@@ -1,39 +1,25 @@
-"""Streaming ingest of dropped CSV export files into the audit and clean tables."""
+"""Streaming ingest of dropped CSV export files into one table of audited lines."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from patronage.operators.cleaning import CLEAN_COLUMNS
 from patronage.sources import retail_csv
-from patronage.streaming.sinks import read_batches, write_batch
+from patronage.streaming.sinks import append_stream
 
 CSV_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in retail_csv.REQUIRED_COLUMNS])
 
 
-def _clean_schema(spark: SparkSession) -> T.StructType:
-    empty = spark.createDataFrame([], CSV_TEXT_SCHEMA)
-    return retail_csv.clean_table(retail_csv.audit_table(retail_csv.typed_lines(empty))).schema
-
-
 def ingest_csv_stream(
-    spark: SparkSession,
-    source: str,
-    table_dir: str,
-    checkpoint: str,
-    max_files_per_trigger: int = 16,
-    max_batches: int | None = None,
-) -> int:
-    """Ingest every available file of ``source`` (a folder or glob of CSV exports).
+    spark: SparkSession, source: str, table_dir: str, checkpoint: str, max_files_per_trigger: int = 16, max_batches: int | None = None
+) -> None:
+    """Ingest every available file of ``source`` (a folder or glob of CSV exports), oldest first.
 
-    Files are taken oldest first.  Each micro-batch is parsed, flagged and
-    written to ``table_dir/audit`` and ``table_dir/clean`` under its batch
-    id; progress is kept in ``checkpoint``, so a restarted run resumes after
-    the last committed batch.  ``max_batches`` stops early (a controlled
-    stop).  Returns the number of batches processed in this run.
+    Each line is parsed, flagged and appended to the table in ``table_dir``, whose
+    clean lines stand apart in a partition.  ``checkpoint`` keeps the progress, so a
+    restarted run goes on where the last one ended; ``max_batches`` stops early.
     """
     stream = (
         spark.readStream.schema(CSV_TEXT_SCHEMA)
@@ -45,35 +31,15 @@ def ingest_csv_stream(
         .option("latestFirst", False)
         .csv(source)
     )
-    audit_root = os.path.join(table_dir, "audit")
-    clean_root = os.path.join(table_dir, "clean")
-    seen = []
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        audited = retail_csv.audit_table(retail_csv.typed_lines(batch)).persist()
-        write_batch(audited, audit_root, batch_id)
-        write_batch(retail_csv.clean_table(audited), clean_root, batch_id)
-        audited.unpersist()
-        seen.append(batch_id)
-
-    query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    if max_batches is None:
-        query.awaitTermination()
-    else:
-        while query.isActive and len(seen) < max_batches:
-            query.awaitTermination(0.2)
-        query.stop()
-    return len(seen)
-
-
-def read_clean(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The clean table built by the stream so far."""
-    return read_batches(spark, os.path.join(table_dir, "clean"), _clean_schema(spark)).select(*CLEAN_COLUMNS)
+    audited = retail_csv.audit_table(retail_csv.typed_lines(stream))
+    append_stream(audited, table_dir, checkpoint, ("include_clean",), max_batches)
 
 
 def read_audit(spark: SparkSession, table_dir: str) -> DataFrame:
-    empty = spark.createDataFrame([], CSV_TEXT_SCHEMA)
-    schema = retail_csv.audit_table(retail_csv.typed_lines(empty)).schema
-    return read_batches(spark, os.path.join(table_dir, "audit"), schema)
+    """All lines ingested so far, with their defect flags."""
+    return spark.read.schema(retail_csv.AUDIT_SCHEMA).parquet(table_dir)
 
 
+def read_clean(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The clean lines ingested so far."""
+    return read_audit(spark, table_dir).where("include_clean").select(*CLEAN_COLUMNS)

@@ -1,23 +1,20 @@
-"""Batch-keyed sinks for ``foreachBatch`` that never overwrite.
+"""Appending a stream to a Parquet table by Spark's own file sink.
 
-Each micro-batch is written as a new version keyed by its batch id (see
-``sources.versioned``).  A batch replayed after a restart commits another
-version under the same id; readers take the newest committed version of
-each id, so nothing is lost or counted twice.
+The sink records which files belong to each micro-batch, so a batch that is run
+again after a stop is neither lost nor counted twice, and readers never see half of one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from patronage.sources import versioned
 
-
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as a committed version keyed by the batch id."""
-    versioned.write_version(df, root, key=str(int(batch_id)))
-
-
-def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The newest committed version of every batch, as one table."""
-    return versioned.read_all_keys(spark, root, schema)
+def append_stream(stream: DataFrame, path: str, checkpoint: str, partition_by: tuple[str, ...] = (), max_batches: int | None = None) -> None:
+    """Write all that is available now to ``path``; with ``max_batches``, stop after about so many micro-batches."""
+    writer = stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint).partitionBy(*partition_by)
+    query = writer.trigger(availableNow=True).start()
+    while max_batches is not None and query.isActive and len(query.recentProgress) < max_batches:
+        query.awaitTermination(0.2)
+    if max_batches is not None:
+        query.stop()
+    query.awaitTermination()

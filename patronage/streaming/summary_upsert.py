@@ -3,22 +3,22 @@
 The summary is keyed by customer.  Minimum and maximum dates, line counts
 and revenue merge by ``min``/``max``/``+``; distinct invoice and product
 counts cannot, so the merge keeps the (customer, invoice) and (customer,
-product) keys already seen and counts only new ones.  Each merge writes a
-new version of the summary; the ledger of applied days makes a repeated
-day a no-op.
+product) keys already seen and counts only new ones.  The ingestion days that
+were merged are kept with the summary, so a repeated day changes nothing.
 """
 
 from __future__ import annotations
 
-import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patronage.functions import flags
+from patronage.session import stable
+from patronage.sources import loads
 from patronage.sources.tables import INVOICE_LINES_SCHEMA
-from patronage.sources import versioned
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -66,68 +66,70 @@ def merge_lines(summary: DataFrame, invoices_seen: DataFrame, products_seen: Dat
     return merged, inv, prod
 
 
+# one table holds the summary of each merge and the keys that it has counted, told apart by ``kind``
+STORE_SCHEMA = T.StructType([*SUMMARY_SCHEMA.fields, T.StructField("key", T.StringType()), T.StructField("kind", T.StringType())])
+
+
 class SummaryStore:
-    """Summary versions, seen keys and applied batch keys below ``root``.
+    """The summary and the ingestion days merged into it, below ``root``.
 
-    Every merge writes new versions (``sources.versioned``) of the new seen
-    keys and of the summary under the batch key; the summary commit is
-    written last, so it also serves as the ledger of applied keys.  Seen
-    keys of a merge that never committed its summary are ignored.
+    A merge is one load (see ``sources.loads``): the new summary, the days, and
+    the invoices and products seen for the first time.  It counts in full or not at all.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
-    def _path(self, *parts: str) -> str:
-        return os.path.join(self.root, *parts)
+    def _rows(self, kind: str) -> DataFrame:
+        return loads.read_loads(self.spark, self.root, STORE_SCHEMA).where(F.col("kind") == kind)
+
+    def _seen(self, kind: str, column: str) -> DataFrame:
+        return self._rows(kind).select("customer_id", F.col("key").alias(column))
 
-    def applied(self) -> set[str]:
-        return set(versioned.latest_per_key(self.spark, self._path("summary")))
+    def days(self) -> DataFrame:
+        """The ingestion days merged so far."""
+        return self._rows("day").select(F.col("key").cast("date").alias("day"))
 
     def current(self) -> DataFrame:
-        log = versioned.commits(self.spark, self._path("summary"))
-        if not log:
-            return self.spark.createDataFrame([], SUMMARY_SCHEMA)
-        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(self._path("summary", f"version={log[-1]['version']}"))
-
-    def _keys(self, name: str, cols: list[str]) -> DataFrame:
-        schema = T.StructType([T.StructField(c, T.LongType() if c == "customer_id" else T.StringType()) for c in cols])
-        return versioned.read_all_keys(self.spark, self._path(name), schema, keys=self.applied())
-
-    def merge(self, key: str, lines: DataFrame) -> bool:
-        """Merge one keyed batch (e.g. an ingestion day); a key already applied changes nothing."""
-        if key in self.applied():
+        summary = self._rows("summary")
+        newest = self._rows("day").agg(F.max("load")).first()[0]
+        return summary.where(F.col("load") == F.lit(newest)).select(*SUMMARY_SCHEMA.names)
+
+    def merge(self, lines: DataFrame) -> bool:
+        """Merge the lines of all ingestion days that are not merged yet; the others change nothing.
+
+        Sums and distinct counts don't depend on the order of days, so new days
+        are merged in one go.  Each must be there in full.
+        """
+        day = F.to_date("ingested_at").alias("day")
+        new = stable(lines.select(day).distinct().join(F.broadcast(self.days()), "day", "left_anti"))
+        if new.isEmpty():
             return False
-        merged, inv, prod = merge_lines(
-            self.current(), self._keys("invoices", ["customer_id", "invoice_no"]), self._keys("products", ["customer_id", "stock_code"]), lines
-        )
-        versioned.write_version(inv, self._path("invoices"), key=key)
-        versioned.write_version(prod, self._path("products"), key=key)
-        versioned.write_version(merged, self._path("summary"), key=key)
+        fresh = lines.withColumn("day", day).join(F.broadcast(new), "day", "left_semi")
+        summary, invoices, products = merge_lines(self.current(), self._seen("invoice", "invoice_no"), self._seen("product", "stock_code"), fresh)
+        parts = {
+            "summary": summary,
+            "invoice": invoices.withColumnRenamed("invoice_no", "key"),
+            "product": products.withColumnRenamed("stock_code", "key"),
+            "day": new.select(F.col("day").cast("string").alias("key")),
+        }
+        rows = [part.withColumn("kind", F.lit(kind)) for kind, part in parts.items()]
+        loads.write_load(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows), self.root, ("kind",))
         return True
 
 
-def run_summary_stream(
-    spark: SparkSession, source: str, store_root: str, checkpoint: str, max_files_per_trigger: int = 64
-) -> SummaryStore:
-    """Merge line files as they arrive: each file is one ingestion day, keyed by its path.
+def run_summary_stream(spark: SparkSession, source: str, store_root: str, checkpoint: str, max_files_per_trigger: int = 64) -> SummaryStore:
+    """Merge line files as they arrive, one file for each ingestion day.
 
-    Keys come from the file names, so a day delivered again is skipped.
+    A day that is delivered again, also in another file, is skipped.
     """
     store = SummaryStore(spark, store_root)
-    stream = (
-        spark.readStream.schema(INVOICE_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-        .withColumn("_file", F.input_file_name())
-    )
+    stream = spark.readStream.schema(INVOICE_LINES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = sorted(r["_file"] for r in batch.select("_file").distinct().collect())
-        key = f"files:{days[0] if days else ''}..{days[-1] if days else ''}:{len(days)}"
-        store.merge(key, batch.drop("_file"))
+        store.merge(batch)
 
-    q = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+    query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    query.start().awaitTermination()
     return store

@@ -120,17 +120,13 @@ def test_approximate_cap_within_rank_bounds(spark):
     assert sum(v <= cap for v in vals) >= 0.989 * n and sum(v >= cap for v in vals) >= 0.009 * n
 
 
-def test_clean_table_written_as_versions(spark, tmp_path):
+def test_clean_table_is_replaced_by_each_load(spark, tmp_path):
     from patronage.plans import features as jobs
-    from patronage.sources import versioned
 
-    d = sf_dir("0.001")
     root = str(tmp_path / "transactions")
-    first = jobs.clean_transactions(spark, d, root).toPandas()
-    again = jobs.clean_transactions(spark, d, root).toPandas()
-    direct = jobs.clean_transactions(spark, d).toPandas()
-    assert len(first) == len(again) == len(direct)
-    assert sorted(first["invoice_no"]) == sorted(direct["invoice_no"])
-    # both versions stay on disk; the log makes the newest current
-    assert len(versioned.commits(spark, root)) == 2
-    assert len([p for p in (tmp_path / "transactions").iterdir() if p.name.startswith("version=")]) == 2
+    first = jobs.clean_transactions(spark, sf_dir("0.001"), root)
+    want = sorted(first.toPandas()["invoice_no"])
+    assert sorted(jobs.clean_transactions(spark, sf_dir("0.001"), root).toPandas()["invoice_no"]) == want
+    assert sorted(first.toPandas()["invoice_no"]) == want  # readers of the former load go on
+    months = {p.name for load in (tmp_path / "transactions").glob("load=*") for p in load.glob("invoice_month=*")}
+    assert len(months) > 30

@@ -268,6 +268,8 @@ def test_value_without_repeat_buyers(spark):
 
 
 def test_sql_runner_guard_and_limits(spark):
+    from pyspark.errors import ParseException
+
     from patronage.sources import sql
 
     df = spark.range(50).withColumnRenamed("id", "v")
@@ -275,7 +277,7 @@ def test_sql_runner_guard_and_limits(spark):
     assert sql.run_query(spark, "SELECT v FROM numbers", limit=7).count() == 7
     assert sql.run_query(spark, "-- comment\nWITH t AS (SELECT v FROM numbers) SELECT * FROM t", limit=100, max_rows=20).count() == 20
     for bad in ["DROP VIEW numbers", "SELECT 1; SELECT 2", "INSERT INTO numbers VALUES (1)", ""]:
-        with pytest.raises(ValueError):
+        with pytest.raises((ValueError, ParseException)):
             sql.run_query(spark, bad)
 
 
@@ -311,17 +313,45 @@ def test_cutoff_does_not_depend_on_the_session_time_zone(spark):
 
 
 def test_sql_runner_refuses_writes_and_keeps_the_callers_limit(spark, tmp_path):
-    from pyspark.errors import ParseException
-
     from patronage.sources import sql
 
     sql.register_tables(spark, {"many": spark.range(5000)})
     target = tmp_path / "written"
-    with pytest.raises(ParseException):
-        sql.run_query(spark, f"WITH t AS (SELECT id FROM many) INSERT OVERWRITE DIRECTORY '{target}' USING parquet SELECT id FROM t")
+    writes = [
+        f"WITH t AS (SELECT id FROM many) INSERT OVERWRITE DIRECTORY '{target}' USING parquet SELECT id FROM t",
+        "WITH t AS (SELECT 1 AS id) INSERT INTO many SELECT id FROM t",
+        "FROM many INSERT INTO a SELECT id INSERT INTO b SELECT id",
+        "CREATE TABLE copy AS SELECT 1",
+    ]
+    for text in writes:
+        with pytest.raises(ValueError):
+            sql.run_query(spark, text)
     assert not target.exists()
-    assert sql.run_query(spark, "SELECT id FROM many LIMIT 3000").count() == 3000
-    assert sql.run_query(spark, "SELECT id FROM many").count() == 1000
+    for text, rows in {
+        "SELECT id FROM many": 1000,
+        "SELECT id FROM many LIMIT 3000": 3000,
+        "SELECT id FROM many LIMIT 3000 -- note": 3000,
+        "SELECT id FROM many LIMIT 1000 + 1000;": 2000,
+        "WITH t AS (SELECT id FROM many) SELECT id FROM t LIMIT 1500 OFFSET 10": 1500,
+        "SELECT id FROM (SELECT id FROM many LIMIT 4000)": 1000,
+        "SELECT ';' AS sign, 'LIMIT 9' AS text": 1,
+    }.items():
+        assert sql.run_query(spark, text).count() == rows, text
+
+
+def test_preview_shortens_only_long_results(spark):
+    from patronage.sources import sql
+
+    long, short = (sql.preview(spark.range(n)) for n in (101, 100))
+    assert (len(long.rows), long.total_rows, long.shortened) == (25, 101, True)
+    assert (len(short.rows), short.total_rows, short.shortened) == (100, 100, False)
+
+
+def test_model_grade_counts_every_warning():
+    from patronage.plans.diagnostics import _grade
+
+    quiet, loud = ({"unexpected_sign": f, "unstable": f, "not_significant": f} for f in (False, True))
+    assert [_grade(flags) for flags in ([quiet], [quiet, quiet | {"unstable": True}], [loud, quiet])] == ["good", "fair", "poor"]
 
 
 def test_a_dropout_late_in_the_horizon_ends_at_the_cap():
