@@ -1,24 +1,20 @@
 """Penalised maximum likelihood with Spark computing the sums.
 
-The model table (already compressed to distinct rows with a weight ``n``)
-stays partitioned on the executors.  Each Newton step is one pass: every
-task computes, with NumPy inside ``mapInPandas``, its partition's weighted
-loss sums at all requested parameter points, and only those partial sums
-reach the driver.  Derivatives come from finite differences in
-log-parameter space; the points of a pass are the line-search candidates
-of the current Newton direction, each with its own difference stencil, so
-the winner of the line search arrives with the gradient and Hessian needed
-for the next step.
-
-Several independent problems (one per value of a group column, for example
-one per backtest split) are solved together: each pass evaluates the points
-of every unfinished problem over the same table scan.
+The model table (already compressed to distinct rows with a weight) stays
+partitioned on the executors.  Each Newton step is one pass: every task works out,
+with NumPy, its rows' share of the likelihood and of its exact first and second
+derivatives at one parameter point, Spark adds the shares, and a few numbers per
+problem reach the driver.  A step that does not lower the objective is shortened.
+
+Several independent problems (one per value of a group column, for example one
+per backtest split) share each pass.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pandas as pd
@@ -27,172 +23,108 @@ from pyspark.sql import functions as F
 
 from patronage.session import ship_package
 
-# loss(params, batch) -> per-row loss (NumPy array) for one pandas batch.  A
-# loss may carry a ``prepare(batch)`` method whose result is passed instead
-# of the batch, so work that does not depend on the parameters (distinct
-# values, logarithms of the data) is done once per batch, not once per point.
-RowLoss = Callable[[Sequence[float], pd.DataFrame], np.ndarray]
 
-STEPS = (1.0, 0.5, 0.25, 0.1, 0.02)
-STEEPEST = (0.1, 0.01)
+class Likelihood(Protocol):
+    """A log-likelihood with derivatives."""
 
+    columns: tuple[str, ...]
 
-def _evaluate(
-    table: DataFrame, group: str, weight: str, row_loss: RowLoss, points: dict[object, list[np.ndarray]]
-) -> dict[object, list[float]]:
-    """Weighted loss sums for each group's parameter points, one pass over ``table``."""
-    ship_package(table.sparkSession)
-    values = {g: [[float(math.exp(t)) for t in p] for p in pts] for g, pts in points.items()}
-    prepare = getattr(row_loss, "prepare", None)
+    def sums(self, params: Sequence[float], weight: np.ndarray, *columns: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Weighted sums over rows of the log-likelihood, its gradient and its Hessian."""
 
-    def partial_sums(batches):
-        totals = {g: np.zeros(len(v)) for g, v in values.items()}
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            for g, sub in pdf.groupby(group, sort=False):
-                if g not in values:
-                    continue
-                w = sub[weight].to_numpy(dtype=float)
-                data = prepare(sub) if prepare is not None else sub
-                for i, params in enumerate(values[g]):
-                    with np.errstate(all="ignore"):
-                        totals[g][i] += float(np.sum(w * row_loss(params, data)))
-        rows = [(g, i, float(v)) for g, arr in totals.items() for i, v in enumerate(arr)]
-        yield pd.DataFrame(rows, columns=["g", "pid", "f"]).astype({"pid": "int32"})
-
-    gtype = dict(table.dtypes)[group]
-    parts = table.mapInPandas(partial_sums, f"g {gtype}, pid int, f double").collect()
-    sums = {g: np.zeros(len(v)) for g, v in values.items()}
-    for r in parts:
-        if r["g"] in sums:
-            sums[r["g"]][r["pid"]] += r["f"]
-    return {g: [float(v) if np.isfinite(v) else float("nan") for v in arr] for g, arr in sums.items()}
-
-
-def _stencil(th: np.ndarray, step: float) -> list[np.ndarray]:
-    k = len(th)
-    pts = [th.copy()]
-    for i in range(k):
-        for s in (1.0, -1.0):
-            p = th.copy()
-            p[i] += s * step
-            pts.append(p)
-    for i in range(k):
-        for j in range(i + 1, k):
-            p = th.copy()
-            p[i] += step
-            p[j] += step
-            pts.append(p)
-    return pts
-
-
-def _derivatives(vals: list[float], k: int, step: float) -> tuple[float, np.ndarray, np.ndarray]:
-    f0 = vals[0]
-    fp = [vals[1 + 2 * i] for i in range(k)]
-    fm = [vals[2 + 2 * i] for i in range(k)]
-    grad = np.array([(fp[i] - fm[i]) / (2 * step) for i in range(k)])
-    hess = np.zeros((k, k))
-    idx = 1 + 2 * k
-    for i in range(k):
-        hess[i, i] = (fp[i] - 2 * f0 + fm[i]) / step**2
-    for i in range(k):
-        for j in range(i + 1, k):
-            hess[i, j] = hess[j, i] = (vals[idx] - fp[i] - fp[j] + f0) / step**2
-            idx += 1
-    return f0, grad, hess
-
-
-def _direction(grad: np.ndarray, hess: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    k = len(grad)
-    if not (np.all(np.isfinite(grad)) and np.all(np.isfinite(hess))):
-        grad = np.nan_to_num(grad, posinf=0.0, neginf=0.0)
-        hess = np.eye(k)
-    eig, vec = np.linalg.eigh(hess)
-    floor = 1e-8 * max(1.0, float(np.max(np.abs(eig))))
-    eig = np.maximum(np.abs(eig), floor)
-    newton = -(vec @ ((vec.T @ grad) / eig))
-    steepest = -grad / max(float(np.linalg.norm(grad)), 1e-300)
-    return newton, steepest
+
+class NotConvergedError(RuntimeError):
+    """A fit ended before it reached a minimum."""
+
+
+@dataclass(frozen=True)
+class Fit:
+    params: np.ndarray
+    objective: float
+    steps: int
+
+
+@dataclass
+class _Point:
+    """Parameters' logarithms with the objective and its derivatives by them."""
+
+    theta: np.ndarray
+    value: float
+    gradient: np.ndarray
+    hessian: np.ndarray
+
+    def direction(self) -> np.ndarray:
+        """The Newton step, with negative curvature turned around."""
+        size, axes = np.linalg.eigh(self.hessian)
+        size = np.maximum(np.abs(size), 1e-10 * max(1.0, np.abs(size).max()))
+        return -(axes @ ((axes.T @ self.gradient) / size))
+
+
+def _evaluate(table: DataFrame, group: str, weight: str, likelihood: Likelihood, points: dict, totals: dict, penalizer: float) -> dict[object, _Point]:
+    """The objective at one point of each group, in one pass over ``table``."""
+    ship_package(table.sparkSession)
+    params = {g: np.exp(theta) for g, theta in points.items()}
+
+    def shares(batches):
+        found = {}
+        for batch in batches:
+            for g, rows in batch.groupby(group, sort=False):
+                if g in params:
+                    columns = [rows[c].to_numpy(float) for c in (weight, *likelihood.columns)]
+                    value, gradient, hessian = likelihood.sums(params[g], *columns)
+                    found[g] = found.get(g, 0.0) + np.concatenate([[value], gradient, hessian.ravel()])
+        cells = [(g, i, float(v)) for g, values in found.items() for i, v in enumerate(values)]
+        yield pd.DataFrame(cells, columns=["g", "cell", "share"])
+
+    parts = table.mapInPandas(shares, f"g {dict(table.dtypes)[group]}, cell long, share double")
+    k = len(next(iter(params.values())))
+    sums = {g: np.zeros(1 + k + k * k) for g in params}
+    for g, cell, total in parts.groupBy("g", "cell").agg(F.sum("share")).collect():
+        sums[g][cell] = -total / totals[g]
+    out = {}
+    for g, p in params.items():
+        gradient = sums[g][1 : 1 + k] + 2 * penalizer * p
+        hessian = sums[g][1 + k :].reshape(k, k) + 2 * penalizer * np.eye(k)
+        # by the parameters' logarithms
+        out[g] = _Point(points[g], sums[g][0] + penalizer * float(p @ p), p * gradient, np.outer(p, p) * hessian + np.diag(p * gradient))
+    return out
 
 
 def minimize_many(
-    table: DataFrame,
-    group: str,
-    row_loss: RowLoss,
-    penalty: Callable[[Sequence[float]], float],
-    start: Sequence[float],
-    n_totals: dict,
-    weight: str = "n",
-    lower: float = -30.0,
-    upper: float = 15.0,
-    max_iter: int = 200,
-    step: float = 1e-4,
-    tol: float = 1e-13,
-) -> dict:
-    """Minimise ``sum(weight * row_loss) / n_total[g] + penalty`` separately for every group ``g``.
-
-    Returns ``{g: (params, objective, iterations)}``.
+    table: DataFrame, group: str, likelihood: Likelihood, penalizer: float, start: Sequence[float], totals: dict, weight: str = "n", most_steps: int = 200, tolerance: float = 1e-12
+) -> dict[object, Fit]:
+    """Minimise ``penalizer * |params|² - mean log-likelihood`` over positive parameters, for every group.
+
+    ``totals`` has each group's sum of weights.  A group is done when the next
+    Newton step promises a gain below ``tolerance`` of the objective; raises
+    ``NotConvergedError`` if one is not after ``most_steps`` passes.
     """
-    k = len(start)
-    theta0 = np.log(np.asarray(start, dtype=float))
-
-    def objective(raw: list[float], pts: list[np.ndarray], g) -> list[float]:
-        return [(v / n_totals[g] + penalty(np.exp(p))) if not math.isnan(v) else float("inf") for v, p in zip(raw, pts)]
-
-    state = {g: {"theta": theta0.copy(), "iters": 0, "done": False} for g in n_totals}
-    first = {g: _stencil(theta0, step) for g in n_totals}
-    raw = _evaluate(table, group, weight, row_loss, first)
-    for g, st in state.items():
-        vals = objective(raw[g], first[g], g)
-        st["f"], st["grad"], st["hess"] = _derivatives(vals, k, step)
-    for _ in range(max_iter):
-        live = [g for g, st in state.items() if not st["done"]]
-        if not live:
-            break
-        requests, layout = {}, {}
-        for g in live:
-            st = state[g]
-            newton, steepest = _direction(st["grad"], st["hess"])
-            centers = [np.clip(st["theta"] + t * newton, lower, upper) for t in STEPS]
-            centers += [np.clip(st["theta"] + t * steepest, lower, upper) for t in STEEPEST]
-            pts = []
-            for c in centers:
-                pts.extend(_stencil(c, step))
-            requests[g] = pts
-            layout[g] = centers
-        raw = _evaluate(table, group, weight, row_loss, requests)
-        width = 1 + 2 * k + k * (k - 1) // 2
-        for g in live:
-            st = state[g]
-            vals = objective(raw[g], requests[g], g)
-            st["iters"] += 1
-            best, best_f = None, st["f"]
-            for ci in range(len(layout[g])):
-                fc = vals[ci * width]
-                if fc < best_f:
-                    best, best_f = ci, fc
-            if best is None:
-                st["done"] = True
+    at = _evaluate(table, group, weight, likelihood, {g: np.log(np.asarray(start, dtype=float)) for g in totals}, totals, penalizer)
+    reach = dict.fromkeys(totals, 2.0)  # the largest change of a logarithm in one step
+    done: dict[object, Fit] = {}
+    for step in range(most_steps):
+        trials = {}
+        for g, point in at.items():
+            if g in done:
                 continue
-            improvement = st["f"] - best_f
-            block = vals[best * width : (best + 1) * width]
-            st["theta"] = layout[g][best]
-            st["f"], st["grad"], st["hess"] = _derivatives(block, k, step)
-            if improvement <= tol * (1.0 + abs(best_f)):
-                st["done"] = True
-    return {g: (np.exp(st["theta"]), float(st["f"]), st["iters"]) for g, st in state.items()}
-
-
-def minimize(
-    table: DataFrame,
-    row_loss: RowLoss,
-    penalty: Callable[[Sequence[float]], float],
-    start: Sequence[float],
-    n_total: float,
-    weight: str = "n",
-    **kwargs,
-) -> tuple[np.ndarray, float, int]:
+            way = point.direction()
+            small = tolerance * (1 + abs(point.value))
+            if -(point.gradient @ way) / 2 <= small or reach[g] * np.abs(point.gradient).sum() <= small:
+                done[g] = Fit(np.exp(point.theta), float(point.value), step)
+            else:
+                trials[g] = point.theta + way * min(1.0, reach[g] / np.abs(way).max())
+        if not trials:
+            return done
+        for g, trial in _evaluate(table, group, weight, likelihood, trials, totals, penalizer).items():
+            moved = np.abs(trial.theta - at[g].theta).max()
+            if trial.value <= at[g].value:
+                at[g], reach[g] = trial, max(reach[g], min(4.0, 2 * moved))
+            else:
+                reach[g] = moved / 4
+    raise NotConvergedError(f"no minimum after {most_steps} steps: {sorted(map(str, at.keys() - done.keys()))}")
+
+
+def minimize(table: DataFrame, likelihood: Likelihood, penalizer: float, start: Sequence[float], total: float, weight: str = "n", **options) -> Fit:
     """Minimise one problem (see ``minimize_many``)."""
     keyed = table.withColumn("_problem", F.lit(0))
-    return minimize_many(keyed, "_problem", row_loss, penalty, start, {0: n_total}, weight, **kwargs)[0]
+    return minimize_many(keyed, "_problem", likelihood, penalizer, start, {0: total}, weight, **options)[0]

@@ -20,9 +20,11 @@ import numpy as np
 from patronage.functions.special import (
     bgnbd_expected_purchases,
     bgnbd_probability_alive,
+    digamma_np,
     gamma_gamma_order_value,
     lgamma,
     lgamma_np,
+    trigamma_np,
 )
 from patronage.operators.optimize import minimize, minimize_many
 from patronage.session import stable
@@ -75,73 +77,91 @@ def bgnbd_row_loglik(r, alpha, a, b, x: Column, tx: Column, T: Column) -> Column
     return head + lse
 
 
-def bgnbd_loglik_np(params, x, tx, T):
-    """NumPy BG/NBD log-likelihood per row."""
-    return _BgNbdLoss.loglik(params, _BgNbdLoss.prepare_arrays(x, tx, T))
-
-
-def gamma_gamma_loglik_np(params, x, m):
-    """NumPy Gamma-Gamma log-likelihood per repeat buyer."""
-    return _GammaGammaLoss.loglik(params, _GammaGammaLoss.prepare_arrays(x, m))
-
+def _symmetric(size: int, entries: dict[tuple[int, int], float]) -> np.ndarray:
+    out = np.zeros((size, size))
+    for (i, j), value in entries.items():
+        out[i, j] = out[j, i] = value
+    return out
 
-class _BgNbdLoss:
-    """Negative BG/NBD log-likelihood; log-gamma terms are computed per distinct frequency."""
 
-    @staticmethod
-    def prepare_arrays(x, tx, T):
-        ux, inv = np.unique(np.asarray(x, dtype=float), return_inverse=True)
-        return {"ux": ux, "inv": inv, "x": np.asarray(x, float), "tx": np.asarray(tx, float), "T": np.asarray(T, float)}
+class BgNbdLikelihood:
+    """BG/NBD log-likelihood by ``(r, alpha, a, b)``; gamma terms are worked out once per distinct frequency."""
 
-    @staticmethod
-    def prepare(pdf):
-        return _BgNbdLoss.prepare_arrays(pdf["x"].to_numpy(float), pdf["tx"].to_numpy(float), pdf["T"].to_numpy(float))
+    columns = ("x", "tx", "T")
 
     @staticmethod
-    def loglik(params, d):
+    def sums(params, weight, x, tx, T):
         r, alpha, a, b = params
-        ux = d["ux"]
-        head_u = (
-            lgamma_np(r + ux) - lgamma_np(r) + r * np.log(alpha)
-            + lgamma_np(a + b) + lgamma_np(b + ux) - lgamma_np(b) - lgamma_np(a + b + ux)
+        u, place = np.unique(x, return_inverse=True)
+        w = np.bincount(place, weight)
+        total = w.sum()
+        value = w @ (lgamma_np(r + u) + lgamma_np(b + u) - lgamma_np(a + b + u))
+        value += total * (r * np.log(alpha) - lgamma_np(r) + lgamma_np(a + b) - lgamma_np(b))
+        d_r, d_b, d_ab = (w @ digamma_np(z + u) - total * digamma_np(z) for z in (r, b, a + b))
+        dd_r, dd_b, dd_ab = (w @ trigamma_np(z + u) - total * trigamma_np(z) for z in (r, b, a + b))
+        gradient = np.array([d_r + total * np.log(alpha), total * r / alpha, -d_ab, d_b - d_ab])
+        hessian = _symmetric(
+            4, {(0, 0): dd_r, (0, 1): total / alpha, (1, 1): -total * r / alpha**2, (2, 2): -dd_ab, (2, 3): -dd_ab, (3, 3): dd_b - dd_ab}
         )
-        x = d["x"]
-        term1 = -(r + x) * np.log(alpha + d["T"])
-        with np.errstate(all="ignore"):
-            odds_u = np.log(a) - np.log(b + ux - 1.0)
-            term2 = np.where(x > 0, odds_u[d["inv"]] - (r + x) * np.log(alpha + d["tx"]), -np.inf)
-        hi = np.maximum(term1, term2)
-        return head_u[d["inv"]] + hi + np.log1p(np.exp(np.minimum(term1, term2) - hi))
-
-    def __call__(self, params, d):
-        return -self.loglik(params, d)
 
+        # a customer is still active, or (with repeat purchases) dropped out after the last one
+        again = x > 0
+        since = np.where(again, b + x - 1, 1.0)
+        active, dropped = -(r + x) * np.log(alpha + T), np.where(again, np.log(a) - np.log(since) - (r + x) * np.log(alpha + tx), -np.inf)
+        both = np.logaddexp(active, dropped)
+        left, gone = np.exp(active - both), np.exp(dropped - both)
+        none = np.zeros_like(x)
+        by_active = np.stack([-np.log(alpha + T), -(r + x) / (alpha + T), none, none])
+        by_dropped = np.stack([-np.log(alpha + tx), -(r + x) / (alpha + tx), none + 1 / a, -1 / since])
+        apart = by_active - by_dropped
+        value += weight @ both
+        gradient += (by_active * left + by_dropped * gone) @ weight
+        hessian += (apart * (weight * left * gone)) @ apart.T
+        stay, leave = weight * left, weight * gone
+        hessian += _symmetric(
+            4,
+            {
+                (0, 1): -(stay @ (1 / (alpha + T)) + leave @ (1 / (alpha + tx))),
+                (1, 1): stay @ ((r + x) / (alpha + T) ** 2) + leave @ ((r + x) / (alpha + tx) ** 2),
+                (2, 2): -leave.sum() / a**2,
+                (3, 3): leave @ (1 / since**2),
+            },
+        )
+        return value, gradient, hessian
 
-class _GammaGammaLoss:
-    """Negative Gamma-Gamma log-likelihood; log-gamma terms are computed per distinct frequency."""
 
-    @staticmethod
-    def prepare_arrays(x, m):
-        x = np.asarray(x, dtype=float)
-        m = np.asarray(m, dtype=float)
-        ux, inv = np.unique(x, return_inverse=True)
-        return {"ux": ux, "inv": inv, "x": x, "m": m, "log_m": np.log(m), "x_log_x": x * np.log(x)}
+class GammaGammaLikelihood:
+    """Gamma-Gamma log-likelihood by ``(p, q, v)`` of mean spends ``m`` over ``x`` orders."""
 
-    @staticmethod
-    def prepare(pdf):
-        return _GammaGammaLoss.prepare_arrays(pdf["x"].to_numpy(float), pdf["m"].to_numpy(float))
+    columns = ("x", "m")
 
     @staticmethod
-    def loglik(params, d):
+    def sums(params, weight, x, m):
         p, q, v = params
-        ux = d["ux"]
-        head_u = lgamma_np(p * ux + q) - lgamma_np(p * ux) - lgamma_np(q)
-        x = d["x"]
-        px = p * x
-        return head_u[d["inv"]] + q * np.log(v) + (px - 1.0) * d["log_m"] + p * d["x_log_x"] - (px + q) * np.log(x * d["m"] + v)
-
-    def __call__(self, params, d):
-        return -self.loglik(params, d)
+        u, place = np.unique(x, return_inverse=True)
+        w = np.bincount(place, weight)
+        total, spent, shape = w.sum(), x * m + v, p * x + q
+        log_spent = np.log(spent)
+        value = w @ (lgamma_np(p * u + q) - lgamma_np(p * u)) - total * lgamma_np(q)
+        value += weight @ (q * np.log(v) + (p * x - 1) * np.log(m) + p * x * np.log(x) - shape * log_spent)
+        both, own = digamma_np(p * u + q), digamma_np(p * u)
+        both_2, own_2 = trigamma_np(p * u + q), trigamma_np(p * u)
+        gradient = np.array(
+            [
+                w @ (u * (both - own)) + weight @ (x * (np.log(m) + np.log(x) - log_spent)),
+                w @ both - total * (digamma_np(q) - np.log(v)) - weight @ log_spent,
+                total * q / v - weight @ (shape / spent),
+            ]
+        )
+        hessian = {
+            (0, 0): w @ (u**2 * (both_2 - own_2)),
+            (0, 1): w @ (u * both_2),
+            (0, 2): -(weight @ (x / spent)),
+            (1, 1): w @ both_2 - total * trigamma_np(q),
+            (1, 2): total / v - weight @ (1 / spent),
+            (2, 2): -total * q / v**2 + weight @ (shape / spent**2),
+        }
+        return value, gradient, _symmetric(3, hessian)
 
 
 def fit_bgnbd(rfm_table: DataFrame, penalizer: float = 0.05) -> BgNbdModel:
@@ -165,17 +185,11 @@ def fit_bgnbd(rfm_table: DataFrame, penalizer: float = 0.05) -> BgNbdModel:
             (F.col("T") / F.lit(scale)).alias("T"),
             "n",
         )
-
-        loss = _BgNbdLoss()
-
-        def penalty(params):
-            return penalizer * float(sum(v * v for v in params))
-
-        params, obj, _ = minimize(table, loss, penalty, [0.1, 0.1, 0.1, 0.1], float(n_total))
+        fit = minimize(table, BgNbdLikelihood(), penalizer, [0.1] * 4, float(n_total))
     finally:
         grouped.unpersist()
-    r, alpha, a, b = (float(v) for v in params)
-    return BgNbdModel(r=r, alpha=alpha * scale, a=a, b=b, objective=obj, n_customers=n_total)
+    r, alpha, a, b = fit.params.tolist()
+    return BgNbdModel(r=r, alpha=alpha * scale, a=a, b=b, objective=fit.objective, n_customers=n_total)
 
 
 def fit_bgnbd_groups(rfm_table: DataFrame, group: str, penalizer: float = 0.05) -> dict:
@@ -193,19 +207,13 @@ def fit_bgnbd_groups(rfm_table: DataFrame, group: str, penalizer: float = 0.05)
             (F.col("T") / scale).alias("T"),
             "n",
         )
-
-        loss = _BgNbdLoss()
-
-        def penalty(params):
-            return penalizer * float(sum(v * v for v in params))
-
-        fits = minimize_many(table, group, loss, penalty, [0.1, 0.1, 0.1, 0.1], {g: float(n) for g, (n, _) in stats.items()})
+        fits = minimize_many(table, group, BgNbdLikelihood(), penalizer, [0.1] * 4, {g: float(n) for g, (n, _) in stats.items()})
     finally:
         grouped.unpersist()
     out = {}
-    for g, (params, obj, _) in fits.items():
-        r, alpha, a, b = (float(v) for v in params)
-        out[g] = BgNbdModel(r=r, alpha=alpha * stats[g][1], a=a, b=b, objective=obj, n_customers=stats[g][0])
+    for g, fit in fits.items():
+        r, alpha, a, b = fit.params.tolist()
+        out[g] = BgNbdModel(r=r, alpha=alpha * stats[g][1], a=a, b=b, objective=fit.objective, n_customers=stats[g][0])
     return out
 
 
@@ -220,18 +228,12 @@ def fit_gamma_gamma_groups(rfm_table: DataFrame, group: str, penalizer: float =
         counts = {r[group]: int(r["n"]) for r in data.groupBy(group).agg(F.sum("n").alias("n")).collect()}
         if not counts:
             return {}
-
-        loss = _GammaGammaLoss()
-
-        def penalty(params):
-            return penalizer * float(sum(t * t for t in params))
-
-        fits = minimize_many(data, group, loss, penalty, [0.1, 0.1, 0.1], {g: float(n) for g, n in counts.items()})
+        fits = minimize_many(data, group, GammaGammaLikelihood(), penalizer, [0.1] * 3, {g: float(n) for g, n in counts.items()})
     finally:
         data.unpersist()
     return {
-        g: GammaGammaModel(p=float(p[0]), q=float(p[1]), v=float(p[2]), objective=obj, n_customers=counts[g])
-        for g, (p, obj, _) in fits.items()
+        g: GammaGammaModel(*fit.params.tolist(), objective=fit.objective, n_customers=counts[g])
+        for g, fit in fits.items()
     }
 
 
@@ -277,17 +279,10 @@ def fit_gamma_gamma(rfm_table: DataFrame, penalizer: float = 0.01) -> GammaGamma
         n_total = int(data.agg(F.sum("n")).first()[0] or 0)
         if n_total == 0:
             raise ValueError("no repeat buyers to fit")
-
-        loss = _GammaGammaLoss()
-
-        def penalty(params):
-            return penalizer * float(sum(t * t for t in params))
-
-        params, obj, _ = minimize(data, loss, penalty, [0.1, 0.1, 0.1], float(n_total))
+        fit = minimize(data, GammaGammaLikelihood(), penalizer, [0.1] * 3, float(n_total))
     finally:
         data.unpersist()
-    p, q, v = (float(t) for t in params)
-    return GammaGammaModel(p=p, q=q, v=v, objective=obj, n_customers=n_total)
+    return GammaGammaModel(*fit.params.tolist(), objective=fit.objective, n_customers=n_total)
 
 
 def fit_spend_model(rfm_table: DataFrame, penalizer: float = 0.01) -> GammaGammaModel:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.operators import features, survival, value
+from patronage.operators import features, optimize, survival, value
 from tests.conftest import sf_dir
 from patronage.sources.tables import invoice_lines
 
@@ -65,3 +65,32 @@ def test_cox_fit_matches_numpy_objective(spark):
             b = beta.copy()
             b[i] += s
             assert _numpy_efron(d, e, X, b, 0.1) <= best + 1e-9
+
+
+@pytest.mark.parametrize("likelihood, params", [(value.BgNbdLikelihood, (0.7, 0.2, 0.9, 2.5)), (value.GammaGammaLikelihood, (2.2, 3.4, 0.6))])
+def test_exact_derivatives_match_differences(likelihood, params):
+    draw = np.random.default_rng(9)
+    x = draw.integers(0 if likelihood is value.BgNbdLikelihood else 1, 12, 300).astype(float)
+    rows = {"x": x, "T": draw.uniform(0.5, 1, 300), "m": draw.uniform(0.1, 9, 300)}
+    rows["tx"] = np.where(x > 0, rows["T"] * draw.uniform(0, 1, 300), 0)
+    data = [draw.integers(1, 5, 300).astype(float), *(rows[c] for c in likelihood.columns)]
+    _, gradient, hessian = likelihood.sums(params, *data)
+    for i in range(len(params)):
+        up, down = ([v + step * (j == i) for j, v in enumerate(params)] for step in (1e-5, -1e-5))
+        (high, high_slope, _), (low, low_slope, _) = likelihood.sums(up, *data), likelihood.sums(down, *data)
+        assert gradient[i] == pytest.approx((high - low) / 2e-5, rel=1e-6, abs=1e-4)
+        assert hessian[i] == pytest.approx((high_slope - low_slope) / 2e-5, rel=1e-5, abs=1e-3)
+
+
+def test_likelihoods_equal_the_column_expressions(rfm_table):
+    model = value.BgNbdModel(0.8, 50.0, 0.7, 2.5)
+    rows = rfm_table.toPandas()
+    total, _, _ = value.BgNbdLikelihood.sums((0.8, 50.0, 0.7, 2.5), np.ones(len(rows)), *(rows[c].to_numpy(float) for c in ("frequency", "recency", "T")))
+    ll = value.bgnbd_row_loglik(model.r, model.alpha, model.a, model.b, F.col("frequency"), F.col("recency"), F.col("T"))
+    assert total == pytest.approx(rfm_table.agg(F.sum(ll)).first()[0], rel=1e-10)
+
+
+def test_a_fit_that_does_not_end_fails(spark):
+    table = spark.createDataFrame([(3.0, 5.0, 2), (1.0, 8.0, 1)], "x double, m double, n long")
+    with pytest.raises(optimize.NotConvergedError):
+        optimize.minimize(table, value.GammaGammaLikelihood(), 0.01, [0.1] * 3, 3.0, most_steps=2)
