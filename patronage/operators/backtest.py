@@ -1,12 +1,14 @@
 """Backtesting value forecasts against what customers actually bought later.
 
-All splits of a split table are evaluated together: lines are matched to
-splits with a broadcast range join against the (short) split table, and
-every aggregate is keyed by ``split_id``.
+All splits of a split table are evaluated together: lines are summed up once, per
+customer and interval between the splits' cutoffs, and each split combines the
+sums of its intervals.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from patronage.functions.dates import as_timestamp, whole_days
 from patronage.operators.cleaning import usable_lines
 from patronage.operators.orders import orders_from_lines
 from patronage.operators.ranking import count_below_and_above
-from patronage.session import bounded_broadcast, stable
+from patronage.session import stable
+
+MOST_SPLITS = 500
 
 
 def holdout_actuals(lines: DataFrame, training: DataFrame, train_cutoff, test_cutoff) -> DataFrame:
@@ -39,74 +43,82 @@ def holdout_totals(lines: DataFrame, train_cutoff, test_cutoff) -> DataFrame:
     return hold.agg(F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("holdout_revenue_all"))
 
 
-def _split_lines(lines: DataFrame, splits: DataFrame, upper: str, lower: str | None = None) -> DataFrame:
-    u = usable_lines(lines)
-    cond = F.col("invoice_date") <= F.col(upper)
-    if lower is not None:
-        cond = cond & (F.col("invoice_date") > F.col(lower))
-    # the split table is a short list: a broadcast range join, refused for a long table
-    s = bounded_broadcast(splits.select("split_id", "train_cutoff", "test_cutoff"), required=True)
-    return u.join(s, cond)
+@dataclass(frozen=True)
+class SplitHistory:
+    """Purchases between the cutoffs of all splits.
 
+    The cutoffs cut time into numbered intervals, each with its end.  ``parts``
+    has an order's lines of one interval in one row, with the interval of the
+    order's part before it (``earlier``, null for the first).  ``summaries`` adds
+    them up per customer and interval, and ``splits`` has each split's last
+    training interval ``trained`` and last holdout interval ``tested``.
+    """
 
-def split_rfm(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """RFM of every split at its own training cutoff, keyed by ``(split_id, customer_id)``."""
-    sl = _split_lines(lines, splits, "train_cutoff")
-    orders = sl.groupBy("split_id", "train_cutoff", "customer_id", "invoice_no").agg(
-        F.min("invoice_date").alias("order_date"), F.sum("revenue").alias("order_value")
+    parts: DataFrame
+    summaries: DataFrame
+    splits: DataFrame
+
+
+def split_history(lines: DataFrame, splits: DataFrame) -> SplitHistory:
+    """Sum up all lines once, so that any split only combines a few rows per customer."""
+    known = splits.select("split_id", "train_cutoff", "test_cutoff").limit(MOST_SPLITS + 1).collect()
+    if len(known) > MOST_SPLITS:
+        raise ValueError(f"more than {MOST_SPLITS} splits")
+    ends = sorted({r[c] for r in known for c in ("train_cutoff", "test_cutoff")})
+    rows = [(r["split_id"], r["train_cutoff"], ends.index(r["train_cutoff"]), ends.index(r["test_cutoff"])) for r in known]
+    numbered = splits.sparkSession.createDataFrame(rows, "split_id long, train_cutoff timestamp_ntz, trained int, tested int")
+
+    interval = sum(((F.col("invoice_date") > as_timestamp(end)).cast("int") for end in ends), F.lit(0)).alias("interval")
+    dated = usable_lines(lines, ends[-1]) if ends else usable_lines(lines).limit(0)
+    parts = dated.groupBy("customer_id", "invoice_no", interval).agg(F.min("invoice_date").alias("date"), F.sum("revenue").alias("revenue"))
+    before = Window.partitionBy("customer_id", "invoice_no").orderBy("interval")
+    parts = stable(parts.withColumn("earlier", F.lag("interval").over(before)))
+    placed = F.when(F.col("earlier").isNull(), F.col("date"))  # an order is dated by its first line
+    summaries = parts.groupBy("customer_id", "interval", "earlier").agg(
+        F.count("*").alias("orders"), F.sum("revenue").alias("revenue"), F.min(placed).alias("first_order"), F.max(placed).alias("last_order")
     )
-    agg = orders.groupBy("split_id", "train_cutoff", "customer_id").agg(
-        F.min("order_date").alias("_f"),
-        F.max("order_date").alias("_l"),
-        F.count(F.lit(1)).alias("_n"),
-        F.avg(F.col("order_value").cast("double")).alias("_m"),
+    return SplitHistory(parts, stable(summaries), numbered)
+
+
+def split_rfm(history: SplitHistory) -> DataFrame:
+    """RFM of every split at its own training cutoff, keyed by ``(split_id, customer_id)``."""
+    past = history.summaries.join(F.broadcast(history.splits), F.col("interval") <= F.col("trained"))
+    sums = past.groupBy("split_id", "train_cutoff", "customer_id").agg(
+        F.min("first_order").alias("first_order"),
+        F.max("last_order").alias("last_order"),
+        F.sum(F.when(F.col("earlier").isNull(), F.col("orders"))).alias("orders"),
+        F.sum("revenue").cast("double").alias("revenue"),
     )
-    freq = (F.col("_n") - 1).cast("double")
-    return agg.select(
+    return sums.select(
         "split_id",
         "customer_id",
-        freq.alias("frequency"),
-        whole_days(F.col("_f"), F.col("_l")).alias("recency"),
-        whole_days(F.col("_f"), F.col("train_cutoff")).alias("T"),
-        F.when(freq > 0, F.col("_m")).alias("monetary_value"),
+        (F.col("orders") - 1).cast("double").alias("frequency"),
+        whole_days(F.col("first_order"), F.col("last_order")).alias("recency"),
+        whole_days(F.col("first_order"), F.col("train_cutoff")).alias("T"),
+        F.when(F.col("orders") > 1, F.col("revenue") / F.col("orders")).alias("monetary_value"),
     ).where(F.col("T") > 0)
 
 
-def split_holdout_actuals(lines: DataFrame, splits: DataFrame, training: DataFrame | None = None) -> DataFrame:
+def split_holdout_actuals(history: SplitHistory, training: DataFrame | None = None) -> DataFrame:
     """Holdout purchases and revenue of each split's training customers, all splits at once.
 
     One extra row per split with a null customer holds the holdout of
     customers who were not training customers of that split.  ``training``
     may pass the split RFM table when it is already computed.
     """
-    training = (training if training is not None else split_rfm(lines, splits)).select(
-        "split_id", "customer_id", F.lit(True).alias("_train")
-    )
-    hold = _split_lines(lines, splits, "test_cutoff", "train_cutoff")
-    per = hold.groupBy("split_id", "customer_id").agg(
-        F.count_distinct("invoice_no").alias("_p"), F.sum("revenue").alias("_r")
-    )
-    joined = per.join(training, ["split_id", "customer_id"], "full")
-    is_train = F.coalesce(F.col("_train"), F.lit(False))
-    trained = joined.where(is_train).select(
-        "split_id",
-        "customer_id",
-        F.coalesce("_p", F.lit(0)).cast("bigint").alias("actual_purchases"),
-        F.coalesce("_r", F.lit(0)).cast("decimal(38,4)").alias("actual_revenue"),
-    )
-    # an invoice number that two of these customers share counts once
-    others = (
-        hold.join(training, ["split_id", "customer_id"], "left_anti")
-        .groupBy("split_id")
-        .agg(F.count_distinct("invoice_no").alias("_p"), F.sum("revenue").alias("_r"))
-    )
-    every_split = splits.select("split_id").join(others, "split_id", "left").select(
-        "split_id",
-        F.lit(None).cast("bigint").alias("customer_id"),
-        F.coalesce("_p", F.lit(0)).cast("bigint").alias("actual_purchases"),
-        F.coalesce("_r", F.lit(0)).cast("decimal(38,4)").alias("actual_revenue"),
-    )
-    return trained.unionByName(every_split)
+    training = (training if training is not None else split_rfm(history)).select("split_id", "customer_id")
+    held = (F.col("interval") > F.col("trained")) & (F.col("interval") <= F.col("tested"))
+    # an order that goes on from one interval to the next counts once in a holdout
+    begun = F.col("earlier").isNull() | (F.col("earlier") <= F.col("trained"))
+    sums = history.summaries.join(F.broadcast(history.splits), held).groupBy("split_id", "customer_id")
+    sums = sums.agg(F.sum(F.when(begun, F.col("orders")).otherwise(0)).alias("purchases"), F.sum("revenue").alias("revenue"))
+    actuals = [F.coalesce("purchases", F.lit(0)).cast("bigint").alias("actual_purchases"), F.coalesce("revenue", F.lit(0)).cast("decimal(38,4)").alias("actual_revenue")]
+    trained = training.join(sums, ["split_id", "customer_id"], "left").select("split_id", "customer_id", *actuals)
+    # an invoice number that two of the other customers share counts once
+    others = history.parts.join(F.broadcast(history.splits), held).join(training, ["split_id", "customer_id"], "left_anti")
+    others = others.groupBy("split_id").agg(F.count_distinct("invoice_no").alias("purchases"), F.sum("revenue").alias("revenue"))
+    every_split = history.splits.select("split_id").join(others, "split_id", "left")
+    return trained.unionByName(every_split.select("split_id", F.lit(None).cast("bigint").alias("customer_id"), *actuals))
 
 
 def holdout_errors(predictions: DataFrame, actuals: DataFrame) -> DataFrame:

@@ -29,12 +29,12 @@ def holdout_actuals(spark: SparkSession, data_dir: str, s: AnalysisSettings = DE
 
 def split_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM tables of every backtest split, computed together."""
-    return backtest.split_rfm(invoice_lines(spark, data_dir), read_table(spark, data_dir, "backtest_splits"))
+    return backtest.split_rfm(backtest.split_history(invoice_lines(spark, data_dir), read_table(spark, data_dir, "backtest_splits")))
 
 
 def split_holdout_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout actuals of every backtest split, computed together."""
-    return backtest.split_holdout_actuals(invoice_lines(spark, data_dir), read_table(spark, data_dir, "backtest_splits"))
+    return backtest.split_holdout_actuals(backtest.split_history(invoice_lines(spark, data_dir), read_table(spark, data_dir, "backtest_splits")))
 
 
 def _horizon(train_cutoff, test_cutoff) -> int:
@@ -139,17 +139,22 @@ def churn_backtest(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEF
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit and evaluate the value models on every split of the split table, all splits together.
 
-    RFM and holdout actuals of all splits come from one pass each (a
-    broadcast range join against the short split table); the models of all
-    splits are fitted in shared passes; predictions, calibration scales and
+    The lines are read once and summed up between the splits' cutoffs, which
+    gives RFM and holdout actuals of every split; the models of all splits are
+    fitted in shared passes; predictions, calibration scales and
     errors are grouped aggregates keyed by ``split_id``.  A split is skipped
     with fewer than 100 training customers, an empty holdout or a failed
     fit.  ``score`` is the sum over purchases and revenue of MAE relative to
     the mean actual per holdout buyer (lower is better).
     """
-    lines = invoice_lines(spark, data_dir)
-    splits_df = read_table(spark, data_dir, "backtest_splits")
-    all_rfm = stable(backtest.split_rfm(lines, splits_df))
+    return rolling_results(invoice_lines(spark, data_dir), read_table(spark, data_dir, "backtest_splits"))
+
+
+def rolling_results(lines: DataFrame, splits_df: DataFrame) -> DataFrame:
+    """The rolling backtest of given invoice lines and splits."""
+    spark = lines.sparkSession
+    history = backtest.split_history(lines, splits_df)
+    all_rfm = stable(backtest.split_rfm(history))
     sizes = {r["split_id"]: r["n"] for r in all_rfm.groupBy("split_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     eligible = [sid for sid, n in sizes.items() if n >= MIN_TRAINING_CUSTOMERS]
     train = all_rfm.where(F.col("split_id").isin(eligible))
@@ -180,7 +185,7 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         e.alias("e"),
         F.when(F.coalesce(ok, F.lit(False)), gg_value).otherwise(F.col("_fallback")).alias("av"),
     )
-    actuals = stable(backtest.split_holdout_actuals(lines, splits_df, all_rfm))
+    actuals = stable(backtest.split_holdout_actuals(history, all_rfm))
     joined = scored.join(actuals.where(F.col("customer_id").isNotNull()), ["split_id", "customer_id"], "left").select(
         "split_id", "customer_id", "e", "av",
         F.coalesce("actual_purchases", F.lit(0)).cast("double").alias("ap"),

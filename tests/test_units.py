@@ -366,7 +366,7 @@ def test_a_dropout_late_in_the_horizon_ends_at_the_cap():
 
 
 def test_shared_invoice_number_counts_once_in_a_split(spark):
-    from patronage.operators.backtest import split_holdout_actuals
+    from patronage.operators.backtest import split_history, split_holdout_actuals
 
     # made-up lines: two customers who are new in the holdout share invoice 7
     lines = spark.sql(
@@ -375,5 +375,5 @@ def test_shared_invoice_number_counts_once_in_a_split(spark):
            FROM VALUES ('7', 1L), ('7', 2L), ('8', 2L) AS t(invoice_no, customer_id)"""
     )
     splits = spark.sql("SELECT 1L AS split_id, TIMESTAMP_NTZ '2021-01-01 00:00:00' AS train_cutoff, TIMESTAMP_NTZ '2021-03-01 00:00:00' AS test_cutoff")
-    (row,) = split_holdout_actuals(lines, splits).collect()
+    (row,) = split_holdout_actuals(split_history(lines, splits)).collect()
     assert (row["customer_id"], row["actual_purchases"], float(row["actual_revenue"])) == (None, 2, 6.0)
