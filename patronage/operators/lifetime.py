@@ -19,6 +19,9 @@ from patronage.functions.special import bgnbd_probability_alive
 from patronage.operators.value import BgNbdModel
 from patronage.session import ship_package
 
+# expected purchases per window from which on a pause of a whole window is ruled out;
+# its probability is below 1e-13 for each purchase
+FREQUENT = 30.0
 OUTPUT_SCHEMA = "customer_id long, erl_simulated_if_alive double"
 
 
@@ -66,6 +69,11 @@ def simulate_live_paths(
     otherwise the customer buys, drops out with probability ``p_drop``
     (ending a window later, at ``max_days`` at the latest) and a purchase time past ``max_days`` ends the
     path there.  Finished paths leave the working arrays.
+
+    Very frequent buyers practically never pause for a whole window (see
+    ``FREQUENT``).  After the first purchase only the dropout can end their path,
+    so the number of purchases up to it and the time they take are drawn at once,
+    and a customer's many orders cost no more than a few.
     """
     n = lam.size
     out = np.zeros(n)
@@ -89,10 +97,23 @@ def simulate_live_paths(
         over = time[idx] > max_days
         out[idx[over]] = max_days
         idx = idx[~(drop | over)]
+        if r == 0:
+            frequent = lam[idx] * window >= FREQUENT
+            out[idx[frequent]] = _frequent_buyers(seed, customer, path, lam, p_drop, time, idx[frequent], window, max_days)
+            idx = idx[~frequent]
         r += 1
     return out
 
 
+def _frequent_buyers(seed, customer, path, lam, p_drop, time, idx, window: float, max_days: float) -> np.ndarray:
+    """Remaining lifetime of the paths ``idx`` that end by dropout alone, a purchase having just been made."""
+    u = counter_uniform(seed, customer[idx], path[idx], 0, 6)
+    with np.errstate(divide="ignore"):
+        purchases = np.clip(np.ceil(np.log(u) / np.log1p(-p_drop[idx])), 1, 1e12)  # geometric
+    taken = _gamma_from_counters(seed, customer[idx], path[idx], purchases, 7) / lam[idx]
+    return np.minimum(time[idx] + taken + window, max_days)
+
+
 def simulate_customers(
     pdf: pd.DataFrame, model: BgNbdModel, window: float, n_paths: int, seed: int, max_days: float
 ) -> np.ndarray:

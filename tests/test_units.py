@@ -164,10 +164,11 @@ def test_csv_headers_and_parsing(spark):
         retail_csv.typed_lines(raw.drop("UnitPrice", "Country"))
 
 
-def test_simulated_paths_match_closed_form():
+@pytest.mark.parametrize("lam, p", [(0.02, 0.3), (0.3, 0.05), (0.5, 0.01), (40.0, 0.002)])
+def test_simulated_paths_match_closed_form(lam, p):
     from patronage.operators.lifetime import simulate_live_paths
 
-    lam, p, window, age = 0.02, 0.3, 90.0, 10.0
+    window, age = 90.0, 10.0
     n = 200_000
     customer = np.zeros(n, dtype=np.int64)
     out = simulate_live_paths(42, customer, np.arange(n), np.full(n, lam), np.full(n, p), np.full(n, age), window, 1e12)
@@ -177,6 +178,25 @@ def test_simulated_paths_match_closed_form():
     assert abs(out.mean() - expected) < 4 * out.std() / math.sqrt(n)
 
 
+def test_very_many_orders_cost_no_more_than_a_few():
+    import time
+
+    import pandas as pd
+
+    from patronage.operators.lifetime import simulate_customers
+    from patronage.operators.value import BgNbdModel
+
+    def seconds(orders):
+        pdf = pd.DataFrame({"customer_id": range(50), "frequency": float(orders), "T": 1000.0, "age": 1.0, "prob_alive": 1.0})
+        begin = time.process_time()
+        found = simulate_customers(pdf, BgNbdModel(0.8, 50.0, 0.7, 2.5), 90.0, 1000, 42, 1825.0)
+        assert ((found > 0) & (found <= 1825)).all()
+        return time.process_time() - begin
+
+    seconds(50)
+    assert seconds(50_000) < 3 * seconds(50)
+
+
 def test_simulation_independent_of_batching():
     import pandas as pd
 
