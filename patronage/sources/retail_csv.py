@@ -8,12 +8,16 @@ through a float column (``17850.0``) are read as integers.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patronage.operators.cleaning import CLEAN_COLUMNS, quality_flags
 from patronage.functions.flags import FLAGS
+from patronage.session import stable
 from patronage.sources import loads
 from patronage.sources.tables import INVOICE_LINES_SCHEMA
 
@@ -27,6 +31,7 @@ REQUIRED_COLUMNS = (
     "CustomerID",
     "Country",
 )
+LINE_NAMES = dict(zip(REQUIRED_COLUMNS, ("invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price", "customer_id", "country")))
 _LINE_FIELDS = [f for f in INVOICE_LINES_SCHEMA.fields if f.name != "ingested_at"]
 CLEAN_SCHEMA = T.StructType([*_LINE_FIELDS, T.StructField("revenue", T.DecimalType(33, 4))])
 AUDIT_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, *[T.StructField(name, T.BooleanType()) for name in (*FLAGS, "include_clean")]])
@@ -93,9 +98,66 @@ def typed_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def read_csv_exports(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV export files as text (quoted fields may hold commas and quotes)."""
-    return spark.read.option("header", True).option("escape", '"').option("multiLine", False).csv(path)
+def _header_layouts(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files of each distinct header below ``path``, with spaces taken out of the column names."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    first = lines.select("value", F.col("_metadata.file_path").alias("file"), "_metadata.file_block_start", F.monotonically_increasing_id().alias("at"))
+    headers = first.where("file_block_start = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    names = F.split(F.regexp_replace("header", r'[\s"\uFEFF]', ""), ",")
+    # the metadata give paths in their encoded form
+    return {tuple(r["names"]): [unquote(file) for file in r["files"]] for r in headers.groupBy(names.alias("names")).agg(F.collect_list("file").alias("files")).collect()}
+
+
+def read_csv_drops(spark: SparkSession, path: str, source: str = "_metadata.file_name") -> DataFrame:
+    """Every record of the CSV files below ``path``: either its fields as text, or ``rejected_record``.
+
+    Quoted fields may hold commas, doubled quotes and line breaks.  A record with
+    more or fewer fields than its file's header is rejected with its text as it
+    stands; fields are never shifted or filled up.  Files may order their columns
+    differently; one that lacks a required column fails the load.  ``source``
+    names the column for ``source_file``, by default the file's name; columns from
+    folder names count too.
+    """
+    parts, layouts = [], _header_layouts(spark, path)
+    for names, files in layouts.items():
+        missing = sorted(set(REQUIRED_COLUMNS) - set(names))
+        if missing:
+            raise MissingColumnsError(f"missing required columns: {', '.join(missing)}")
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in (*names, "rejected_record")])
+        reader = spark.read.schema(schema).option("columnNameOfCorruptRecord", "rejected_record").option("basePath", path)
+        reader = reader.option("header", True).option("multiLine", True).option("lineSep", "\n").option("quote", '"').option("escape", '"')
+        whole = F.col("rejected_record").isNull()
+        fields = [F.when(whole & (F.col(name) != ""), F.col(name)).alias(name) for name in REQUIRED_COLUMNS]
+        parts.append(reader.csv(files if len(layouts) > 1 else path).select(F.col(source).cast("string").alias("source_file"), *fields, "rejected_record"))
+    if not parts:
+        raise FileNotFoundError(f"no CSV file with a header below {path}")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def load_csv_drops(spark: SparkSession, path: str, output_dir: str, source: str = "_metadata.file_name") -> dict:
+    """Load dropped CSV files into an audit, a clean and a rejected table below ``output_dir``; returns the load report.
+
+    The files are parsed once; each table is replaced by a new load.
+    """
+    records = stable(read_csv_drops(spark, path, source))
+    loaded = records.where("rejected_record is null").drop("rejected_record")
+    audited = audit_table(typed_lines(loaded))
+    loads.write_load(records.where("rejected_record is not null").select("source_file", "rejected_record"), f"{output_dir}/rejected")
+    loads.write_load(loaded, f"{output_dir}/records")
+    write_tables(audited.select(*AUDIT_SCHEMA.names), f"{output_dir}/transactions_all", f"{output_dir}/transactions")
+    report = load_report(read_audit_table(spark, f"{output_dir}/transactions_all")).first().asDict()
+    total = records.count()
+    return {"records": total, "rejected": total - report["total_rows"], "loaded": report.pop("total_rows")} | report
+
+
+def read_drop_records(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each record of the newest load, with status ``loaded`` or ``rejected``."""
+    text = [f"{name} string" for name in REQUIRED_COLUMNS]
+    loaded = loads.read_newest_load(spark, f"{output_dir}/records", T._parse_datatype_string(", ".join(["source_file string", *text])))
+    rejected = loads.read_newest_load(spark, f"{output_dir}/rejected", T._parse_datatype_string("source_file string, rejected_record string"))
+    both = loaded.withColumn("status", F.lit("loaded")).unionByName(rejected.withColumn("status", F.lit("rejected")), allowMissingColumns=True)
+    fields = [F.col(name).alias(LINE_NAMES[name]) for name in REQUIRED_COLUMNS]
+    return both.select("source_file", "status", *fields, "rejected_record")
 
 
 def audit_table(typed: DataFrame) -> DataFrame:
