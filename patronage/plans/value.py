@@ -119,7 +119,8 @@ def clv_job(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -
     rfm_table = _rfm(spark, data_dir, s)
     bg = value.fit_bgnbd(rfm_table)
     gg = value.fit_spend_model(rfm_table)
-    served = value.clv_calibrated(rfm_table, bg, gg, s.clv_horizon_days)
+    # materialised, since ranks are joined back on the value itself
+    served = stable(value.clv_calibrated(rfm_table, bg, gg, s.clv_horizon_days))
     ranked = count_below_and_above(served, "clv")
     return ranked.select(
         "customer_id",
