@@ -14,7 +14,7 @@ from patronage.session import stable
 ORDER_BLOCK = 64
 
 
-def _pairs_in_orders(orders: DataFrame, block: int) -> DataFrame:
+def pairs_in_orders(orders: DataFrame, block: int = ORDER_BLOCK) -> DataFrame:
     """(product_a, product_b) once for each order that holds both, a before b.
 
     An order's sorted ``products`` are cut into blocks, and each two blocks of
@@ -49,7 +49,7 @@ def bundle_candidates(usable: DataFrame, least_share: float = 0.01, block: int =
     frequent = stable(held.groupBy("stock_code").agg(F.count("*").alias("orders")).where(F.col("orders") >= least))
     kept = held.join(F.broadcast(frequent.select("stock_code")), "stock_code")
     orders = kept.groupBy("customer_id", "invoice_no").agg(F.sort_array(F.collect_list("stock_code")).alias("products"))
-    pairs = _pairs_in_orders(orders, block).groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")).where(F.col("orders_together") >= least)
+    pairs = pairs_in_orders(orders, block).groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")).where(F.col("orders_together") >= least)
     for side in ("a", "b"):
         pairs = pairs.join(F.broadcast(frequent.select(F.col("stock_code").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}"))), f"product_{side}")
     lift = F.col("orders_together").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))

@@ -154,5 +154,10 @@ JOBS.update(
         "cohort_retention": _reports.cohort_retention,
         "bundle_candidates": _reports.bundle_candidates,
         "lookup_results": _reports.lookup_results,
+        "customer_movement": _reports.customer_movement,
+        "net_order_values": _reports.net_order_values,
+        "product_offers": _reports.product_offers,
+        "churn_training_panel": _survival.churn_training_panel,
+        "retention_by_market": _survival.retention_by_market,
     }
 )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators import baskets, cleaning, features, lookup, profile, reports, sampling, segments
+from patronage.operators import baskets, cleaning, features, lookup, movement, offers, profile, reports, returns, sampling, segments
 from patronage.plans import survival as survival_jobs
 from patronage.plans import value as value_jobs
 from patronage.plans.settings import DEFAULT, AnalysisSettings
@@ -14,6 +16,8 @@ from patronage.sources.tables import invoice_lines, read_table
 RFM_MEASURES = ["frequency", "recency", "T", "monetary_value"]
 # Tenure histogram edges in days: quarters up to two years, then 900 and 1825.
 TENURE_EDGES = (0, 90, 180, 270, 360, 450, 540, 630, 720, 900, 1825)
+# First and last month of the sales history.
+HISTORY = (dt.date(2019, 1, 1), dt.date(2021, 12, 1))
 
 
 def top_products(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT, n: int = 10) -> DataFrame:
@@ -109,3 +113,20 @@ def lookup_results(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEF
 def bundle_candidates(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
     """Product pairs that stand together in at least 1% of all orders."""
     return baskets.bundle_candidates(cleaning.usable_lines(invoice_lines(spark, data_dir), s.cutoff))
+
+
+def customer_movement(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
+    """Who joined, lapsed or came back in each month of the history, and what they bought."""
+    return movement.customer_movement(invoice_lines(spark, data_dir), *HISTORY, s.inactivity_days)
+
+
+def net_order_values(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
+    """Value of each order with returned units taken off."""
+    return returns.net_order_values(invoice_lines(spark, data_dir), s.cutoff)
+
+
+def product_offers(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
+    """Five products to offer each active customer next."""
+    lines = invoice_lines(spark, data_dir)
+    active = features.survival_covariates(lines, s.cutoff, s.inactivity_days, s.home_country).where("event = 0")
+    return offers.product_offers(cleaning.usable_lines(lines, s.cutoff), active)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators import features, retention, sampling, survival
+from patronage.operators import features, group_survival, movement, retention, sampling, survival
 from patronage.operators.survival import CoxModel
 from patronage.plans.settings import DEFAULT, AnalysisSettings
 from patronage.session import stable
@@ -21,6 +22,8 @@ SERVED_COVARIATES = features.SERVED_COX_COVARIATES
 REPORT_COX_COEF = (-0.12, -0.06, -0.008)
 CURVE_TIMES = (30, 90, 180, 365)
 CHURN_HORIZONS = (7, 30, 60, 90, 180, 365)
+# First and last month start with history before it and a full churn window after it.
+SNAPSHOTS = (dt.date(2019, 2, 1), dt.date(2021, 10, 1))
 
 
 def covariates(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
@@ -168,3 +171,13 @@ def risk_bucket_sample(spark: SparkSession, data_dir: str, s: AnalysisSettings =
     return sample.join(known, "customer_id").select(
         "customer_id", "risk_bucket", "risk_score", "risk_percentile", "n_orders", "log_monetary_value", "product_diversity"
     )
+
+
+def churn_training_panel(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
+    """Features of active customers at each month start, and whether they then lapsed."""
+    return movement.churn_training_panel(invoice_lines(spark, data_dir), *SNAPSHOTS, s.inactivity_days)
+
+
+def retention_by_market(spark: SparkSession, data_dir: str, s: AnalysisSettings = DEFAULT) -> DataFrame:
+    """Median lifetime of customers at home and abroad, with a log-rank test of the difference."""
+    return group_survival.compare_two_groups(covariates(spark, data_dir, s), F.col("is_uk") == 1, ("home", "abroad"), "market")
