@@ -24,15 +24,20 @@ FANOUT = 64
 LEVELS = 6  # the sixth level covers 2**46 bytes and more, so it is the root of any archive
 
 
-def record_digests(records: DataFrame, archive_col: str = "archive", offset_col: str = "offset", content_col: str = "content") -> DataFrame:
+def content_digest(content: Column) -> Column:
+    """Digest of a record's bytes; a null content has that of the empty string."""
+    return F.sha2(F.coalesce(content.cast("binary"), F.lit(b"")), 256)
+
+
+def record_digests(records: DataFrame, archive_col: str = "archive", offset_col: str = "offset", digest: Column | None = None) -> DataFrame:
     """(archive, offset, digest): one leaf for each place in an archive.
 
-    A null content has the digest of the empty string.  Records that claim the
+    ``digest`` is that of column ``content`` unless given.  Records that claim the
     same place are one leaf, which depends on how many they are, on the least
     and greatest digest and on a sum over all.  Records without an archive or
     offset stand under the archive ``''`` or the offset -1.
     """
-    digest = F.sha2(F.coalesce(F.col(content_col).cast("binary"), F.lit(b"")), 256)
+    digest = content_digest(F.col("content")) if digest is None else digest
     rows = records.select(
         F.coalesce(F.col(archive_col).cast("string"), F.lit("")).alias("archive"), F.coalesce(F.col(offset_col).cast("long"), F.lit(-1)).alias("offset"), digest.alias("digest")
     )
@@ -49,13 +54,16 @@ def _range_above(level: int) -> Column:
     return F.floor(F.col("place") / (RANGE_BYTES if level == 1 else FANOUT)).cast("long")
 
 
-def merkle_tree(records: DataFrame, archive_col: str = "archive", offset_col: str = "offset", content_col: str = "content") -> list[DataFrame]:
+def merkle_tree(records: DataFrame, archive_col: str = "archive", offset_col: str = "offset", digest: Column | None = None) -> list[DataFrame]:
     """The levels of the archives' trees, records first and roots last.
 
+    Records are hashed where they are read.  Where they must be shuffled before, to
+    find their offsets say, take their ``content_digest`` first and pass it as ``digest``.
+
     Each level has ``archive``, ``place`` (the offset of a record, or the
     number of a range), ``above`` (the range that holds it) and ``digest``.
     """
-    leaves = record_digests(records, archive_col, offset_col, content_col).withColumnRenamed("offset", "place")
+    leaves = record_digests(records, archive_col, offset_col, digest).withColumnRenamed("offset", "place")
     levels = [written(leaves.withColumn("above", _range_above(1)))]
     for level in range(1, LEVELS + 1):
         children = F.array_sort(F.collect_list(F.struct("place", "digest")))

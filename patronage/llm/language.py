@@ -45,18 +45,18 @@ def _letters() -> np.ndarray:
 
 def trigram_buckets(text: str) -> np.ndarray:
     """Bucket of each trigram of lower-case letters; other characters count as one blank."""
-    found = []
-    for at in range(0, len(text), _PART_CHARS):
-        codes = np.frombuffer((" " + text[at : at + _PART_CHARS].lower() + " ").encode("utf-32-le", "replace"), dtype=np.uint32)
-        letter = _letters()[codes]
-        keep = letter.copy()
-        keep[1:] |= letter[:-1]
-        keep[0] = True
-        codes = np.where(letter, codes, np.uint32(32))[keep]
+    text, found = f" {text.lower()} ", []
+    after_letter, codes = True, np.zeros(0, dtype=np.uint32)
+    for at in range(0, len(text), _PART_CHARS):  # parts bound the memory; the last two characters go on to the next
+        part = np.frombuffer(text[at : at + _PART_CHARS].encode("utf-32-le", "replace"), dtype=np.uint32)
+        letter = _letters()[part]
+        keep = letter | np.concatenate([[after_letter], letter[:-1]])
+        after_letter = letter[-1]
+        codes = np.concatenate([codes[-2:], np.where(letter, part, np.uint32(32))[keep]])
         mixed = codes[:-2] * np.uint32(0x9E3779B1) + codes[1:-1] * np.uint32(0x85EBCA77) + codes[2:] * np.uint32(0xC2B2AE3D)
         mixed ^= mixed >> np.uint32(15)
         found.append((mixed * np.uint32(0x2C1B3C6D)) >> np.uint32(32 - BUCKET_BITS))
-    return np.concatenate(found) if found else np.zeros(0, dtype=np.uint32)
+    return np.concatenate(found)
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", smoothing: float = 0.5) -> LanguageModel:

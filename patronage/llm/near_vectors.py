@@ -11,6 +11,8 @@ cut into blocks, and each pair of blocks is one task's work.
 A pair that meets in several leaves is counted in the first of them only, so
 link counts are exact for the pairs found, and no pair ever leaves its task:
 each block returns one row per vector.
+
+Only vectors of equal length can be near, so each length has a forest of its own.
 """
 
 from __future__ import annotations
@@ -63,6 +65,10 @@ class ProjectionTree:
         return rows, nodes
 
 
+# a length with few vectors needs no split: all of them share one leaf
+WHOLE = ProjectionTree(np.zeros((0, 0)), ())
+
+
 def near_share(vectors: np.ndarray, least: float) -> float:
     """Share of pairs whose cosine is ``least`` or more, among the first vectors; 0 for too few to tell."""
     n = min(len(vectors), 64)
@@ -102,27 +108,28 @@ def _unit(column: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _place(trees: list[ProjectionTree], spill: float):
+def _place(forests: dict[int, list[ProjectionTree]], trees: int, spill: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            vectors, rows, leaves = _unit(batch.column("vector")), [], []
-            for number, tree in enumerate(trees):
-                row, leaf = tree.leaves(vectors, spill)
-                rows.append(row)
-                leaves.append(leaf * len(trees) + number)
-            rows, leaves = np.concatenate(rows), np.concatenate(leaves)
-            order = np.lexsort((leaves // len(trees), leaves % len(trees), rows))
-            ends = np.searchsorted(rows[order], np.arange(len(batch) + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, pa.array(leaves[order]))], names=[*batch.schema.names, "leaves"])
+            lengths = batch.column("vector").value_lengths().to_numpy()
+            for length in np.unique(lengths):
+                part = batch.filter(pa.array(lengths == length))
+                vectors, rows, leaves = _unit(part.column("vector")), [], []
+                for number, tree in enumerate(forests.get(int(length), [WHOLE])):
+                    row, leaf = tree.leaves(vectors, spill)
+                    rows.append(row)
+                    leaves.append(leaf * trees + number)
+                rows, leaves = np.concatenate(rows), np.concatenate(leaves)
+                order = np.lexsort((leaves // trees, leaves % trees, rows))
+                ends = np.searchsorted(rows[order], np.arange(len(part) + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(ends, pa.array(leaves[order]))], names=[*part.schema.names, "leaves"])
 
     return run
 
 
 def _compare(trees: int, least: float):
     def links(key: tuple, table: pa.Table) -> pa.Table:
-        leaf, low, high = (k.as_py() for k in key)
+        _, leaf, low, high = (k.as_py() for k in key)
         nodes, copies, block = (table.column(c).to_numpy() for c in ("node", "copies", "block"))
         vectors = _unit(table.column("vector").combine_chunks())
         near = vectors @ vectors.T >= least
@@ -153,31 +160,32 @@ def near_duplicate_vectors(
     own included) and ``kept`` (whether that is its own).
 
     Null and zero vectors and those with null or non-finite components link
-    with nothing, and neither do vectors of another length than most.  Equal
+    with nothing.  Vectors of different lengths are never near.  Equal
     vectors are compared once and count as often as they occur.
     """
     key = vectors.schema[id_col].dataType.simpleString()
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    # single-precision vectors stay so on disk; every comparison is in double precision
+    kind = "array<float>" if vectors.schema[vector_col].dataType.simpleString() == "array<float>" else "array<double>"
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast(kind).alias("vector"))
     rows = written(rows.select("id", F.when(usable, F.col("vector")).alias("vector")).withColumn("node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector"))))
-    size = rows.where("node is not null").groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    rows = rows.withColumn("node", F.when(F.size("vector") == (size["size"] if size else 0), F.col("node")))
     nodes = rows.where("node is not null").groupBy("node").agg(F.count("*").alias("copies"), F.min("id").alias("first_id"), F.first("vector").alias("vector"))
     nodes = written(nodes)
 
-    count = nodes.count()
-    depth = max(0, int(np.ceil(np.log2(max(1, count) / settings.leaf_rows))))
-    sample = nodes.orderBy("node").limit(settings.sample_rows).select("vector").toArrow().column("vector").combine_chunks()
-    random = np.random.default_rng(settings.seed)
-    trees = [grow_tree(_unit(sample), depth, random, least, settings.alike) for _ in range(settings.trees)] if count else []
-    places = with_python(nodes).mapInArrow(_place(trees, settings.spill), "node long, copies long, first_id " + key + ", vector array<double>, leaves array<long>")
-    entries = written(places.select("node", "copies", "vector", "leaves")).withColumn("leaf", F.explode("leaves"))
-    blocks = entries.groupBy("leaf").agg(F.ceil(F.count("*") / settings.block_rows).alias("blocks"))
-    placed = entries.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    forests = {}
+    for length, count in nodes.groupBy(F.size("vector")).count().where(F.col("count") > settings.leaf_rows).collect():
+        sample = nodes.where(F.size("vector") == length).orderBy("node").limit(settings.sample_rows).select("vector").toArrow().column("vector").combine_chunks()
+        depth, random = int(np.ceil(np.log2(count / settings.leaf_rows))), np.random.default_rng(settings.seed)
+        forests[length] = [grow_tree(_unit(sample), depth, random, least, settings.alike) for _ in range(settings.trees)]
+    place = _place(forests, settings.trees, settings.spill)
+    places = with_python(nodes).mapInArrow(place, f"node long, copies long, first_id {key}, vector {kind}, leaves array<long>")
+    entries = written(places.select("node", "copies", "vector", "leaves")).withColumn("leaf", F.explode("leaves")).withColumn("length", F.size("vector"))
+    blocks = entries.groupBy("length", "leaf").agg(F.ceil(F.count("*") / settings.block_rows).alias("blocks"))
+    placed = entries.join(blocks, ["length", "leaf"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = pairs.select("leaf", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "copies", "vector", "leaves", "block")
-    found = written(pairs.groupBy("leaf", "low", "high").applyInArrow(_compare(settings.trees, least), "node long, links long, root long"))
+    pairs = pairs.select("length", "leaf", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "copies", "vector", "leaves", "block")
+    found = written(pairs.groupBy("length", "leaf", "low", "high").applyInArrow(_compare(settings.trees, least), "node long, links long, root long"))
 
     counts = found.groupBy("node").agg(F.sum("links").alias("others"))
     groups = connected_components(found, "node", "root").withColumnRenamed("component", "group").join(nodes.select("node", "first_id"), "node")

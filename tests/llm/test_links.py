@@ -36,6 +36,24 @@ def test_vector_links_equal_all_pairs(spark):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    draw = np.random.default_rng(6)
+    rows = []
+    for length, n in ((16, 900), (24, 600), (5, 40)):
+        centres = draw.normal(size=(n // 4, length))
+        rows += [(centres[i % len(centres)] + 0.05 * draw.normal(size=length)).tolist() for i in range(n)]
+    rows = [np.array(rows[i], dtype=np.float32) for i in draw.permutation(len(rows))]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<float>")
+    got = {r.vec_id: r.n_links for r in near_duplicate_vectors(table, settings=ForestSettings(leaf_rows=100)).collect()}
+    for length in (16, 24, 5):
+        ids = [i for i, v in enumerate(rows) if len(v) == length]
+        unit = np.array([rows[i] for i in ids], dtype=np.float64)
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        want = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+        links = np.array([got[i] for i in ids])
+        assert (links <= want).all() and links.sum() >= 0.9 * want.sum() > 0
+
+
 def test_links_of_a_large_alike_group_survive_deep_trees(spark):
     draw = np.random.default_rng(4)
     centre = draw.normal(size=64)
