@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.operators.features import covariate_column
+from patronage.operators.optimize import NotConvergedError
 from patronage.session import stable
 
 # Largest per-duration table the driver or a broadcast will take.  Durations
@@ -97,6 +98,17 @@ def _design(matrix: DataFrame, names: tuple[str, ...]) -> tuple[DataFrame, list[
     return z, means, sds, n
 
 
+def _known_durations() -> Column:
+    """About how many distinct durations there are, for ``_check_durations``."""
+    return F.approx_count_distinct("duration").alias("durations")
+
+
+def _check_durations(found: int) -> None:
+    """Fail before a table with one row per duration is sent to the driver, if it would be too large."""
+    if found > MAX_DURATIONS:
+        raise ValueError(f"about {found} distinct durations exceed the supported {MAX_DURATIONS}; durations should be whole days")
+
+
 def _duration_sums(z: DataFrame, beta: np.ndarray, k: int) -> DataFrame:
     """Per duration: sums of ``w, wz, wzz'`` over its rows and over its events, and its event count."""
     eta = F.lit(0.0)
@@ -157,14 +169,11 @@ def _cox_step(z: DataFrame, beta: np.ndarray, k: int) -> tuple[float, np.ndarray
     """The Efron terms ``-sum ln phi``, ``-sum mu`` and the information, summed over durations.
 
     Spark reduces the customers to one row of sums per distinct duration;
-    that table is bounded by the days of history (checked), so the risk-set
+    that table is bounded by the days of history (checked before the fit), so the risk-set
     running sums and the Efron terms (closed forms for large ties) are
     finished on the driver.
     """
-    per = _duration_sums(z, beta, k).collect()
-    if len(per) > MAX_DURATIONS:
-        raise ValueError(f"{len(per)} distinct durations exceed the supported {MAX_DURATIONS}")
-    return _finish_step(per, k)
+    return _finish_step(_duration_sums(z, beta, k).collect(), k)
 
 
 def _finish_step(per: list, k: int) -> tuple[float, np.ndarray, np.ndarray]:
@@ -210,14 +219,16 @@ def fit_cox(
     ``matrix`` has ``duration``, ``event`` and the covariate columns.  The
     covariates are standardised (mean, sample deviation); the objective
     ``sum_events z.beta - sum ln(phi) - n * penalizer * |beta|^2 / 2`` is
-    maximised by Newton steps, each one Spark aggregate by duration.
+    maximised by Newton steps, each one Spark aggregate by duration.  A fit that
+    still improves after ``max_iter`` steps fails.
     """
     names = tuple(covariates)
     k = len(names)
     z, means, sds, n = _design(matrix, names)
     z = stable(z)
     try:
-        ev_sum = z.agg(F.sum("event").alias("e"), *[F.sum(F.when(F.col("event") == 1, F.col(f"z{i}")).otherwise(0.0)).alias(f"ez{i}") for i in range(k)]).first()
+        ev_sum = z.agg(_known_durations(), F.sum("event").alias("e"), *[F.sum(F.when(F.col("event") == 1, F.col(f"z{i}")).otherwise(0.0)).alias(f"ez{i}") for i in range(k)]).first()
+        _check_durations(ev_sum["durations"])
         n_events = int(ev_sum["e"] or 0)
         ez = np.array([float(ev_sum[f"ez{i}"] or 0.0) for i in range(k)])
         beta = np.zeros(k)
@@ -244,6 +255,8 @@ def fit_cox(
             beta, obj, grad, info = cand, c_obj, c_grad, c_info
             if abs(improvement) <= tol * (1.0 + abs(obj)):
                 break
+        else:
+            raise NotConvergedError(f"the hazard fit still improves after {max_iter} steps")
         cov = np.linalg.inv(info)
         se_std = np.sqrt(np.maximum(np.diag(cov), 0.0))
     finally:
@@ -271,7 +284,8 @@ def cox_objective(matrix: DataFrame, model: CoxModel) -> float:
     names = model.covariates
     z, means, sds, n = _design(matrix, names)
     beta = np.array([model.coef[i] * sds[i] for i in range(len(names))])
-    ev = z.agg(*[F.sum(F.when(F.col("event") == 1, F.col(f"z{i}")).otherwise(0.0)).alias(f"ez{i}") for i in range(len(names))]).first()
+    ev = z.agg(_known_durations(), *[F.sum(F.when(F.col("event") == 1, F.col(f"z{i}")).otherwise(0.0)).alias(f"ez{i}") for i in range(len(names))]).first()
+    _check_durations(ev["durations"])
     ez = np.array([float(ev[f"ez{i}"] or 0.0) for i in range(len(names))])
     part, _, _ = _cox_step(z, beta, len(names))
     return float(ez @ beta) + part - n * model.penalizer * float(beta @ beta) / 2.0
@@ -478,6 +492,7 @@ def fit_cox_many(
         r["model"]: r
         for r in design.groupBy("model")
         .agg(
+            _known_durations(),
             F.count(F.lit(1)).alias("n"),
             F.sum("event").alias("e"),
             *[F.avg(f"x{j}").alias(f"m{j}") for j in range(width)],
@@ -486,6 +501,9 @@ def fit_cox_many(
         .collect()
     }
 
+    for found in stats.values():
+        _check_durations(found["durations"])
+
     def sd(r, j):
         v = r[f"s{j}"]
         return float(v) if v not in (None, 0.0) and not math.isnan(v) else 1.0
@@ -518,8 +536,6 @@ def fit_cox_many(
                 zz = F.col(f"z{i}") * F.col(f"z{j}")
                 aggs += [F.sum(w * zz).alias(f"s2_{i}_{j}"), F.sum(F.when(ev, w * zz).otherwise(0.0)).alias(f"d2_{i}_{j}")]
         per = z.join(F.broadcast(params), "model").groupBy("model", "duration").agg(*aggs).collect()
-        if len(per) > MAX_DURATIONS * max(1, len(betas)):
-            raise ValueError("too many distinct durations")
         grouped: dict = {}
         for rec in per:
             grouped.setdefault(rec["model"], []).append(rec)
@@ -545,27 +561,29 @@ def fit_cox_many(
         for k, st in state.items():
             st["obj"], st["grad"], st["info"] = first[k]
         active = set(live)
-        for _ in range(max_iter * 8):
-            if not active:
-                break
+        while running := [k for k in active if state[k]["iters"] < max_iter]:
             cands = {}
-            for k in active:
+            for k in running:
                 st = state[k]
                 st["step"] = np.linalg.solve(st["info"], st["grad"])
                 cands[k] = st["beta"] + st["t"] * st["step"]
             evals = evaluate(cands)
-            for k in list(active):
+            for k in running:
                 st = state[k]
                 c_obj, c_grad, c_info = evals[k]
                 if c_obj >= st["obj"] - 1e-12 * abs(st["obj"]) or st["t"] < 1e-6:
                     improvement = c_obj - st["obj"]
                     st.update(beta=cands[k], obj=c_obj, grad=c_grad, info=c_info, t=1.0)
                     st["iters"] += 1
-                    if abs(improvement) <= tol * (1.0 + abs(c_obj)) or st["iters"] >= max_iter:
+                    if abs(improvement) <= tol * (1.0 + abs(c_obj)):
                         active.discard(k)
                 else:
                     st["t"] /= 2.0
+        for k in active:
+            results[k] = NotConvergedError(f"the hazard fit still improves after {max_iter} steps")
         for k in live:
+            if k in active:
+                continue
             st = state[k]
             names = sets[k]
             kk = len(names)
