@@ -24,6 +24,10 @@ from patronage.session import stable
 # are whole days, so this is far beyond any real history.
 MAX_DURATIONS = 2_000_000
 
+# Risks below this, those of accounts with thousands of orders, count as this
+# much in hazards and survival: exp() takes them to 0, by which no hazard divides.
+SMALLEST_RISK = 1e-300
+
 
 def kaplan_meier(covariates: DataFrame) -> DataFrame:
     """Product-limit survival curve over all customers.
@@ -327,6 +331,11 @@ def risk_column(model: CoxModel, available=()) -> Column:
     return F.exp(eta)
 
 
+def _hazard_risk(covariates: DataFrame, model: CoxModel) -> Column:
+    """The partial hazard of each row, never 0."""
+    return F.greatest(risk_column(model, covariates.columns), F.lit(SMALLEST_RISK))
+
+
 def with_training_means(covariates: DataFrame, names, coef) -> CoxModel:
     """A model from given coefficients, centred on the means of ``covariates``."""
     names = tuple(names)
@@ -341,7 +350,7 @@ def baseline_hazard(covariates: DataFrame, model: CoxModel) -> DataFrame:
     ``H0(u) = sum over knots k <= u of d_k / (sum of risk with duration >= k)``.
     Columns: ``time`` (double), ``events``, ``risk_set``, ``cumulative_hazard``.
     """
-    per = covariates.withColumn("_risk", risk_column(model, covariates.columns)).groupBy("duration").agg(
+    per = covariates.withColumn("_risk", _hazard_risk(covariates, model)).groupBy("duration").agg(
         F.sum("_risk").alias("_r"), F.sum(F.col("event").cast("long")).alias("events")
     )
     desc = Window.orderBy(F.desc("duration")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -412,7 +421,7 @@ def survival_at_times(covariates: DataFrame, model: CoxModel, baseline: DataFram
     grid = day_grid(baseline, last)
     spark = covariates.sparkSession
     tt = spark.createDataFrame([(int(t),) for t in times], "time int")
-    scored = covariates.select("customer_id", risk_column(model, covariates.columns).alias("_risk")).crossJoin(F.broadcast(tt))
+    scored = covariates.select("customer_id", _hazard_risk(covariates, model).alias("_risk")).crossJoin(F.broadcast(tt))
     joined = _grid_join(scored, grid, F.col("time"), "g_")
     return joined.select("customer_id", "time", interpolated_survival("g_", F.col("_risk")).alias("survival"))
 
@@ -432,7 +441,7 @@ def churn_probability(
     t_max = int(base.agg(F.max("tenure_days")).first()[0] or 0)
     b_max = int(baseline.agg(F.max("time")).first()[0] or 0)
     grid = day_grid(baseline, max(t_max + max(horizons), b_max))
-    out = base.select("customer_id", F.col("tenure_days").alias("t0"), risk_column(model, base.columns).alias("_risk"))
+    out = base.select("customer_id", F.col("tenure_days").alias("t0"), _hazard_risk(base, model).alias("_risk"))
     out = _grid_join(out, grid, F.col("t0"), "a_")
     out = out.withColumn("survival_at_t0", interpolated_survival("a_", F.col("_risk"))).drop(*[c for c in out.columns if c.startswith("a_")])
     for x in horizons:
