@@ -21,7 +21,7 @@ WITH o AS (
   FROM c JOIN l USING (customer_id)
 ), s AS (SELECT * FROM s0 WHERE duration > 0 AND tenure_days > 0),
 m AS (SELECT avg(n_orders) AS mn, avg(lmv) AS ml, avg(product_diversity) AS mp FROM s),
-k AS (SELECT s.*, exp(-0.12 * (n_orders - mn) - 0.06 * (lmv - ml) - 0.008 * (product_diversity - mp)) AS risk FROM s, m),
+k AS (SELECT s.*, greatest(exp(-0.12 * (n_orders - mn) - 0.06 * (lmv - ml) - 0.008 * (product_diversity - mp)), 1e-300) AS risk FROM s, m),
 per AS (SELECT duration AS t, sum(event) AS d, sum(risk) AS rs FROM k GROUP BY duration),
 knots AS (
   SELECT t, sum(d / rset) OVER (ORDER BY t) AS h

@@ -10,6 +10,7 @@ from tests.compare import assert_same, duckdb_result
 
 NAMES = [
     "baseline_hazard",
+    "churn_by_horizon",
 ]
 
 
