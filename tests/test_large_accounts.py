@@ -12,6 +12,7 @@ NAMES = [
     "baseline_hazard",
     "churn_by_horizon",
     "churn_probability",
+    "churn_summary",
 ]
 
 
