@@ -13,6 +13,7 @@ NAMES = [
     "churn_by_horizon",
     "churn_probability",
     "churn_summary",
+    "cox_survival_curves",
 ]
 
 
