@@ -14,6 +14,7 @@ NAMES = [
     "churn_probability",
     "churn_summary",
     "cox_survival_curves",
+    "customer_profile",
 ]
 
 
