@@ -15,6 +15,7 @@ NAMES = [
     "churn_summary",
     "cox_survival_curves",
     "customer_profile",
+    "priority_summary",
 ]
 
 
