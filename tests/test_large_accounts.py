@@ -16,6 +16,7 @@ NAMES = [
     "cox_survival_curves",
     "customer_profile",
     "priority_summary",
+    "customer_rankings",
 ]
 
 
