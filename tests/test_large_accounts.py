@@ -17,6 +17,7 @@ NAMES = [
     "customer_profile",
     "priority_summary",
     "customer_rankings",
+    "retention_budget",
 ]
 
 
