@@ -18,6 +18,7 @@ NAMES = [
     "priority_summary",
     "customer_rankings",
     "retention_budget",
+    "retention_priority",
 ]
 
 
