@@ -27,39 +27,59 @@ from patronage.session import ship_package
 from patronage.sources.tables import INVOICE_LINES_SCHEMA
 from patronage.streaming.sinks import append_stream
 
-# times in microseconds; ``change`` counts a customer's updates, and a withdrawn alert is not ``valid``
+# times in microseconds; ``change`` counts the updates, and a withdrawn alert is not ``valid``
 CHANGES_SCHEMA = "customer_id long, last_purchase long, returned_at long, valid boolean, change long"
-STATE_SCHEMA = "starts array<long>, ends array<long>, change long"
+# ``spells`` holds the customers, starts and ends of a group's spells, as three rows of 64-bit integers
+STATE_SCHEMA = "spells binary, change long"
 MICROSECONDS_PER_DAY = 86_400_000_000
+# Customers share the state of their group, so that an update costs one call per group and not per customer.
+# Progress kept under another number can't be resumed.
+CUSTOMER_GROUPS = 256
+NEVER = np.iinfo(np.int64).min
+
+
+def join_customers_spells(spells: np.ndarray, window: int) -> np.ndarray:
+    """Join each customer's spells that overlap or lie less than ``window`` apart; a single purchase is a spell of its own.
+
+    ``spells`` and the result hold customers, starts and ends in three rows.
+    """
+    customers, starts, ends = spells[:, np.lexsort((spells[1], spells[0]))]
+    ends = pd.Series(ends).groupby(customers).cummax().to_numpy()
+    apart = (customers[1:] != customers[:-1]) | (starts[1:] - ends[:-1] >= window)
+    first, last = np.concatenate([[True], apart]), np.concatenate([apart, [True]])
+    return np.stack([customers[first], starts[first], ends[last]])
 
 
 def join_spells(starts: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Join spells that overlap or lie less than ``window`` apart; a single purchase is a spell of its own."""
-    order = np.argsort(starts, kind="stable")
-    starts, ends = starts[order], np.maximum.accumulate(ends[order])
-    apart = starts[1:] - ends[:-1] >= window
-    return starts[np.concatenate([[True], apart])], ends[np.concatenate([apart, [True]])]
+    """``join_customers_spells`` for the spells of one customer."""
+    _, starts, ends = join_customers_spells(np.stack([np.zeros_like(starts), starts, ends]), window)
+    return starts, ends
 
 
-def _alerts(starts: np.ndarray, ends: np.ndarray) -> dict[int, int | None]:
-    """Each spell's end with the start of the next one."""
-    return dict(zip(ends.tolist(), [*starts[1:].tolist(), None]))
+def _alerts(spells: np.ndarray) -> pd.DataFrame:
+    """Each spell's end with the start of the customer's next one."""
+    customers, starts, ends = spells
+    back = np.full(len(ends), NEVER)
+    back[:-1] = np.where(customers[1:] == customers[:-1], starts[1:], NEVER)
+    return pd.DataFrame({"customer_id": customers, "last_purchase": ends, "returned_at": back})
 
 
 def _update_spells(window: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        starts, ends, change = state.get if state.exists else ([], [], 0)
-        old_starts, old_ends = np.array(starts, dtype=np.int64), np.array(ends, dtype=np.int64)
-        starts, ends = old_starts, old_ends
+    def update(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held, change = state.get if state.exists else (b"", 0)
+        old = spells = np.frombuffer(held, dtype=np.int64).reshape(3, -1)
         for batch in batches:
             times = batch["time"].to_numpy(dtype=np.int64)
-            starts, ends = join_spells(np.concatenate([starts, times]), np.concatenate([ends, times]), window)
-        old, new = _alerts(old_starts, old_ends), _alerts(starts, ends)
-        rows = [(key[0], end, back, True, change + 1) for end, back in new.items() if end not in old or old[end] != back]
-        rows += [(key[0], end, None, False, change + 1) for end in old if end not in new]
-        state.update((starts.tolist(), ends.tolist(), change + 1))
-        out = pd.DataFrame(rows, columns=["customer_id", "last_purchase", "returned_at", "valid", "change"])
-        yield out.astype({"returned_at": "Int64"})
+            bought = np.stack([batch["customer_id"].to_numpy(dtype=np.int64), times, times])
+            spells = join_customers_spells(np.concatenate([spells, bought], axis=1), window)
+        state.update((spells.tobytes(), change + 1))
+        before, now = _alerts(old), _alerts(spells)
+        # alerts that stay as they are stand in both tables
+        changed = pd.concat([now.assign(valid=True), before.assign(valid=False)]).drop_duplicates(["customer_id", "last_purchase", "returned_at"], keep=False)
+        # a corrected alert is raised anew, not withdrawn
+        changed = changed.drop_duplicates(["customer_id", "last_purchase"]).assign(change=change + 1)
+        known = changed["valid"] & (changed["returned_at"] != NEVER)
+        yield changed.assign(returned_at=changed["returned_at"].astype("Int64").where(known))
 
     return update
 
@@ -78,8 +98,9 @@ def run_lapse_stream(
     ship_package(spark)
     stream = spark.readStream.schema(INVOICE_LINES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     micros = F.timestamp_diff("MICROSECOND", as_timestamp("1970-01-01"), F.col("invoice_date"))
-    purchases = usable_lines(stream, until).select("customer_id", micros.alias("time"))
-    changes = purchases.groupBy("customer_id").applyInPandasWithState(
+    group = F.pmod(F.hash("customer_id"), F.lit(CUSTOMER_GROUPS)).alias("customer_group")
+    purchases = usable_lines(stream, until).select(group, "customer_id", micros.alias("time"))
+    changes = purchases.groupBy("customer_group").applyInPandasWithState(
         _update_spells(inactivity_days * MICROSECONDS_PER_DAY), CHANGES_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     append_stream(changes, table_dir, checkpoint, max_batches=max_batches)

@@ -40,3 +40,13 @@ def test_late_purchases_correct_alerts(spark, tmp_path):
     assert deliver([150]) == [(10, 100, 150), (200, 290, None)]  # late: the customer returned sooner
     assert deliver([80]) == [(200, 290, None)]  # late: the customer never lapsed
     assert deliver([80, 80], now=289) == []  # not due yet
+
+
+def test_customers_share_their_state(spark, tmp_path):
+    source, table, checkpoint = (str(tmp_path / name) for name in ("drops", "changes", "checkpoint"))
+    lines = spark.range(600).selectExpr("'i' invoice_no", "'x' stock_code", "1L quantity", "timestamp_ntz'2021-01-01' invoice_date", "cast(1 as decimal(12,4)) unit_price", "id customer_id")
+    lines.coalesce(1).write.parquet(source)
+    run_lapse_stream(spark, source, table, checkpoint)
+    assert spark.read.format("statestore").load(checkpoint).count() <= 256
+    alerts = read_lapse_alerts(spark, table, START + dt.timedelta(days=90)).collect()
+    assert sorted(a.customer_id for a in alerts) == list(range(600)) and {a.last_purchase for a in alerts} == {START}
