@@ -10,7 +10,7 @@ import pytest
 
 from patronage.operators.group_survival import compare_two_groups
 from patronage.operators.movement import customer_movement
-from patronage.operators.offers import product_offers
+from patronage.operators.offers import product_matches, product_offers
 from patronage.operators.returns import net_order_values
 from patronage.plans import reports
 from patronage.sources.tables import INVOICE_LINES_SCHEMA, invoice_lines
@@ -120,3 +120,12 @@ def test_months_of_one_customer_balance(spark):
     assert [r.new_customers for r in months] == [1] + [0] * 12 and months[0].new_revenue == 2 and months[1].kept_revenue == 3
     assert [r.month.month for r in months if r.lapsed_customers] == [4, 10] and [r.month.month for r in months if r.returned_customers] == [7]
     assert all(r.active_at_end == r.active_at_start + r.new_customers + r.returned_customers - r.lapsed_customers for r in months)
+
+
+def test_common_buyers_are_counted_in_few_rows(spark):
+    """However many customers there are, a task hands on one row per pair; tiles don't change the counts."""
+    baskets = spark.range(300).selectExpr("id customer_id", "array(0, 1, 2 + cast(id % 3 as int)) products")
+    products = spark.createDataFrame([(0, 300), (1, 300), (2, 100), (3, 100), (4, 100)], "number int, buyers long")
+    for tile in (2, 3, 8):
+        found = {(r.bought, r.offered): round(r.match, 9) for r in product_matches(baskets, products, tile).collect()}
+        assert len(found) == 14 and found[0, 1] == found[1, 0] == 1.0 and found[4, 0] == round(100 / (300 * 100) ** 0.5, 9)
