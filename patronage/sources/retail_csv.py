@@ -180,7 +180,12 @@ def load_report(audited: DataFrame) -> DataFrame:
 
 
 def write_tables(audited: DataFrame, audit_root: str, clean_root: str) -> None:
-    """Replace the audit and clean tables by new loads, laid out by invoice month and customer."""
+    """Replace the audit and clean tables by new loads, laid out by invoice month and customer.
+
+    The lines are worked out once and kept: each table reads them twice, first
+    to find the ranges by which they are dealt to tasks.
+    """
+    audited = stable(audited)
     loads.write_by_month(audited, audit_root)
     loads.write_by_month(clean_table(audited), clean_root)
 

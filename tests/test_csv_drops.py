@@ -1,6 +1,7 @@
 """Dropped CSV files with line breaks, odd headers and records that don't fit, all made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.sources import retail_csv
 
@@ -30,3 +31,21 @@ def test_a_header_without_required_columns_fails(spark, tmp_path):
     (tmp_path / "a.csv").write_text("InvoiceNo,StockCode,Quantity,InvoiceDate,UnitPrice,Country\n1,A,1,,1,x\n")
     with pytest.raises(retail_csv.MissingColumnsError, match="CustomerID, Description"):
         retail_csv.read_csv_drops(spark, str(tmp_path))
+
+
+def test_lines_are_worked_out_once_for_both_tables(spark, tmp_path):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def number(i):
+        worked_out.add(1)
+        return str(i)
+
+    lines = spark.range(20).select(
+        number("id").alias("InvoiceNo"), F.lit("A").alias("StockCode"), F.lit("cup").alias("Description"), F.lit("1").alias("Quantity"),
+        F.lit("1/2/2021 10:00").alias("InvoiceDate"), F.lit("2.5").alias("UnitPrice"), F.lit("17").alias("CustomerID"), F.lit("France").alias("Country"),
+    )
+    audited = retail_csv.audit_table(retail_csv.typed_lines(lines))
+    retail_csv.write_tables(audited, f"{tmp_path}/audit", f"{tmp_path}/clean")
+    assert retail_csv.read_clean_table(spark, f"{tmp_path}/clean").count() == 20
+    assert worked_out.value == 20
