@@ -56,18 +56,20 @@ def normalise_headers(raw: DataFrame) -> DataFrame:
 def parse_date(text: Column) -> Column:
     """Zone-less timestamp from either layout; anything else (or an impossible date) is null.
 
-    Fields are taken apart by pattern and assembled without a time zone, so
+    Fields are taken apart by place and assembled without a time zone, so
     the result never depends on the session's zone or its daylight saving.
+    Patterns only tell the layouts apart: one match for each field is slow.
     """
     t = F.trim(text)
 
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(t, pattern, i).try_cast("int")
+    def number(part: Column, start: int = 1, length: int = 2) -> Column:
+        return F.substring(part, start, length).try_cast("int")
 
-    month_first = F.try_make_timestamp_ntz(
-        part(MONTH_FIRST, 3), part(MONTH_FIRST, 1), part(MONTH_FIRST, 2), part(MONTH_FIRST, 4), part(MONTH_FIRST, 5), F.lit(0)
-    )
-    iso = F.try_make_timestamp_ntz(part(ISO, 1), part(ISO, 2), part(ISO, 3), part(ISO, 4), part(ISO, 5), part(ISO, 6))
+    month, day, rest = (F.substring_index(F.substring_index(t, "/", n), "/", -1) for n in (1, 2, 3))
+    hour = F.substring_index(F.substring_index(rest, ":", 1), " ", -1)
+    minute = F.substring_index(rest, ":", -1)
+    month_first = F.try_make_timestamp_ntz(number(rest, 1, 4), number(month), number(day), number(hour), number(minute), F.lit(0))
+    iso = F.try_make_timestamp_ntz(number(t, 1, 4), number(t, 6), number(t, 9), number(t, 12), number(t, 15), number(t, 18))
     return F.when(t.rlike(MONTH_FIRST), month_first).when(t.rlike(ISO), iso)
 
 

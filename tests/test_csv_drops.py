@@ -1,5 +1,7 @@
 """Dropped CSV files with line breaks, odd headers and records that don't fit, all made up for the test."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +35,24 @@ def test_a_header_without_required_columns_fails(spark, tmp_path):
         retail_csv.read_csv_drops(spark, str(tmp_path))
 
 
+def test_dates_are_read_in_both_layouts_only(spark):
+    wanted = {
+        "1/2/2021 9:05": dt.datetime(2021, 1, 2, 9, 5),
+        " 11/12/2021 23:59 ": dt.datetime(2021, 11, 12, 23, 59),
+        "2021-01-02 10:11:12": dt.datetime(2021, 1, 2, 10, 11, 12),
+        "2/30/2021 10:00": None,
+        "13/2/2021 10:00": None,
+        "1/2/2021 24:00": None,
+        "1/2/21 10:00": None,
+        "1/2/2021  10:00": None,
+        "2021-02-30 10:11:12": None,
+        "2021-01-02T10:11:12": None,
+        "": None,
+    }
+    rows = spark.createDataFrame([(text,) for text in wanted], "text string")
+    assert {r.text: r.date for r in rows.select("text", retail_csv.parse_date(F.col("text")).alias("date")).collect()} == wanted
+
+
 def test_lines_are_worked_out_once_for_both_tables(spark, tmp_path):
     worked_out = spark.sparkContext.accumulator(0)
 
